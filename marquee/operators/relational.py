@@ -78,7 +78,9 @@ def max_step(
     """
     keys = _cols(keys)
     step = step or (lambda prev, cur: cur - prev)
-    base = df.select(*keys, F.col(value).alias("_v"))
+    extra = [] if bucket is None else [
+        (bucket if isinstance(bucket, Column) else F.col(bucket)).alias("_b")]
+    base = df.select(*keys, F.col(value).alias("_v"), *extra)
     present = base.select(*keys).distinct()
     vals = base.where(F.col("_v").isNotNull())
     if bucket is None:
@@ -87,8 +89,7 @@ def max_step(
         gaps = d.withColumn("_g", step(F.lag("_v").over(w), F.col("_v")))
         best = gaps.groupBy(*keys).agg(F.max("_g").alias("_g"))
     else:
-        b = vals.withColumn("_b", bucket if isinstance(bucket, Column) else F.col(bucket))
-        # bucket expressions may refer to the original column name
+        b = vals
         w1 = Window.partitionBy(*keys, "_b").orderBy("_v")
         inner = b.withColumn("_g", step(F.lag("_v").over(w1), F.col("_v")))
         summary = inner.groupBy(*keys, "_b").agg(
