@@ -50,3 +50,11 @@ def revenue_by_inventory(pay_inv: DataFrame, *group: str) -> DataFrame:
 def money(c) -> F.Column:
     """An exact money total in the reports' result type."""
     return c.cast("decimal(28,2)")
+
+
+def job_dir(spark, name: str, out: str | None) -> str:
+    """The output folder of one run of job ``name``: ``out`` when given, else a fresh folder
+    under the session's shared checkpoint folder."""
+    from marquee.session import new_run_dir
+
+    return out or new_run_dir(spark, name)
