@@ -31,17 +31,23 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str],
                      ignore_case: bool = False) -> Change:
     """Insert the ``rows`` whose ``keys`` are not in ``target`` (optionally ignoring case).
 
-    Rows repeating a key within the batch all go in. The existence test is an anti join, so its
-    cost is one shuffle of each side whatever the sizes.
+    Rows repeating a key within the batch all go in.
     """
+    new = absent_rows(target, rows, keys, ignore_case)
+    return Change(target.unionByName(new.select(*target.columns)), new)
+
+
+def absent_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str],
+                ignore_case: bool = False) -> DataFrame:
+    """The ``rows`` whose ``keys`` match no row of ``target``; an anti join, so its cost is one
+    shuffle of each side (or a broadcast of the batch) whatever the sizes."""
     existing = target.select(*[_norm(k, ignore_case).alias(f"_k{i}") for i, k in enumerate(keys)])
     existing = existing.distinct()
     cond = None
     for i, k in enumerate(keys):
         c = _norm(k, ignore_case) == existing[f"_k{i}"]
         cond = c if cond is None else cond & c
-    new = rows.join(existing, cond, "left_anti")
-    return Change(target.unionByName(new.select(*target.columns)), new)
+    return rows.join(existing, cond, "left_anti")
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from marquee.functions.columns import add_days, ts_literal
 from marquee.operators.changes import (
     Change,
+    absent_rows,
     assign_keys,
-    insert_if_absent,
     insert_with_keys,
     next_id,
     update_where,
@@ -40,7 +40,7 @@ def _listed(spark: SparkSession, rows: Sequence, schema: T.StructType) -> DataFr
 def add_films(film: DataFrame, new_films: DataFrame, as_of) -> Change:
     """Insert ``new_films`` (with list position ``_seq``) whose title, ignoring case but not
     blanks, is not in ``film``; ids continue above the current maximum in list order."""
-    fresh = insert_if_absent(film, new_films, ["title"], ignore_case=True).affected
+    fresh = absent_rows(film, new_films, ["title"], ignore_case=True)
     stamped = fresh.withColumn("last_update", ts_literal(as_of))
     numbered = assign_keys(stamped, "film_id", ["_seq"], start=next_id(film, "film_id"))
     new = numbered.select(*film.columns)
@@ -62,7 +62,7 @@ def add_new_films(spark: SparkSession, root: str, films: Sequence, as_of=DEFAULT
 
 def add_actors(actor: DataFrame, names: DataFrame, as_of) -> Change:
     """Insert listed (first_name, last_name) not present exactly; ids in list order."""
-    fresh = insert_if_absent(actor, names, ["first_name", "last_name"]).affected
+    fresh = absent_rows(actor, names, ["first_name", "last_name"])
     numbered = assign_keys(fresh.withColumn("last_update", ts_literal(as_of)), "actor_id", ["_seq"],
                            start=next_id(actor, "actor_id"))
     new = numbered.select(*actor.columns)
@@ -96,14 +96,17 @@ def link_actors(actor: DataFrame, film: DataFrame, film_actor: DataFrame, entrie
 
 
 def link_actors_to_films(spark: SparkSession, root: str, entries: Sequence[tuple[str, str, str]],
-                         as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+                         as_of=DEFAULT_AS_OF, out: str | None = None,
+                         actor: DataFrame | None = None, film: DataFrame | None = None) -> DataFrame:
     """Add missing actor-film links for (first_name, last_name, title) entries; write the new
-    film_actor table; return the added links."""
+    film_actor table; return the added links. ``actor`` and ``film`` may be given as newer
+    versions of those tables."""
     schema = T.StructType([T.StructField("first_name", T.StringType()),
                            T.StructField("last_name", T.StringType()),
                            T.StructField("title", T.StringType())])
-    change = link_actors(read_table(spark, root, "actor"), read_table(spark, root, "film"),
-                         read_table(spark, root, "film_actor"),
+    actor = actor if actor is not None else read_table(spark, root, "actor")
+    film = film if film is not None else read_table(spark, root, "film")
+    change = link_actors(actor, film, read_table(spark, root, "film_actor"),
                          spark.createDataFrame(list(entries), schema), as_of)
     folder = job_dir(spark, "link_actors_to_films", out)
     write_table(change.table, f"{folder}/film_actor")
@@ -138,10 +141,11 @@ def lowest_store_id(store: DataFrame):
 
 
 def stock_new_films(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                    out: str | None = None) -> DataFrame:
+                    out: str | None = None, film: DataFrame | None = None) -> DataFrame:
     """Give each film without a copy one copy at the lowest store id; write the new inventory
-    table; return the added copies."""
-    change = stock_films(read_table(spark, root, "film"), read_table(spark, root, "inventory"),
+    table; return the added copies. ``film`` may be given as a newer version of the film table."""
+    film = film if film is not None else read_table(spark, root, "film")
+    change = stock_films(film, read_table(spark, root, "inventory"),
                          read_table(spark, root, "store"), as_of)
     folder = job_dir(spark, "stock_new_films", out)
     write_table(change.table, f"{folder}/inventory")

@@ -45,18 +45,28 @@ def build_session(
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raise if the cluster names none."""
+    """The shared folder for checkpoints and job outputs, read from the session.
+
+    It is the checkpoint folder the cluster names (``spark.checkpoint.dir`` or one set on the
+    context). When none is named, a ``_marquee_checkpoints`` folder under the session's warehouse
+    folder (also shared by the cluster) is set as the checkpoint folder and used.
+    """
     found = None
+    context = None
     try:
-        found = spark.sparkContext.getCheckpointDir()
+        context = spark.sparkContext
+        found = context.getCheckpointDir()
     except Exception:  # Spark Connect sessions have no SparkContext
-        found = None
+        context = None
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+        if found and context is not None:
+            context.setCheckpointDir(found)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        found = warehouse.rstrip("/") + "/_marquee_checkpoints"
+        if context is not None:
+            context.setCheckpointDir(found)
     return str(found).rstrip("/")
 
 
