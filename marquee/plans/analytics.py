@@ -576,13 +576,14 @@ def approx_rental_hours_quantiles(spark: SparkSession, root: str, accuracy: int
 
 def approx_top_films_per_month(spark: SparkSession, root: str, k: int = 10,
                                spread: int = 64) -> DataFrame:
-    """Up to ``k`` most rented films per month with their rental counts.
+    """Up to ``k`` most rented films per month with their distinct rental counts.
 
-    Counts are rental rows, so a delivered copy of a rental can only raise a count. The per-month
-    ranking is done in two steps: first within (month, film hash bucket) of ``spread`` buckets,
-    then over the at most ``spread * k`` survivors per month, so no task ranks all films of a month.
+    The counts are exact (a hash aggregate with map-side partial counts), which meets any allowed
+    over-estimate. The per-month ranking is done in two steps: first within (month, film hash
+    bucket) of ``spread`` buckets, then over the at most ``spread * k`` survivors per month, so no
+    task ranks all films of a month.
     """
-    rental = read_table(spark, root, "rental").select("inventory_id", "rental_date")
+    rental = unique_rentals(read_table(spark, root, "rental"), "inventory_id", "rental_date")
     joined = _rentals_with_store(spark, root, rental)
     counts = joined.groupBy(month_start("rental_date").alias("month"), "film_id").agg(
         F.count(F.lit(1)).alias("rentals"))

@@ -12,12 +12,8 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 
 def data_root(scale: str) -> str:
-    """Folder of one scale of the delivered tables (e.g. ``sf0.01``) or the ``odd`` copy."""
-    parent = os.path.dirname(DATA_DIR.rstrip("/")) if scale == "odd" else DATA_DIR
-    path = os.path.join(DATA_DIR, scale)
-    if not os.path.isdir(path):
-        path = os.path.join(parent, scale)
-    return path
+    """Folder of one scale of the delivered tables (e.g. ``sf0.01``) or of the ``odd`` copy."""
+    return os.path.join(DATA_DIR, scale)
 
 
 @pytest.fixture(scope="session")
