@@ -131,7 +131,8 @@ def compact_table(spark: SparkSession, root: str, table: str = "rental",
     target = min(target, max(rows_before, 1))
     folder = job_dir(spark, "compact_table", out)
     dest = f"{folder}/{table}"
-    write_table(df.repartition(target), dest)
+    # coalesce merges neighbouring input splits into ``target`` write tasks without a shuffle
+    write_table(df.coalesce(target), dest)
     rows_after = reader.parquet(dest).count()
     files_after = data_files(spark, dest).count()
     return _one_row(spark, (rows_before, rows_after, files_before, files_after),
