@@ -1,0 +1,84 @@
+"""The social-network schema: a two-account scenario built by hand, cascading, set-NULL and
+restrict deletes over all thirteen tables, and the declared checks."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+
+from marquee.operators.cascade import RestrictViolation, cascade_delete
+from marquee.operators.integrity import validate_tables
+from marquee.sources.social import social_specs
+
+T0 = dt.datetime(2024, 5, 1, 12, 0)
+
+
+@pytest.fixture()
+def social(spark):
+    """Two accounts that follow each other; each has settings and a post with a location, an
+    image and a hashtag, comments on, reacts to and shares the other's post, and reacts to the
+    other's comment. All values are made up for the test."""
+    specs = social_specs()
+    rows = {
+        "user_account": [(1, "ana", "ana@example.test", "h1", "Ana A", None, "active", T0),
+                         (2, "ben", "ben@example.test", "h2", None, None, "active", T0)],
+        "reaction_type": [(1, "like"), (2, "love"), (3, "laugh")],
+        "hashtag": [(1, "travel"), (2, "food"), (3, "unused")],
+        "location": [(1, Decimal("41.996100"), Decimal("21.431700"), "Skopje", "MK"),
+                     (2, Decimal("52.520000"), Decimal("13.405000"), "Berlin", "DE")],
+        "post": [(10, 1, "first post", "public", T0, 1), (20, 2, "hello", "friends", T0, 2)],
+        "user_settings": [(1, "en-US", "UTC", False, True), (2, None, None, True, False)],
+        "post_media": [(100, 10, "https://img.example.test/a.jpg", "image", 800, 600),
+                       (200, 20, "https://img.example.test/b.jpg", "image", None, None)],
+        "comment": [(1000, 20, 1, "nice", None, T0), (2000, 10, 2, "great", None, T0)],
+        "post_reaction": [(20, 1, 1, T0), (10, 2, 2, T0)],
+        "post_hashtag": [(10, 1, T0), (20, 2, T0)],
+        "follow": [(1, 2, "accepted", T0), (2, 1, "accepted", T0)],
+        "share": [(1, 20, 1, "look", T0), (2, 10, 2, None, T0)],
+        "comment_reaction": [(2000, 1, 1, T0), (1000, 2, 3, T0)],
+    }
+    return {name: spark.createDataFrame(rows[name], specs[name].schema) for name in specs}
+
+
+def test_scenario_has_28_rows_and_no_violations(spark, social):
+    assert sum(df.count() for df in social.values()) == 28
+    summary = validate_tables(social, social_specs())
+    assert summary.where(F.col("violations") > 0).count() == 0
+    assert summary.count() >= 13
+
+
+def test_deleting_one_account_removes_15_rows(spark, social):
+    changes = cascade_delete(social, social_specs(), "user_account", F.col("user_id") == 1)
+    removed = {name: ch.affected.count() for name, ch in changes.items()}
+    assert sum(removed.values()) == 15
+    assert removed == {"user_account": 1, "user_settings": 1, "post": 1, "post_media": 1,
+                       "post_hashtag": 1, "comment": 2, "post_reaction": 2, "comment_reaction": 2,
+                       "follow": 2, "share": 2}
+    kept = {name: ch.table for name, ch in changes.items()}
+    summary = validate_tables({**social, **kept}, social_specs())
+    assert summary.where(F.col("violations") > 0).count() == 0
+
+
+def test_deleting_a_used_location_blanks_the_post(spark, social):
+    changes = cascade_delete(social, social_specs(), "location", F.col("location_id") == 1)
+    posts = {r.post_id: r.location_id for r in changes["post"].table.collect()}
+    assert posts == {10: None, 20: 2}
+    assert changes["post"].affected.count() == 0
+
+
+def test_deleting_a_used_reaction_type_is_refused(spark, social):
+    with pytest.raises(RestrictViolation) as err:
+        cascade_delete(social, social_specs(), "reaction_type", F.col("reaction_type_id") == 1)
+    assert err.value.blocking.count() == 1
+
+
+def test_reply_chains_are_deleted_with_their_parent(spark, social):
+    replies = spark.createDataFrame(
+        [(3000 + i, 20, 2, f"reply {i}", 1000 if i == 0 else 3000 + i - 1, T0) for i in range(120)],
+        social["comment"].schema)
+    tables = dict(social, comment=social["comment"].unionByName(replies))
+    changes = cascade_delete(tables, social_specs(), "user_account", F.col("user_id") == 1)
+    assert changes["comment"].affected.count() == 122
