@@ -594,3 +594,100 @@ def approx_top_films_per_month(spark: SparkSession, root: str, k: int = 10,
     w2 = Window.partitionBy("month").orderBy(*order)
     return local.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k).select(
         "month", "film_id", "rentals")
+
+
+STORE_INVENTORY_TURNOVER_SQL = """
+WITH r AS (SELECT DISTINCT rental_id, inventory_id, rental_date FROM rental),
+     m AS (SELECT i.store_id, CAST(date_trunc('month', r.rental_date) AS DATE) AS month,
+                  count(*) AS rentals
+           FROM r JOIN inventory i ON i.inventory_id = r.inventory_id GROUP BY 1, 2),
+     c AS (SELECT store_id, count(*) AS copies FROM inventory GROUP BY store_id)
+SELECT m.store_id, m.month, m.rentals, c.copies,
+       CAST(m.rentals AS DOUBLE) / c.copies AS rentals_per_copy
+FROM m JOIN c ON c.store_id = m.store_id
+"""
+
+
+def store_inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and calendar month with rentals: distinct rentals of the store's copies, the
+    copies the store holds, and rentals per copy, showing which stores hold idle stock.
+
+    Rentals are counted per (copy, month) first, so the join to inventory moves one row per copy
+    and month rather than one per rental.
+    """
+    rentals = unique_rentals(read_table(spark, root, "rental"), "inventory_id", "rental_date")
+    per_copy = rentals.groupBy("inventory_id", month_start("rental_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"))
+    inventory = read_table(spark, root, "inventory").select("inventory_id", "store_id")
+    per_store = per_copy.join(inventory, "inventory_id").groupBy("store_id", "month").agg(
+        F.sum("n").cast("bigint").alias("rentals"))
+    copies = inventory.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
+    return per_store.join(copies, "store_id").select(
+        "store_id", "month", "rentals", "copies",
+        (F.col("rentals").cast("double") / F.col("copies").cast("double")).alias("rentals_per_copy"))
+
+
+LATE_RETURNS_BY_STORE_SQL = """
+WITH r AS (SELECT DISTINCT rental_id, inventory_id, rental_date, return_date FROM rental
+           WHERE return_date IS NOT NULL AND return_date >= rental_date),
+     d AS (SELECT i.store_id, CAST(date_trunc('month', r.rental_date) AS DATE) AS month,
+                  r.return_date > r.rental_date + to_days(CAST(f.rental_duration AS INTEGER)) AS late
+           FROM r JOIN inventory i ON i.inventory_id = r.inventory_id
+                  JOIN film f ON f.film_id = i.film_id)
+SELECT store_id, month, count(*) AS returned, count(*) FILTER (WHERE late) AS late,
+       CAST(count(*) FILTER (WHERE late) AS DOUBLE) / count(*) AS late_share
+FROM d GROUP BY 1, 2
+"""
+
+
+def late_returns_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and month of rental: returned rentals, those returned after their due time
+    (rental date + the film's rental duration in days), and the late share. Unreturned rentals,
+    returns before the rental and broken chains are left out; copies count once."""
+    rentals = unique_rentals(
+        read_table(spark, root, "rental").where(
+            F.col("return_date").isNotNull() & (F.col("return_date") >= F.col("rental_date"))),
+        "inventory_id", "rental_date", "return_date")
+    inventory = read_table(spark, root, "inventory").select("inventory_id", "store_id", "film_id")
+    film = read_table(spark, root, "film").select("film_id", "rental_duration")
+    flagged = rentals.join(inventory, "inventory_id").join(film, "film_id").select(
+        "store_id", month_start("rental_date").alias("month"),
+        (F.col("return_date") > add_days("rental_date", "rental_duration")).alias("late"))
+    return flagged.groupBy("store_id", "month").agg(
+        F.count(F.lit(1)).alias("returned"),
+        F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("bigint").alias("late"),
+    ).withColumn("late_share", F.col("late").cast("double") / F.col("returned").cast("double"))
+
+
+ACTOR_REVENUE_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, rental_id, amount FROM payment),
+     r AS (SELECT DISTINCT rental_id, inventory_id FROM rental),
+     fr AS (SELECT i.film_id, sum(p.amount) AS revenue, count(*) AS payments
+            FROM p JOIN r ON r.rental_id = p.rental_id
+                   JOIN inventory i ON i.inventory_id = r.inventory_id GROUP BY 1),
+     fa AS (SELECT DISTINCT actor_id, film_id FROM film_actor)
+SELECT fa.actor_id, count(*) AS films, CAST(sum(fr.revenue) AS DECIMAL(28,2)) AS revenue,
+       CAST(sum(fr.payments) AS BIGINT) AS payments
+FROM fa JOIN fr ON fr.film_id = fa.film_id GROUP BY fa.actor_id
+"""
+
+
+def actor_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per actor: films with payments, and the full payment revenue and payment count of those
+    films (each actor of a film is credited in full; repeated links count once).
+
+    Revenue is summed per film before meeting the actor links, so the join moves one row per
+    film, and per-actor totals aggregate partially, so an actor in very many films is summed on
+    every mapper.
+    """
+    pay_inv = payments_to_inventory(read_table(spark, root, "payment"),
+                                    read_table(spark, root, "rental"), "amount")
+    per_copy = pay_inv.groupBy("inventory_id").agg(F.sum("amount").alias("amount"),
+                                                   F.count(F.lit(1)).alias("n"))
+    inventory = read_table(spark, root, "inventory").select("inventory_id", "film_id")
+    per_film = per_copy.join(inventory, "inventory_id").groupBy("film_id").agg(
+        F.sum("amount").alias("revenue"), F.sum("n").alias("payments"))
+    links = read_table(spark, root, "film_actor").select("actor_id", "film_id").distinct()
+    return links.join(per_film, "film_id").groupBy("actor_id").agg(
+        F.count(F.lit(1)).alias("films"), money(F.sum("revenue")).alias("revenue"),
+        F.sum("payments").cast("bigint").alias("payments"))
