@@ -81,7 +81,7 @@ def assign_keys(rows: DataFrame, id_col: str, order: Sequence[str], start: int |
     rank, so recomputation gives the same ids. The rows are range-partitioned on ``order`` and
     sorted within partitions; each row's position in its partition plus the count of rows in
     earlier partitions is its rank. The sorted rows are checkpointed first so positions and counts
-    come from the same stored rows. Only one count per partition reaches the driver's plan.
+    come from the same stored rows. Only one count per partition is gathered and broadcast.
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -2,7 +2,7 @@
 category deletes refused while in use, and removal of one renter's payments with their rentals.
 
 Every job decides what to delete on the starting state, writes the changed tables to a new folder
-and returns what the contract of the job names (deleted rows or counts).
+and returns the deleted rows or per-table counts.
 """
 
 from __future__ import annotations
