@@ -12,6 +12,37 @@ from marquee.session import new_run_dir
 from marquee.sources.tables import read_table, write_table
 
 
+# Each comment walks up its parent chain; a chain ends at a root (NULL parent), stops at a
+# missing parent, or is cut after as many steps as there are comments (a loop).
+_WALK_SQL = """
+WITH RECURSIVE walk(comment_id, cur, parent, steps) AS (
+  SELECT comment_id, comment_id, parent_comment_id, 0 FROM post_comment
+  UNION ALL
+  SELECT w.comment_id, p.comment_id, p.parent_comment_id, w.steps + 1
+  FROM walk w JOIN post_comment p ON p.comment_id = w.parent
+  WHERE w.steps < (SELECT count(*) FROM post_comment)
+)"""
+
+COMMENT_THREAD_DEPTH_SQL = _WALK_SQL + """
+SELECT c.comment_id, r.cur AS root_comment_id, CAST(r.steps AS INTEGER) AS depth
+FROM post_comment c
+LEFT JOIN (SELECT comment_id, cur, steps FROM walk WHERE parent IS NULL) r
+       ON r.comment_id = c.comment_id
+"""
+
+COMMENT_THREAD_SIZES_SQL = _WALK_SQL + """
+SELECT cur AS root_comment_id, count(*) AS comments, CAST(max(steps) AS INTEGER) AS max_depth
+FROM walk WHERE parent IS NULL GROUP BY cur
+"""
+
+DELETE_CASCADE_TREE_SQL = _WALK_SQL + """
+SELECT c.comment_id, c.parent_comment_id, c.created_at FROM post_comment c
+WHERE c.comment_id NOT IN (
+  SELECT w.comment_id FROM walk w JOIN post_comment d ON d.comment_id = w.cur
+  WHERE d.created_at < TIMESTAMP '2016-01-01 00:00:00')
+"""
+
+
 def thread_positions(comments: DataFrame) -> DataFrame:
     """Per comment: its root comment and depth (NULL for chains that dangle or loop)."""
     walked = walk_to_root(comments, "comment_id", "parent_comment_id")
