@@ -3,7 +3,10 @@ orphans; kept plus deleted rows equal the input."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marquee.operators.cascade import cascade_delete
 from marquee.operators.changes import insert_with_keys
@@ -57,3 +60,58 @@ def test_insert_with_keys_into_empty_target_starts_at_one(spark):
     rows = spark.createDataFrame([("b",), ("a",)], "v string")
     change = insert_with_keys(target, rows, "id", ["v"])
     assert sorted((r.id, r.v) for r in change.affected.collect()) == [(1, "a"), (2, "b")]
+
+
+# New catalog rows made up for the tests below.
+FILMS = [("Quiet Harbor", "A made-up film.", 2020, 1, 7, Decimal("4.99"), 90,
+          Decimal("19.99"), "PG", ["Trailers"]),
+         ("quiet harbor", "Same title in lower case.", 2020, 1, 14,
+          Decimal("9.99"), 95, Decimal("20.99"), "R", [])]
+ACTORS = [("MADE", "UP"), ("MADE", "UP"), ("OTHER", "PERSON")]
+
+
+def _film_rows(spark, film):
+    schema = StructType([film.schema[c] for c in catalog.FILM_FIELDS])
+    return catalog._listed(spark, FILMS, schema)
+
+
+def test_add_films_then_rerun_adds_nothing(spark, odd):
+    film = read_table(spark, odd, "film")
+    first = catalog.add_films(film, _film_rows(spark, film), "2021-01-01")
+    added = first.affected.orderBy("film_id").collect()
+    top = film.agg(F.max("film_id")).first()[0]
+    assert [(r.film_id, r.title) for r in added] == [(top + 1, "Quiet Harbor"), (top + 2, "quiet harbor")]
+    assert catalog.add_films(first.table, _film_rows(spark, film), "2021-01-01").affected.count() == 0
+
+
+def test_add_actors_and_links_rerun_add_nothing(spark, odd):
+    actor = read_table(spark, odd, "actor")
+    names = catalog._listed(spark, ACTORS, actor.select("first_name", "last_name").schema)
+    first = catalog.add_actors(actor, names, "2021-01-01")
+    assert first.affected.count() == 3
+    assert catalog.add_actors(first.table, names, "2021-01-01").affected.count() == 0
+    film = read_table(spark, odd, "film")
+    title = film.orderBy("film_id").first().title
+    entries = spark.createDataFrame([("MADE", "UP", title.upper()), ("NO", "ONE", title),
+                                     ("OTHER", "PERSON", "no such title")],
+                                    "first_name string, last_name string, title string")
+    links = catalog.link_actors(first.table, film, read_table(spark, odd, "film_actor"), entries,
+                                "2021-01-01")
+    n_films = film.where(F.lower("title") == title.lower()).count()
+    assert links.affected.count() == 2 * n_films
+    again = catalog.link_actors(first.table, film, links.table, entries, "2021-01-01")
+    assert again.affected.count() == 0
+
+
+def test_rent_and_pay_rerun_returns_same_rows(spark, odd):
+    film = read_table(spark, odd, "film")
+    inventory = read_table(spark, odd, "inventory")
+    title = film.join(inventory, "film_id", "left_semi").orderBy("film_id").first().title
+    args = ([title], 1, 1, "2017-03-15 10:00:00", "2021-01-01")
+    rental, payment = read_table(spark, odd, "rental"), read_table(spark, odd, "payment")
+    r1, p1, s1 = catalog.rent_and_pay(film, inventory, rental, payment, *args)
+    first = sorted(tuple(r) for r in s1.collect())
+    assert r1.affected.count() == p1.affected.count() == len(first) > 0
+    r2, p2, s2 = catalog.rent_and_pay(film, inventory, r1.table, p1.table, *args)
+    assert r2.affected.count() == 0 and p2.affected.count() == 0
+    assert sorted(tuple(r) for r in s2.collect()) == first
