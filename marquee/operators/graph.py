@@ -6,8 +6,10 @@ pointer by the ancestor's pointer and merges the two summaries, so path lengths
 a chain of depth d resolves in about log2(d) rounds of one self-join each, instead of d rounds of a
 frontier walk. Chains that reach a node without parent end at that root; chains that reach a parent
 id that does not exist end as dangling; chains still open after ceil(log2(N)) + 1 rounds (N nodes)
-cover more than N steps and so must loop. Each round's state is checkpointed to the shared folder,
-which bounds the plan and lets a lost executor recompute one round only.
+cover more than N steps and so must loop. Nodes whose chain has ended are written once, in the
+round they finish, and afterwards only looked up; only the still-open chains are carried from
+round to round. Each round's pieces are checkpointed to the shared folder, which bounds the plan
+and lets a lost executor recompute one round only.
 """
 
 from __future__ import annotations
@@ -63,11 +65,18 @@ def walk_to_root(
         .otherwise(F.lit(ACTIVE)).alias("status"),
     ).withColumn("root_id", F.when(F.col("status") == ROOT, F.col("id"))).withColumn(
         "depth", F.when(F.col("status") == ROOT, F.lit(0)))
-    state = cut_lineage(start)
+    first = cut_lineage(start)
+    done_pieces = [first.where(F.col("status") != ACTIVE)]
+    active = first.where(F.col("status") == ACTIVE)
     for _ in range(rounds):
-        if state.where(F.col("status") == ACTIVE).limit(1).count() == 0:
+        if active.limit(1).count() == 0:
             break
-        state = cut_lineage(_jump(state))
+        stepped = cut_lineage(_jump(active, done_pieces))
+        done_pieces.append(stepped.where(F.col("status") != ACTIVE))
+        active = stepped.where(F.col("status") == ACTIVE)
+    state = active
+    for piece in done_pieces:
+        state = state.unionByName(piece)
     return state.select(
         "id",
         F.when(F.col("status") == ROOT, F.col("root_id")).alias("root_id"),
@@ -77,15 +86,21 @@ def walk_to_root(
     )
 
 
-def _jump(state: DataFrame) -> DataFrame:
-    """One pointer-jumping round over the active nodes; finished nodes pass through."""
-    done = state.where(F.col("status") != ACTIVE)
-    active = state.where(F.col("status") == ACTIVE)
-    look = state.select(
+def _jump(active: DataFrame, done_pieces: list[DataFrame]) -> DataFrame:
+    """One pointer-jumping round over the still-open chains.
+
+    Finished nodes are never rewritten; they serve only as lookup targets. Every open chain points
+    at an existing node, so the lookup is an inner join whose small side (the open chains, which
+    shrink every round) adaptive execution can broadcast.
+    """
+    finished = done_pieces[0]
+    for piece in done_pieces[1:]:
+        finished = finished.unionByName(piece)
+    look = finished.unionByName(active).select(
         F.col("id").alias("y_id"), F.col("anc").alias("y_anc"), F.col("dist").alias("y_dist"),
         F.col("hit").alias("y_hit"), F.col("status").alias("y_status"),
         F.col("root_id").alias("y_root"), F.col("depth").alias("y_depth"))
-    j = active.join(look, active["anc"] == look["y_id"], "left")
+    j = active.join(look, active["anc"] == look["y_id"], "inner")
     y_final = F.col("y_status") != F.lit(ACTIVE)
     new_anc = F.when(y_final, F.col("anc")).otherwise(F.col("y_anc"))
     status = (
@@ -93,7 +108,7 @@ def _jump(state: DataFrame) -> DataFrame:
         .when(new_anc == F.col("id"), F.lit(LOOP))
         .otherwise(F.lit(ACTIVE))
     )
-    stepped = j.select(
+    return j.select(
         "id",
         new_anc.alias("anc"),
         F.when(y_final, F.col("dist")).otherwise(F.col("dist") + F.col("y_dist")).alias("dist"),
@@ -103,4 +118,3 @@ def _jump(state: DataFrame) -> DataFrame:
         F.when(y_final & (F.col("y_status") == ROOT), F.col("dist") + F.col("y_depth"))
         .alias("depth"),
     )
-    return done.unionByName(stepped)
