@@ -122,3 +122,8 @@ def size_pretty(nbytes: str | Column) -> Column:
 def trimmed_blank(c: str | Column) -> Column:
     """TRUE when the text is empty after trimming U+0020 only (a tab is not trimmed)."""
     return F.length(F.trim(col(c))) == 0
+
+
+def now_as_of() -> _dt.datetime:
+    """The current time, taken once, for jobs that should see one fixed "now" throughout a run."""
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)

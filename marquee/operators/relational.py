@@ -144,3 +144,12 @@ def pairs_in_list(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple]) ->
     wanted = spark.createDataFrame([tuple(p) for p in pairs], schema)
     cond = [df[c] == wanted[c] for c in cols]
     return df.join(F.broadcast(wanted), cond, "left_semi")
+
+
+def scalar_value(df: DataFrame):
+    """The single value of a one-column result: None when there is no row, an error when there
+    are several (the rules of a scalar subquery). At most two rows are fetched."""
+    rows = df.limit(2).collect()
+    if len(rows) > 1:
+        raise ValueError("scalar result has more than one row")
+    return rows[0][0] if rows else None

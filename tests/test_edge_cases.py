@@ -143,3 +143,22 @@ def test_foreign_key_null_reference_passes_and_repeats_are_kept(spark):
 def test_decimal_sums_are_exact(spark):
     df = spark.createDataFrame([(Decimal("0.10"),)] * 10 + [(Decimal("-0.30"),)], "amount decimal(18,2)")
     assert df.agg(F.sum("amount")).first()[0] == Decimal("0.70")
+
+
+def test_scalar_value_rules(spark):
+    from marquee.operators.relational import scalar_value
+
+    assert scalar_value(spark.createDataFrame([(5,)], "v int")) == 5
+    assert scalar_value(spark.createDataFrame([], "v int")) is None
+    import pytest
+
+    with pytest.raises(ValueError):
+        scalar_value(spark.createDataFrame([(1,), (2,)], "v int"))
+
+
+def test_now_is_fixed_once(spark):
+    from marquee.functions.columns import now_as_of, ts_literal
+
+    as_of = now_as_of()
+    df = spark.range(3).select(ts_literal(as_of).alias("t"))
+    assert {r.t for r in df.collect()} == {as_of}
