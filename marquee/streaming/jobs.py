@@ -13,13 +13,15 @@ Design notes for large inputs:
   be kept and a copy may arrive at any time); use the RocksDB state store provider at scale.
 * The rental upsert keeps the current version per rental id as aggregation state and writes only
   the keys a batch changed; the table is the latest version per key over those writes.
-* Daily store revenue enriches deduplicated payments with a stream-static join and writes one
+* Daily store revenue enriches deduplicated payments by joining a rental -> store lookup that is
+  stored once, bucketed on rental_id (so a batch shuffles only its own payments), and writes one
   partial sum per (store, day) per batch; the result table sums the partials, so late payments land
   in their own day without state or watermarks.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.integrity import failing
 from marquee.operators.relational import dedupe_copies
+from marquee.session import new_run_dir
 from marquee.sources.schemas import comment_rules, table_specs
 
 
@@ -131,24 +134,42 @@ def read_rentals(spark: SparkSession, table_dir: str) -> DataFrame:
         *[F.col("_v")[c].alias(c) for c in cols])
 
 
+def rental_store_lookup(spark: SparkSession, rental: DataFrame, inventory: DataFrame,
+                        buckets: int | None = None) -> DataFrame:
+    """rental_id -> store_id for rentals whose copy is known, stored once for this run as a table
+    bucketed and sorted on rental_id.
+
+    A stream-static join would otherwise deduplicate rentals, join inventory and shuffle the
+    result again for every micro-batch; against the bucketed table each batch shuffles only its
+    own new payments. The lookup is a snapshot taken when the stream starts.
+    """
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"marquee_rental_store_{uuid.uuid4().hex[:12]}"
+    path = new_run_dir(spark, "rental_store_lookup")
+    rentals = dedupe_copies(rental.select("rental_id", "inventory_id"), "rental_id")
+    lookup = rentals.join(inventory.select("inventory_id", "store_id"), "inventory_id").select(
+        "rental_id", "store_id")
+    lookup.write.bucketBy(n, "rental_id").sortBy("rental_id").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def daily_store_revenue_stream(spark: SparkSession, payments_dir: str, rental: DataFrame,
                                inventory: DataFrame, totals_dir: str, checkpoint: str,
                                files_per_batch: int | None = None,
                                trigger: dict | None = None) -> StreamingQuery:
     """Per-batch revenue per (store, day) from the deduplicated payment table at ``payments_dir``.
 
-    Reads the payment table as a stream (only committed files), joins each batch to the static
-    rental and inventory tables, and appends one partial (store_id, day, revenue, payments) per
-    batch to ``totals_dir``.
+    Reads the payment table as a stream (only committed files), joins each batch to the bucketed
+    rental -> store lookup, and appends one partial (store_id, day, revenue, payments) per batch
+    to ``totals_dir``.
     """
     reader = spark.readStream.schema(table_specs()["payment"].schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     payments = reader.parquet(payments_dir)
-    rentals = dedupe_copies(rental.select("rental_id", "inventory_id"), "rental_id")
-    copies = inventory.select("inventory_id", "store_id")
+    lookup = rental_store_lookup(spark, rental, inventory)
     enriched = (payments.where(F.col("rental_id").isNotNull())
-                .join(rentals, "rental_id").join(copies, "inventory_id")
+                .join(lookup, "rental_id")
                 .select("store_id", F.to_date("payment_date").alias("day"), "payment_id", "amount"))
 
     def partial(batch: DataFrame) -> DataFrame:
