@@ -30,7 +30,7 @@ FILM_FIELDS = ("title", "description", "release_year", "language_id", "rental_du
                "rental_rate", "length", "replacement_cost", "rating", "special_features")
 
 
-def _listed(spark: SparkSession, rows: Sequence, schema: T.StructType) -> DataFrame:
+def rows_with_position(spark: SparkSession, rows: Sequence, schema: T.StructType) -> DataFrame:
     """A parameter list as a DataFrame with its list position in ``_seq``."""
     fields = [T.StructField("_seq", T.LongType(), False)] + list(schema.fields)
     data = [(i, *tuple(r)) for i, r in enumerate(rows)]
@@ -53,7 +53,7 @@ def add_new_films(spark: SparkSession, root: str, films: Sequence, as_of=DEFAULT
     film table; return the inserted films."""
     film = read_table(spark, root, "film")
     schema = T.StructType([film.schema[c] for c in FILM_FIELDS])
-    change = add_films(film, _listed(spark, films, schema), as_of)
+    change = add_films(film, rows_with_position(spark, films, schema), as_of)
     folder = job_dir(spark, "add_new_films", out)
     write_table(change.table, f"{folder}/film")
     return change.affected.select("film_id", "title", "rental_duration", "rental_rate",
@@ -75,7 +75,7 @@ def add_new_actors(spark: SparkSession, root: str, names: Sequence[tuple[str, st
     inserted actors."""
     actor = read_table(spark, root, "actor")
     schema = T.StructType([actor.schema["first_name"], actor.schema["last_name"]])
-    change = add_actors(actor, _listed(spark, names, schema), as_of)
+    change = add_actors(actor, rows_with_position(spark, names, schema), as_of)
     folder = job_dir(spark, "add_new_actors", out)
     write_table(change.table, f"{folder}/actor")
     return change.affected.select("actor_id", "first_name", "last_name", "last_update")

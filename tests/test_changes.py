@@ -72,7 +72,7 @@ ACTORS = [("MADE", "UP"), ("MADE", "UP"), ("OTHER", "PERSON")]
 
 def _film_rows(spark, film):
     schema = StructType([film.schema[c] for c in catalog.FILM_FIELDS])
-    return catalog._listed(spark, FILMS, schema)
+    return catalog.rows_with_position(spark, FILMS, schema)
 
 
 def test_add_films_then_rerun_adds_nothing(spark, odd):
@@ -86,7 +86,7 @@ def test_add_films_then_rerun_adds_nothing(spark, odd):
 
 def test_add_actors_and_links_rerun_add_nothing(spark, odd):
     actor = read_table(spark, odd, "actor")
-    names = catalog._listed(spark, ACTORS, actor.select("first_name", "last_name").schema)
+    names = catalog.rows_with_position(spark, ACTORS, actor.select("first_name", "last_name").schema)
     first = catalog.add_actors(actor, names, "2021-01-01")
     assert first.affected.count() == 3
     assert catalog.add_actors(first.table, names, "2021-01-01").affected.count() == 0

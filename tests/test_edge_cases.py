@@ -162,3 +162,17 @@ def test_now_is_fixed_once(spark):
     as_of = now_as_of()
     df = spark.range(3).select(ts_literal(as_of).alias("t"))
     assert {r.t for r in df.collect()} == {as_of}
+
+
+def test_report_variants_with_empty_rows(spark, odd):
+    from marquee.plans import reports
+
+    actors = spark.read.parquet(f"{odd}/actor.parquet").count()
+    assert reports.recency(spark, odd, include_empty=True).count() == actors
+    assert reports.top_participants(spark, odd, after_year=2100, k=5).count() == 0
+    padded = reports.top_participants(spark, odd, after_year=2100, k=5, include_empty=True).collect()
+    assert len(padded) == 5 and {r.number_of_movies for r in padded} == {0}
+    items = reports.top_items(spark, odd, k=10_000, include_empty=True)
+    assert items.count() == spark.read.parquet(f"{odd}/film.parquet").count()
+    by_year = {r[0]: r[1:] for r in reports.category_by_year(spark, odd, count_null_year=False).collect()}
+    assert by_year[None] == (0, 0, 0)
