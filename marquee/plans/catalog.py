@@ -24,7 +24,7 @@ from marquee.operators.changes import (
     update_where,
 )
 from marquee.plans.common import DEFAULT_AS_OF, job_dir, unique_payments, unique_rentals
-from marquee.sources.tables import read_table, write_table
+from marquee.sources.tables import read_table, store_change, write_table
 
 FILM_FIELDS = ("title", "description", "release_year", "language_id", "rental_duration",
                "rental_rate", "length", "replacement_cost", "rating", "special_features")
@@ -48,15 +48,16 @@ def add_films(film: DataFrame, new_films: DataFrame, as_of) -> Change:
 
 
 def add_new_films(spark: SparkSession, root: str, films: Sequence, as_of=DEFAULT_AS_OF,
-                  out: str | None = None) -> DataFrame:
+                  out: str | None = None, append_to: str | None = None) -> DataFrame:
     """Add the listed films (tuples in ``FILM_FIELDS`` order) not yet in the catalog; write the new
-    film table; return the inserted films."""
-    film = read_table(spark, root, "film")
+    film table (or, with ``append_to``, append the new rows to that owned film folder, which is
+    then also the table read); return the inserted films."""
+    film = _current(spark, root, "film", append_to)
     schema = T.StructType([film.schema[c] for c in FILM_FIELDS])
     change = add_films(film, rows_with_position(spark, films, schema), as_of)
-    folder = job_dir(spark, "add_new_films", out)
-    write_table(change.table, f"{folder}/film")
-    return change.affected.select("film_id", "title", "rental_duration", "rental_rate",
+    folder = None if append_to else job_dir(spark, "add_new_films", out)
+    inserted = store_change(change, folder, "film", append_to)
+    return inserted.select("film_id", "title", "rental_duration", "rental_rate",
                                   "last_update")
 
 
@@ -70,15 +71,16 @@ def add_actors(actor: DataFrame, names: DataFrame, as_of) -> Change:
 
 
 def add_new_actors(spark: SparkSession, root: str, names: Sequence[tuple[str, str]],
-                   as_of=DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
-    """Add the listed actors not yet present by exact name; write the new actor table; return the
-    inserted actors."""
-    actor = read_table(spark, root, "actor")
+                   as_of=DEFAULT_AS_OF, out: str | None = None,
+                   append_to: str | None = None) -> DataFrame:
+    """Add the listed actors not yet present by exact name; write the new actor table (or append
+    the new rows to the owned actor folder ``append_to``); return the inserted actors."""
+    actor = _current(spark, root, "actor", append_to)
     schema = T.StructType([actor.schema["first_name"], actor.schema["last_name"]])
     change = add_actors(actor, rows_with_position(spark, names, schema), as_of)
-    folder = job_dir(spark, "add_new_actors", out)
-    write_table(change.table, f"{folder}/actor")
-    return change.affected.select("actor_id", "first_name", "last_name", "last_update")
+    folder = None if append_to else job_dir(spark, "add_new_actors", out)
+    inserted = store_change(change, folder, "actor", append_to)
+    return inserted.select("actor_id", "first_name", "last_name", "last_update")
 
 
 def link_actors(actor: DataFrame, film: DataFrame, film_actor: DataFrame, entries: DataFrame,
@@ -135,21 +137,32 @@ def stock_films(film: DataFrame, inventory: DataFrame, store: DataFrame, as_of)
     return insert_with_keys(inventory, rows, "inventory_id", ["film_id"])
 
 
+def _current(spark: SparkSession, root: str, name: str, append_to: str | None) -> DataFrame:
+    """The table to change: the owned folder ``append_to`` when given, else ``{root}/{name}``."""
+    if append_to:
+        from marquee.sources.schemas import table_specs
+
+        return spark.read.schema(table_specs()[name].schema).parquet(append_to)
+    return read_table(spark, root, name)
+
+
 def lowest_store_id(store: DataFrame):
     """The lowest store id (one scalar), or None for an empty store table."""
     return store.agg(F.min("store_id")).first()[0]
 
 
 def stock_new_films(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                    out: str | None = None, film: DataFrame | None = None) -> DataFrame:
+                    out: str | None = None, film: DataFrame | None = None,
+                    append_to: str | None = None) -> DataFrame:
     """Give each film without a copy one copy at the lowest store id; write the new inventory
-    table; return the added copies. ``film`` may be given as a newer version of the film table."""
+    table (or append the new copies to the owned inventory folder ``append_to``); return the
+    added copies. ``film`` may be given as a newer version of the film table."""
     film = film if film is not None else read_table(spark, root, "film")
-    change = stock_films(film, read_table(spark, root, "inventory"),
+    change = stock_films(film, _current(spark, root, "inventory", append_to),
                          read_table(spark, root, "store"), as_of)
-    folder = job_dir(spark, "stock_new_films", out)
-    write_table(change.table, f"{folder}/inventory")
-    return change.affected.select("inventory_id", "film_id", "store_id", "last_update")
+    folder = None if append_to else job_dir(spark, "stock_new_films", out)
+    inserted = store_change(change, folder, "inventory", append_to)
+    return inserted.select("inventory_id", "film_id", "store_id", "last_update")
 
 
 def most_active_renter(renter: DataFrame, rental: DataFrame, payment: DataFrame,

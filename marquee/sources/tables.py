@@ -53,3 +53,22 @@ def register_table(spark: SparkSession, namespace: str, name: str, path: str) ->
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
     return f"{namespace}.{name}"
+
+
+def store_change(change, folder: str | None, name: str, append_to: str | None = None) -> DataFrame:
+    """Store the result of an insert and return the inserted rows.
+
+    Without ``append_to`` the whole new table is written to ``{folder}/{name}``. With it, only the
+    inserted rows are appended as new files to the existing table folder ``append_to`` (one the
+    caller owns and reads the current table from): the write costs the size of the batch, not of
+    the table, and removes nothing. The inserted rows are checkpointed before the append, so what
+    is returned is exactly what was appended, not a recomputation against the grown folder.
+    """
+    if append_to:
+        from marquee.session import cut_lineage
+
+        pinned = cut_lineage(change.affected)
+        pinned.write.mode("append").parquet(append_to)
+        return pinned
+    write_table(change.table, f"{folder}/{name}")
+    return change.affected

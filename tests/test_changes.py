@@ -115,3 +115,17 @@ def test_rent_and_pay_rerun_returns_same_rows(spark, odd):
     r2, p2, s2 = catalog.rent_and_pay(film, inventory, r1.table, p1.table, *args)
     assert r2.affected.count() == 0 and p2.affected.count() == 0
     assert sorted(tuple(r) for r in s2.collect()) == first
+
+
+def test_appending_inserts_write_only_the_batch_and_rerun_adds_nothing(spark, odd, tmp_path):
+    owned = str(tmp_path / "film")
+    read_table(spark, odd, "film").write.parquet(owned)
+    files_before = len([f for f in (tmp_path / "film").iterdir() if f.name.endswith(".parquet")])
+    first = catalog.add_new_films(spark, odd, FILMS, "2021-01-01", append_to=owned)
+    assert first.count() == 2
+    assert spark.read.parquet(owned).count() == read_table(spark, odd, "film").count() + 2
+    files_after = len([f for f in (tmp_path / "film").iterdir() if f.name.endswith(".parquet")])
+    assert files_after > files_before
+    again = catalog.add_new_films(spark, odd, FILMS, "2021-01-01", append_to=owned)
+    assert again.count() == 0
+    assert spark.read.parquet(owned).count() == read_table(spark, odd, "film").count() + 2
