@@ -43,3 +43,29 @@ def test_bulk_cycle_on_a_thousand_rows(spark, tmp_path):
     report = bulk.run_cycle(spark, 1, 1000, str(tmp_path))
     assert report["deleted"] == 333 and report["rows_after_delete"] == 667
     assert report["rows_after_compact"] == 667 and report["rows_after_truncate"] == 0
+
+
+def test_schema_load_registers_typed_tables_and_replaces_on_rerun(spark, small, tmp_path):
+    from marquee.sources.schemas import RENTAL_TABLES, table_specs
+
+    summary = {r.table_name: r.row_count
+               for r in maintenance.load_rental_schema(spark, small, namespace="loadtest",
+                                                       out=str(tmp_path / "one")).collect()}
+    specs = table_specs()
+    for name in RENTAL_TABLES:
+        table = spark.table(f"loadtest.{name}")
+        assert summary[name] == table.count() == read_table(spark, small, name).count()
+        assert [f.name for f in table.schema.fields] == specs[name].columns + ["record_ts"]
+        assert table.where("record_ts IS NULL").count() == 0
+    findings = spark.read.parquet(str(tmp_path / "one" / "_validation"))
+    assert findings.count() > 0
+    maintenance.load_rental_schema(spark, small, namespace="loadtest", out=str(tmp_path / "two"))
+    assert spark.table("loadtest.rental").count() == read_table(spark, small, "rental").count()
+
+
+def test_create_table_as_replaces_the_named_table(spark, small, tmp_path):
+    first = maintenance.create_table_as(spark, small, 2017, namespace="ctas", out=str(tmp_path / "a"))
+    n = first.count()
+    maintenance.create_table_as(spark, small, 2017, namespace="ctas", out=str(tmp_path / "b"))
+    assert spark.table("ctas.rentals_2017").count() == n
+    assert spark.table("ctas.rentals_2017").schema == read_table(spark, small, "rental").schema
