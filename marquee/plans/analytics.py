@@ -691,3 +691,103 @@ def actor_revenue(spark: SparkSession, root: str) -> DataFrame:
     return links.join(per_film, "film_id").groupBy("actor_id").agg(
         F.count(F.lit(1)).alias("films"), money(F.sum("revenue")).alias("revenue"),
         F.sum("payments").cast("bigint").alias("payments"))
+
+
+RENTER_COHORT_RETENTION_SQL = """
+WITH f AS (SELECT customer_id, min(rental_date) AS first_rental FROM rental GROUP BY customer_id),
+     c AS (SELECT r.customer_id, CAST(date_trunc('month', r.create_date) AS DATE) AS cohort,
+                  f.first_rental, CAST(r.create_date AS TIMESTAMP) AS created
+           FROM renter r LEFT JOIN f ON f.customer_id = r.customer_id)
+SELECT cohort, count(*) AS renters,
+       count(*) FILTER (WHERE first_rental IS NOT NULL) AS ever_rented,
+       count(*) FILTER (WHERE first_rental >= created
+                          AND first_rental < created + INTERVAL 30 DAY) AS rented_within_30d,
+       count(*) FILTER (WHERE first_rental >= created
+                          AND first_rental < created + INTERVAL 90 DAY) AS rented_within_90d
+FROM c GROUP BY cohort
+"""
+
+
+def renter_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per signup month (month of create_date): renters, those who ever rented, and those whose
+    first rental came within 30 and within 90 days of signing up.
+
+    Each renter's first rental is a partial ``min`` per renter (a hot renter is reduced on every
+    mapper) before one join to the renter table.
+    """
+    first = read_table(spark, root, "rental").groupBy("customer_id").agg(
+        F.min("rental_date").alias("first_rental"))
+    renter = read_table(spark, root, "renter").select(
+        "customer_id", F.trunc("create_date", "month").alias("cohort"),
+        F.col("create_date").cast("timestamp_ntz").alias("created"))
+    joined = renter.join(first, "customer_id", "left")
+
+    def within(days: int):
+        ok = ((F.col("first_rental") >= F.col("created"))
+              & (F.col("first_rental") < add_days("created", F.lit(days))))
+        return F.sum(F.when(ok, 1).otherwise(0)).cast("bigint")
+
+    return joined.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("renters"),
+        F.count("first_rental").alias("ever_rented"),
+        within(30).alias("rented_within_30d"),
+        within(90).alias("rented_within_90d"))
+
+
+PAYMENT_REFUND_SUMMARY_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, rental_id, amount, payment_date FROM payment),
+     r AS (SELECT DISTINCT rental_id, inventory_id FROM rental),
+     s AS (SELECT i.store_id, CAST(date_trunc('month', p.payment_date) AS DATE) AS month, p.amount
+           FROM p JOIN r ON r.rental_id = p.rental_id JOIN inventory i ON i.inventory_id = r.inventory_id)
+SELECT store_id, month, count(*) AS payments,
+       count(*) FILTER (WHERE amount < 0) AS refunds,
+       CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(28,2)) AS refunded,
+       count(*) FILTER (WHERE amount = 0) AS zero_payments,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS net_revenue
+FROM s GROUP BY 1, 2
+"""
+
+
+def payment_refund_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and month of payment: payments, refunds (negative amounts) and their total,
+    zero-amount payments, and net revenue. Copies count once; broken chains are left out."""
+    pay_inv = payments_to_inventory(read_table(spark, root, "payment"),
+                                    read_table(spark, root, "rental"), "amount", "payment_date")
+    neg = F.col("amount") < 0
+    per_copy = pay_inv.groupBy("inventory_id", month_start("payment_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum(F.when(neg, 1).otherwise(0)).alias("refunds"),
+        F.sum(F.when(neg, F.col("amount")).otherwise(F.lit(0))).alias("refunded"),
+        F.sum(F.when(F.col("amount") == 0, 1).otherwise(0)).alias("zero_payments"),
+        F.sum("amount").alias("net"))
+    inventory = read_table(spark, root, "inventory").select("inventory_id", "store_id")
+    return per_copy.join(inventory, "inventory_id").groupBy("store_id", "month").agg(
+        F.sum("payments").cast("bigint").alias("payments"),
+        F.sum("refunds").cast("bigint").alias("refunds"),
+        money(F.sum("refunded")).alias("refunded"),
+        F.sum("zero_payments").cast("bigint").alias("zero_payments"),
+        money(F.sum("net")).alias("net_revenue"))
+
+
+COMMENT_ACTIVITY_BY_POST_SQL = """
+SELECT post_id, count(*) AS comments, count(DISTINCT user_id) AS commenters,
+       count(*) FILTER (WHERE parent_comment_id IS NOT NULL) AS replies,
+       min(created_at) AS first_comment, max(created_at) AS last_comment
+FROM post_comment GROUP BY post_id
+"""
+
+
+def comment_activity_by_post(spark: SparkSession, root: str) -> DataFrame:
+    """Per post: comments, distinct commenters, replies (comments with a parent), and the first and
+    last comment time. Posts are skewed; every measure aggregates partially before the shuffle
+    (the distinct count first on (post, user))."""
+    comments = read_table(spark, root, "post_comment")
+    per_user = comments.groupBy("post_id", "user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("parent_comment_id").alias("r"),
+        F.min("created_at").alias("lo"), F.max("created_at").alias("hi"))
+    return per_user.groupBy("post_id").agg(
+        F.sum("n").cast("bigint").alias("comments"),
+        F.count(F.lit(1)).alias("commenters"),
+        F.sum("r").cast("bigint").alias("replies"),
+        F.min("lo").alias("first_comment"), F.max("hi").alias("last_comment"))
