@@ -29,7 +29,6 @@ from marquee.plans.common import (
     unique_payments,
     unique_rentals,
 )
-from marquee.plans.reports import rentals_per_film
 from marquee.sources.tables import read_table
 
 # --------------------------------------------------------------------------------------------
@@ -273,21 +272,23 @@ FROM film f LEFT JOIN c ON c.film_id = f.film_id LEFT JOIN r ON r.film_id = f.fi
 """
 
 
-def copies_per_film(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "inventory").groupBy("film_id").agg(
-        F.count(F.lit(1)).alias("copies"))
-
-
 def film_utilization(spark: SparkSession, root: str) -> DataFrame:
-    """Per film: copies held, distinct rentals of those copies, and rentals per copy."""
+    """Per film: copies held, distinct rentals of those copies, and rentals per copy.
+
+    Rentals are counted per copy, attached to every inventory row, and both measures come from
+    one aggregate per film, so inventory is read once.
+    """
+    rentals = unique_rentals(read_table(spark, root, "rental"), "inventory_id")
+    per_copy = rentals.groupBy("inventory_id").agg(F.count(F.lit(1)).alias("n"))
+    copies = read_table(spark, root, "inventory").select("inventory_id", "film_id").join(
+        per_copy, "inventory_id", "left")
+    per_film = copies.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.sum(F.coalesce("n", F.lit(0))).alias("rentals"))
     film = read_table(spark, root, "film").select("film_id")
-    out = (
-        film.join(copies_per_film(spark, root), "film_id", "left")
-        .join(rentals_per_film(spark, root), "film_id", "left")
-        .select("film_id",
-                F.coalesce("copies", F.lit(0)).cast("bigint").alias("copies"),
-                F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"))
-    )
+    out = film.join(per_film, "film_id", "left").select(
+        "film_id",
+        F.coalesce("copies", F.lit(0)).cast("bigint").alias("copies"),
+        F.coalesce("rentals", F.lit(0)).cast("bigint").alias("rentals"))
     return out.withColumn(
         "per_copy",
         F.when(F.col("copies") == 0, F.lit(None).cast("double"))
@@ -304,16 +305,21 @@ WHERE NOT EXISTS (SELECT 1 FROM rental r JOIN inventory i ON i.inventory_id = r.
 
 
 def films_never_rented(spark: SparkSession, root: str) -> DataFrame:
-    """Films with no rental of any copy, including films with no copy (copies = 0)."""
-    rented_copies = read_table(spark, root, "rental").select("inventory_id").distinct()
-    rented_films = (
-        read_table(spark, root, "inventory").select("inventory_id", "film_id")
-        .join(rented_copies, "inventory_id", "left_semi").select("film_id").distinct()
-    )
+    """Films with no rental of any copy, including films with no copy (copies = 0).
+
+    Each copy is flagged as rented or not, and one aggregate per film gives both its copies and
+    whether any was rented.
+    """
+    rented = (read_table(spark, root, "rental").select("inventory_id").distinct()
+              .withColumn("_rented", F.lit(1)))
+    copies = read_table(spark, root, "inventory").select("inventory_id", "film_id").join(
+        rented, "inventory_id", "left")
+    per_film = copies.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.max(F.coalesce("_rented", F.lit(0))).alias("_any"))
     film = read_table(spark, root, "film").select("film_id", "title")
     return (
-        film.join(rented_films, "film_id", "left_anti")
-        .join(copies_per_film(spark, root), "film_id", "left")
+        film.join(per_film, "film_id", "left")
+        .where(F.coalesce(F.col("_any"), F.lit(0)) == 0)
         .select("film_id", "title", F.coalesce("copies", F.lit(0)).cast("bigint").alias("copies"))
     )
 
