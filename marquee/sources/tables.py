@@ -46,13 +46,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def register_table(spark: SparkSession, namespace: str, name: str, path: str) -> str:
     """Point catalog table ``namespace.name`` at the Parquet folder ``path``.
 
-    The table is external: re-registering replaces the catalog entry and never deletes data.
+    The table is external: re-registering replaces the catalog entry and never deletes data. An
+    existing table of that name that is not external (its data owned by the catalog) is left alone
+    and an error is raised instead, since dropping it would delete data this job did not write.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    full = f"`{namespace}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
-    return f"{namespace}.{name}"
+    qualified = f"{namespace}.{name}"
+    if spark.catalog.tableExists(qualified):
+        existing = spark.catalog.getTable(qualified)
+        if (existing.tableType or "").upper() != "EXTERNAL":
+            raise RuntimeError(f"{qualified} exists and is not an external table; not replacing it")
+        spark.sql(f"DROP TABLE `{namespace}`.`{name}`")
+    spark.catalog.createTable(qualified, path=path, source="parquet")
+    return qualified
 
 
 def store_change(change, folder: str | None, name: str, append_to: str | None = None) -> DataFrame:

@@ -69,3 +69,15 @@ def test_create_table_as_replaces_the_named_table(spark, small, tmp_path):
     maintenance.create_table_as(spark, small, 2017, namespace="ctas", out=str(tmp_path / "b"))
     assert spark.table("ctas.rentals_2017").count() == n
     assert spark.table("ctas.rentals_2017").schema == read_table(spark, small, "rental").schema
+
+
+def test_registration_never_replaces_a_managed_table(spark, small, tmp_path):
+    import pytest
+
+    from marquee.sources.tables import register_table
+
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS owned")
+    spark.range(3).write.saveAsTable("owned.keep_me")
+    with pytest.raises(RuntimeError):
+        register_table(spark, "owned", "keep_me", str(tmp_path / "elsewhere"))
+    assert spark.table("owned.keep_me").count() == 3
