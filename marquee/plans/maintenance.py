@@ -252,17 +252,31 @@ def merge_rentals(spark: SparkSession, target: DataFrame, batch: DataFrame,
 # --------------------------------------------------------------------------------------------
 
 
+# Time columns the large tables are laid out by when loaded: range-partitioned and sorted on
+# them, so Parquet min/max statistics let period filters skip whole files and row groups.
+LOAD_LAYOUT = {"rental": "rental_date", "payment": "payment_date", "post_comment": "created_at"}
+
+
 def load_rental_schema(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                       namespace: str = "rental", out: str | None = None) -> DataFrame:
+                       namespace: str = "rental", out: str | None = None,
+                       layout: dict[str, str] | None = None) -> DataFrame:
     """Load every delivered table with its declared types into ``namespace``, stamp each row with
     ``record_ts`` = ``as_of``, write validation findings beside the tables (they never block the
-    load) and return per table the rows loaded. A rerun replaces the catalog entries."""
+    load) and return per table the rows loaded. A rerun replaces the catalog entries.
+
+    Tables named in ``layout`` (default ``LOAD_LAYOUT``) are stored range-partitioned and sorted on
+    the given column; rows and schema are unchanged, later period filters prune far more.
+    """
     folder = job_dir(spark, "load_rental_schema", out)
     specs = table_specs()
+    layout = LOAD_LAYOUT if layout is None else layout
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     loaded: dict[str, DataFrame] = {}
     summary = []
     for name in RENTAL_TABLES:
         df = read_table(spark, root, name)
+        if name in layout:
+            df = df.repartitionByRange(parts, layout[name]).sortWithinPartitions(layout[name])
         path = f"{folder}/{name}"
         stored = write_table(_audit(df, "record_ts", ts_literal(as_of)), path)
         register_table(spark, namespace, name, path)
