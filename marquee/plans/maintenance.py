@@ -116,9 +116,14 @@ def data_files(spark: SparkSession, path: str) -> DataFrame:
 
 def compact_table(spark: SparkSession, root: str, table: str = "rental",
                   file_size: int = 128 * 1024 * 1024, out: str | None = None,
-                  source_path: str | None = None) -> DataFrame:
+                  source_path: str | None = None, sort_by: str | None = None) -> DataFrame:
     """Rewrite a table into about ``file_size``-byte files in a new folder, never more files than
-    the source; rows are unchanged (repeats kept). Returns row and file counts before and after."""
+    the source; rows are unchanged (repeats kept). Returns row and file counts before and after.
+
+    By default neighbouring input splits are merged without a shuffle. With ``sort_by`` the rows
+    are range-partitioned and sorted on that column instead, so each file covers one range of it
+    and filters on it skip files and row groups.
+    """
     src = source_path or table_path(root, table)
     spec = table_specs().get(table)
     reader = spark.read.schema(spec.schema) if spec else spark.read
@@ -131,8 +136,12 @@ def compact_table(spark: SparkSession, root: str, table: str = "rental",
     target = min(target, max(rows_before, 1))
     folder = job_dir(spark, "compact_table", out)
     dest = f"{folder}/{table}"
-    # coalesce merges neighbouring input splits into ``target`` write tasks without a shuffle
-    write_table(df.coalesce(target), dest)
+    if sort_by:
+        laid_out = df.repartitionByRange(target, sort_by).sortWithinPartitions(sort_by)
+    else:
+        # coalesce merges neighbouring input splits into ``target`` write tasks without a shuffle
+        laid_out = df.coalesce(target)
+    write_table(laid_out, dest)
     rows_after = reader.parquet(dest).count()
     files_after = data_files(spark, dest).count()
     return _one_row(spark, (rows_before, rows_after, files_before, files_after),

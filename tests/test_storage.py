@@ -81,3 +81,21 @@ def test_registration_never_replaces_a_managed_table(spark, small, tmp_path):
     with pytest.raises(RuntimeError):
         register_table(spark, "owned", "keep_me", str(tmp_path / "elsewhere"))
     assert spark.table("owned.keep_me").count() == 3
+
+
+def test_sorted_compaction_gives_disjoint_file_ranges(spark, medium, tmp_path):
+    import pyarrow.parquet as pq
+
+    fragmented = str(tmp_path / "payment.parquet")
+    read_table(spark, medium, "payment").repartition(12).write.parquet(fragmented)
+    out = maintenance.compact_table(spark, str(tmp_path), "payment", file_size=100_000,
+                                    out=str(tmp_path / "out"), sort_by="payment_date").first()
+    assert out.rows_after == out.rows_before and 1 < out.files_after <= 12
+    ranges = []
+    for f in sorted((tmp_path / "out" / "payment").glob("*.parquet")):
+        md = pq.ParquetFile(f).metadata
+        col = [md.schema.column(i).name for i in range(md.num_columns)].index("payment_date")
+        stats = [md.row_group(g).column(col).statistics for g in range(md.num_row_groups)]
+        ranges.append((min(s.min for s in stats), max(s.max for s in stats)))
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
