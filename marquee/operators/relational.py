@@ -7,7 +7,8 @@ Design notes for large inputs:
   shuffle instead of being sorted in one task (as a ``row_number`` window would be).
 * The gap search splits every key into time buckets and only stitches bucket summaries per key,
   so a hot key is spread over many tasks.
-* Deduplication of delivered copies can keep the partitioning a following join needs.
+* Deduplication of delivered copies aggregates map-side before its shuffle, so a key delivered
+  very many times is collapsed on every mapper.
 """
 
 from __future__ import annotations
@@ -26,9 +27,12 @@ def _cols(cols: str | Sequence[str]) -> list[str]:
 def dedupe_copies(df: DataFrame, key: str | Sequence[str], cluster_by: str | None = None) -> DataFrame:
     """Keep one row per ``key`` where repeated rows are identical copies.
 
-    With ``cluster_by`` (a column that is equal across copies, such as the join key of the next
-    step) the rows are hash-partitioned on it first and deduplicated within that partitioning, so a
-    following join or aggregate on ``cluster_by`` needs no second shuffle.
+    By default copies collapse in a hash aggregate with a map-side partial step, so even a group
+    of copies holding a large share of all rows is reduced before the shuffle. With ``cluster_by``
+    (a column equal across copies, such as the next join key) the rows are hash-partitioned on it
+    first and deduplicated within that partitioning, which saves the next shuffle but has no
+    map-side step and fixes the partitioning against skew splitting; use it only where copies are
+    known to be few and spread.
     """
     keys = _cols(key)
     if cluster_by is None:

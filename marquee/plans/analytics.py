@@ -248,8 +248,8 @@ FROM p JOIN r ON r.rental_id = p.rental_id WHERE p.customer_id <> r.customer_id
 def payment_rental_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Payments whose renter differs from the renter of the rental they pay for."""
     pay = unique_payments(read_table(spark, root, "payment").where(F.col("rental_id").isNotNull()),
-                          "rental_id", "customer_id", cluster_by="rental_id")
-    ren = unique_rentals(read_table(spark, root, "rental"), "customer_id", cluster_by="rental_id")
+                          "rental_id", "customer_id")
+    ren = unique_rentals(read_table(spark, root, "rental"), "customer_id")
     joined = pay.join(ren.withColumnRenamed("customer_id", "rental_customer_id"), "rental_id")
     return joined.where(F.col("customer_id") != F.col("rental_customer_id")).select(
         "payment_id", "rental_id", F.col("customer_id").alias("payment_customer_id"),

@@ -28,12 +28,12 @@ def unique_rentals(rental: DataFrame, *cols: str, cluster_by: str | None = None)
 def payments_to_inventory(payment: DataFrame, rental: DataFrame, *cols: str) -> DataFrame:
     """Unique payments joined to their rental's ``inventory_id``; broken chains drop out.
 
-    Both sides are deduplicated inside the rental_id partitioning the join uses, so each table
-    is shuffled once.
+    Copies collapse in a hash aggregate with a map-side partial step, so even one payment
+    delivered very many times is reduced before any shuffle; the join then has its own shuffle on
+    rental_id, which adaptive execution can split when one rental is hot.
     """
-    pay = unique_payments(payment.where(F.col("rental_id").isNotNull()), "rental_id", *cols,
-                          cluster_by="rental_id")
-    ren = unique_rentals(rental, "inventory_id", cluster_by="rental_id")
+    pay = unique_payments(payment.where(F.col("rental_id").isNotNull()), "rental_id", *cols)
+    ren = unique_rentals(rental, "inventory_id")
     return pay.join(ren, "rental_id")
 
 

@@ -26,3 +26,9 @@ def test_no_python_evaluation_in_job_plans(spark, small):
 def test_latest_payment_aggregates_before_shuffle(spark, small):
     plan = _plan(analytics.latest_payment_per_renter(spark, small))
     assert "partial_max" in plan and "Window" not in plan
+
+
+def test_copies_collapse_map_side_and_joins_stay_splittable(spark, small):
+    plan = _plan(reports.revenue_by_location(spark, small))
+    assert "partial_first" in plan
+    assert "REPARTITION_BY_COL" not in plan
