@@ -99,20 +99,21 @@ def link_actors(actor: DataFrame, film: DataFrame, film_actor: DataFrame, entrie
 
 def link_actors_to_films(spark: SparkSession, root: str, entries: Sequence[tuple[str, str, str]],
                          as_of=DEFAULT_AS_OF, out: str | None = None,
-                         actor: DataFrame | None = None, film: DataFrame | None = None) -> DataFrame:
+                         actor: DataFrame | None = None, film: DataFrame | None = None,
+                         append_to: str | None = None) -> DataFrame:
     """Add missing actor-film links for (first_name, last_name, title) entries; write the new
-    film_actor table; return the added links. ``actor`` and ``film`` may be given as newer
-    versions of those tables."""
+    film_actor table (or append the new links to the owned film_actor folder ``append_to``);
+    return the added links. ``actor`` and ``film`` may be given as newer versions of those
+    tables."""
     schema = T.StructType([T.StructField("first_name", T.StringType()),
                            T.StructField("last_name", T.StringType()),
                            T.StructField("title", T.StringType())])
     actor = actor if actor is not None else read_table(spark, root, "actor")
     film = film if film is not None else read_table(spark, root, "film")
-    change = link_actors(actor, film, read_table(spark, root, "film_actor"),
+    change = link_actors(actor, film, _current(spark, root, "film_actor", append_to),
                          spark.createDataFrame(list(entries), schema), as_of)
-    folder = job_dir(spark, "link_actors_to_films", out)
-    write_table(change.table, f"{folder}/film_actor")
-    return change.affected
+    folder = None if append_to else job_dir(spark, "link_actors_to_films", out)
+    return store_change(change, folder, "film_actor", append_to)
 
 
 STOCK_NEW_FILMS_SQL = """
@@ -258,22 +259,32 @@ def rent_and_pay(
 def rent_and_pay_new_films(spark: SparkSession, root: str, titles: Sequence[str], customer_id: int,
                            staff_id: int, rented_at="2017-03-15 10:00:00", as_of=DEFAULT_AS_OF,
                            out: str | None = None, film: DataFrame | None = None,
-                           inventory: DataFrame | None = None) -> DataFrame:
+                           inventory: DataFrame | None = None, rental_to: str | None = None,
+                           payment_to: str | None = None) -> DataFrame:
     """Rent each titled film's lowest-id copy to ``customer_id`` at ``rented_at``, due after the
     film's rental duration, and pay its rental rate five minutes later; repeatable.
 
     ``film`` and ``inventory`` may be given as newer versions of those tables (for example the
     results of ``add_new_films`` and ``stock_new_films``). Writes the new rental table, then the
-    new payment table; returns one row per matched film, read from the stored tables.
+    new payment table, or, with ``rental_to`` and ``payment_to`` (owned table folders), appends
+    just the new rentals and then the new payments there. Returns one row per matched film, read
+    from the stored tables.
     """
     film = film if film is not None else read_table(spark, root, "film")
     inventory = inventory if inventory is not None else read_table(spark, root, "inventory")
     rchange, pchange, _ = rent_and_pay(
-        film, inventory, read_table(spark, root, "rental"), read_table(spark, root, "payment"),
+        film, inventory, _current(spark, root, "rental", rental_to),
+        _current(spark, root, "payment", payment_to),
         titles, customer_id, staff_id, rented_at, as_of)
-    folder = job_dir(spark, "rent_and_pay_new_films", out)
-    new_rental = write_table(rchange.table, f"{folder}/rental")
-    new_payment = write_table(pchange.table, f"{folder}/payment")
+    if rental_to and payment_to:
+        store_change(rchange, None, "rental", rental_to)
+        store_change(pchange, None, "payment", payment_to)
+        new_rental = _current(spark, root, "rental", rental_to)
+        new_payment = _current(spark, root, "payment", payment_to)
+    else:
+        folder = job_dir(spark, "rent_and_pay_new_films", out)
+        new_rental = write_table(rchange.table, f"{folder}/rental")
+        new_payment = write_table(pchange.table, f"{folder}/payment")
     _, _, stored = rent_and_pay(film, inventory, new_rental, new_payment, titles, customer_id,
                                 staff_id, rented_at, as_of)
     return stored

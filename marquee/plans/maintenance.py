@@ -27,7 +27,13 @@ from marquee.operators.changes import (
 from marquee.operators.integrity import validate_tables
 from marquee.plans.common import DEFAULT_AS_OF, job_dir
 from marquee.sources.schemas import RENTAL_TABLES, table_specs
-from marquee.sources.tables import read_table, register_table, table_path, write_table
+from marquee.sources.tables import (
+    read_table,
+    register_table,
+    store_change,
+    table_path,
+    write_table,
+)
 
 
 def _one_row(spark: SparkSession, values: tuple, schema: str) -> DataFrame:
@@ -232,14 +238,14 @@ def assign_new_keys(target: DataFrame, rows: DataFrame, id_col: str, order: Sequ
 
 
 def insert_renters_on_conflict(spark: SparkSession, target: DataFrame, batch: DataFrame,
-                               out: str | None = None) -> DataFrame:
+                               out: str | None = None, append_to: str | None = None) -> DataFrame:
     """Insert batch renters unless their email is already present or repeated earlier in the
-    batch (by customer_id); NULL emails never conflict. Stores the new renter table and returns
-    the inserted rows."""
+    batch (by customer_id); NULL emails never conflict. Stores the new renter table (or appends
+    the inserted rows to the owned renter folder ``append_to``, which ``target`` should be read
+    from) and returns the inserted rows."""
     change = _on_conflict(target, batch, "email", ["customer_id"])
-    folder = job_dir(spark, "insert_on_conflict", out)
-    write_table(change.table, f"{folder}/renter")
-    return change.affected
+    folder = None if append_to else job_dir(spark, "insert_on_conflict", out)
+    return store_change(change, folder, "renter", append_to)
 
 
 def merge_rentals(spark: SparkSession, target: DataFrame, batch: DataFrame,

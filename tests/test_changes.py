@@ -129,3 +129,21 @@ def test_appending_inserts_write_only_the_batch_and_rerun_adds_nothing(spark, od
     again = catalog.add_new_films(spark, odd, FILMS, "2021-01-01", append_to=owned)
     assert again.count() == 0
     assert spark.read.parquet(owned).count() == read_table(spark, odd, "film").count() + 2
+
+
+def test_rent_and_pay_appends_only_new_rows_and_rerun_adds_nothing(spark, odd, tmp_path):
+    film = read_table(spark, odd, "film")
+    inventory = read_table(spark, odd, "inventory")
+    title = film.join(inventory, "film_id", "left_semi").orderBy("film_id").first().title
+    rentals, payments = str(tmp_path / "rental"), str(tmp_path / "payment")
+    read_table(spark, odd, "rental").write.parquet(rentals)
+    read_table(spark, odd, "payment").write.parquet(payments)
+    args = dict(titles=[title], customer_id=1, staff_id=1, rental_to=rentals, payment_to=payments)
+    first = sorted(tuple(r) for r in catalog.rent_and_pay_new_films(spark, odd, **args).collect())
+    n_films = film.where(F.lower("title") == title.lower()).join(inventory, "film_id", "left_semi").count()
+    assert len(first) == n_films
+    assert spark.read.parquet(rentals).count() == read_table(spark, odd, "rental").count() + n_films
+    assert spark.read.parquet(payments).count() == read_table(spark, odd, "payment").count() + n_films
+    again = sorted(tuple(r) for r in catalog.rent_and_pay_new_films(spark, odd, **args).collect())
+    assert again == first
+    assert spark.read.parquet(rentals).count() == read_table(spark, odd, "rental").count() + n_films
