@@ -487,7 +487,13 @@ FROM cr JOIN tot ON tot.year = cr.year
 
 def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per category and payment year, with the category's share of that year's revenue
-    from payments reaching any category. A film in two categories credits each in full."""
+    from payments reaching any category. A film in two categories credits each in full.
+
+    Payments are summed per (copy, year) and then per (film, year) before meeting the category
+    links. One aggregate per (category, year) gives both the category's revenue and, through each
+    film's lowest category, every film-year's amount exactly once for the year's total; the share
+    is a window over that small result.
+    """
     pay_inv = payments_to_inventory(read_table(spark, root, "payment"),
                                     read_table(spark, root, "rental"), "amount", "payment_date")
     per_copy = pay_inv.groupBy("inventory_id", F.year("payment_date").alias("year")).agg(
@@ -496,16 +502,16 @@ def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     per_film = per_copy.join(inventory, "inventory_id").groupBy("film_id", "year").agg(
         F.sum("amount").alias("amount"))
     links = read_table(spark, root, "film_category").select("film_id", "category_id")
-    totals = per_film.join(links.select("film_id").distinct(), "film_id", "left_semi").groupBy(
-        "year").agg(F.sum("amount").alias("total"))
+    first = F.row_number().over(Window.partitionBy("film_id").orderBy("category_id")) == 1
+    flagged = links.withColumn("_first", first)
+    per_cat = per_film.join(flagged, "film_id").groupBy("category_id", "year").agg(
+        F.sum("amount").alias("revenue"),
+        F.sum(F.when(F.col("_first"), F.col("amount")).otherwise(F.lit(0))).alias("_once"))
+    with_total = per_cat.withColumn("_total", F.sum("_once").over(Window.partitionBy("year")))
     category = read_table(spark, root, "category").select("category_id", F.col("name").alias("category"))
-    per_cat = (
-        per_film.join(links, "film_id").join(category, "category_id")
-        .groupBy("category", "year").agg(F.sum("amount").alias("revenue"))
-    )
-    return per_cat.join(totals, "year").select(
+    return with_total.join(category, "category_id").select(
         "category", F.col("year").cast("int"), money(F.col("revenue")).alias("revenue"),
-        (F.col("revenue").cast("double") / F.col("total").cast("double")).alias("share"))
+        (F.col("revenue").cast("double") / F.col("_total").cast("double")).alias("share"))
 
 
 STORE_RUNNING_REVENUE_SQL = """
