@@ -86,15 +86,17 @@ def max_step(
     extra = [] if bucket is None else [
         (bucket if isinstance(bucket, Column) else F.col(bucket)).alias("_b")]
     base = df.select(*keys, F.col(value).alias("_v"), *extra)
-    present = base.select(*keys).distinct()
-    vals = base.where(F.col("_v").isNotNull())
     if bucket is None:
-        d = vals.distinct()
+        # one distinct over (key, value) feeds both the keys present and the values to scan
+        pairs = base.distinct()
+        present = pairs.select(*keys).distinct()
+        d = pairs.where(F.col("_v").isNotNull())
         w = Window.partitionBy(*keys).orderBy("_v")
         gaps = d.withColumn("_g", step(F.lag("_v").over(w), F.col("_v")))
         best = gaps.groupBy(*keys).agg(F.max("_g").alias("_g"))
     else:
-        b = vals
+        present = base.select(*keys).distinct()
+        b = base.where(F.col("_v").isNotNull())
         w1 = Window.partitionBy(*keys, "_b").orderBy("_v")
         inner = b.withColumn("_g", step(F.lag("_v").over(w1), F.col("_v")))
         summary = inner.groupBy(*keys, "_b").agg(
