@@ -56,10 +56,11 @@ def overdue_rentals(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
     open_rentals = unique_rentals(
         read_table(spark, root, "rental").where(F.col("return_date").isNull()),
         "customer_id", "inventory_id", "rental_date")
-    inventory = read_table(spark, root, "inventory").select("inventory_id", "film_id")
-    film = read_table(spark, root, "film").select("film_id", "rental_duration")
+    # copies meet their film first, so the rental stream is shuffled once, on inventory_id
+    copies = read_table(spark, root, "inventory").select("inventory_id", "film_id").join(
+        read_table(spark, root, "film").select("film_id", "rental_duration"), "film_id")
     due = (
-        open_rentals.join(inventory, "inventory_id").join(film, "film_id")
+        open_rentals.join(copies, "inventory_id")
         .withColumn("due_at", add_days("rental_date", "rental_duration"))
         .where(F.col("due_at") < as_of_ts)
     )
@@ -660,9 +661,10 @@ def late_returns_by_store(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "rental").where(
             F.col("return_date").isNotNull() & (F.col("return_date") >= F.col("rental_date"))),
         "inventory_id", "rental_date", "return_date")
-    inventory = read_table(spark, root, "inventory").select("inventory_id", "store_id", "film_id")
-    film = read_table(spark, root, "film").select("film_id", "rental_duration")
-    flagged = rentals.join(inventory, "inventory_id").join(film, "film_id").select(
+    # copies meet their film first, so the rental stream is shuffled once, on inventory_id
+    copies = read_table(spark, root, "inventory").select("inventory_id", "store_id", "film_id").join(
+        read_table(spark, root, "film").select("film_id", "rental_duration"), "film_id")
+    flagged = rentals.join(copies, "inventory_id").select(
         "store_id", month_start("rental_date").alias("month"),
         (F.col("return_date") > add_days("rental_date", "rental_duration")).alias("late"))
     return flagged.groupBy("store_id", "month").agg(
