@@ -153,6 +153,15 @@ def rental_store_lookup(spark: SparkSession, rental: DataFrame, inventory: DataF
     return spark.table(name)
 
 
+def compact_rentals(spark: SparkSession, table_dir: str, out: str) -> DataFrame:
+    """Write the current rental table (latest version per rental id) as a plain Parquet table at
+    the new folder ``out`` and return it; run it now and then so readers stop merging the whole
+    change history. The stream keeps appending to ``table_dir`` meanwhile."""
+    current = read_rentals(spark, table_dir)
+    current.write.mode("errorifexists").parquet(out)
+    return spark.read.schema(current.schema).parquet(out)
+
+
 def daily_store_revenue_stream(spark: SparkSession, payments_dir: str, rental: DataFrame,
                                inventory: DataFrame, totals_dir: str, checkpoint: str,
                                files_per_batch: int | None = None,

@@ -83,3 +83,15 @@ def test_daily_revenue_and_comment_screening(spark, odd, tmp_path):
     total = read_table(spark, odd, "post_comment").count()
     assert passed.count() + rejected.select("comment_id").distinct().count() == total
     assert passed.select("comment_id").distinct().count() == passed.count()
+
+
+def test_compacted_upserts_equal_the_merged_view(spark, odd, tmp_path):
+    staged = _arrivals(spark, odd, "rental", str(tmp_path / "staged"), parts=3)
+    src, table, ck = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ck")
+    for p in range(3):
+        _deliver(staged, src, p)
+        jobs.run_to_end(jobs.rental_upsert_stream(spark, src, table, ck))
+    merged = jobs.read_rentals(spark, table)
+    compacted = jobs.compact_rentals(spark, table, str(tmp_path / "compacted"))
+    assert compacted.count() == merged.count() == compacted.select("rental_id").distinct().count()
+    assert compacted.exceptAll(merged).count() == 0
