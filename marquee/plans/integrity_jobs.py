@@ -160,6 +160,43 @@ def check_column_types(spark: SparkSession, root: str, tables=("film", "staff",
     return out
 
 
+# The declared row rules in SQL, by table and rule name.
+_RULE_SQL = {
+    ("post_comment", "content_not_blank"): "length(trim(content, ' ')) > 0",
+    ("post_comment", "created_at_from_2000"): "created_at >= TIMESTAMP '2000-01-01 00:00:00'",
+    ("rental", "return_after_rental"): "return_date >= rental_date",
+}
+
+
+def _validate_tables_sql() -> str:
+    specs = table_specs()
+    parts = []
+    for name in RENTAL_TABLES:
+        spec = specs[name]
+        keys = ", ".join(spec.key)
+        any_null = " OR ".join(f"{k} IS NULL" for k in spec.key)
+        no_null = " AND ".join(f"{k} IS NOT NULL" for k in spec.key)
+        parts.append(
+            f"SELECT '{name}' AS table_name, '{I.primary_key_rule(spec)}' AS rule, "
+            f"CAST((SELECT count(*) FROM (SELECT {keys} FROM {name} WHERE {no_null} "
+            f"GROUP BY {keys} HAVING count(*) > 1)) + (SELECT count(*) FROM {name} WHERE {any_null}) "
+            f"AS BIGINT) AS violations")
+        for ref in spec.references:
+            col, pcol = ref.columns[0], ref.parent_columns[0]
+            parts.append(
+                f"SELECT '{name}', '{I.reference_rule(ref)}', CAST((SELECT count(*) FROM {name} c "
+                f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {ref.parent} p "
+                f"WHERE p.{pcol} = c.{col})) AS BIGINT)")
+        for rule in spec.rules:
+            parts.append(
+                f"SELECT '{name}', '{rule.name}', CAST((SELECT count(*) FROM {name} "
+                f"WHERE NOT coalesce({_RULE_SQL[(name, rule.name)]}, true)) AS BIGINT)")
+    return "\nUNION ALL\n".join(parts)
+
+
+VALIDATE_TABLES_SQL = _validate_tables_sql()
+
+
 def validate_tables(spark: SparkSession, root: str, tables=RENTAL_TABLES) -> DataFrame:
     """Violation counts for every declared key, reference and row rule over all tables."""
     return I.validate_tables(read_tables(spark, root, *tables), table_specs())

@@ -6,6 +6,7 @@ and limits, and cascading deletes follow the references' delete actions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -39,10 +40,18 @@ class Reference:
 
 @dataclass(frozen=True)
 class Rule:
-    """A row rule; a row violates it only where ``expr`` evaluates to FALSE."""
+    """A row rule; a row violates it only where its expression evaluates to FALSE.
+
+    The expression is built on use (``make`` returns it), so specs can be read without a Spark
+    session.
+    """
 
     name: str
-    expr: Column
+    make: Callable[[], Column]
+
+    @property
+    def expr(self) -> Column:
+        return self.make()
 
 
 @dataclass(frozen=True)
@@ -74,13 +83,14 @@ class TableSpec:
 def comment_rules() -> tuple[Rule, ...]:
     """Comment content must not be blank after trimming U+0020; creation time from 2000 on."""
     return (
-        Rule("content_not_blank", F.length(F.trim(F.col("content"))) > 0),
-        Rule("created_at_from_2000", F.col("created_at") >= F.lit("2000-01-01 00:00:00").cast(TS)),
+        Rule("content_not_blank", lambda: F.length(F.trim(F.col("content"))) > 0),
+        Rule("created_at_from_2000",
+             lambda: F.col("created_at") >= F.lit("2000-01-01 00:00:00").cast(TS)),
     )
 
 
 def rental_rules() -> tuple[Rule, ...]:
-    return (Rule("return_after_rental", F.col("return_date") >= F.col("rental_date")),)
+    return (Rule("return_after_rental", lambda: F.col("return_date") >= F.col("rental_date")),)
 
 
 def table_specs() -> dict[str, TableSpec]:

@@ -23,7 +23,7 @@ def _schema(*cols) -> T.StructType:
 
 
 def _from_2000(col: str = "created_at") -> Rule:
-    return Rule(f"{col}_from_2000", F.col(col) >= F.lit("2000-01-01 00:00:00").cast(TS))
+    return Rule(f"{col}_from_2000", lambda: F.col(col) >= F.lit("2000-01-01 00:00:00").cast(TS))
 
 
 def social_specs() -> dict[str, TableSpec]:
@@ -54,7 +54,8 @@ def social_specs() -> dict[str, TableSpec]:
             required=("post_id", "user_id", "content", "visibility", "created_at"),
             references=(Reference(("user_id",), "user_account", ("user_id",)),
                         Reference(("location_id",), "location", ("location_id",), "set_null")),
-            rules=(_from_2000(), Rule("visibility_allowed", F.col("visibility").isin(*POST_VISIBILITY))),
+            rules=(_from_2000(),
+                   Rule("visibility_allowed", lambda: F.col("visibility").isin(*POST_VISIBILITY))),
             limits=(Limit("visibility", "length", (15,)),)),
         TableSpec("user_settings", _schema(
             ("user_id", L), ("language_code", S), ("timezone", S), ("is_private", B),
@@ -66,8 +67,8 @@ def social_specs() -> dict[str, TableSpec]:
             ("media_id", L), ("post_id", L), ("media_url", S), ("media_type", S), ("width", I),
             ("height", I)), key=("media_id",), required=("media_id", "post_id", "media_url", "media_type"),
             references=(Reference(("post_id",), "post", ("post_id",)),),
-            rules=(Rule("width_not_negative", F.col("width") >= 0),
-                   Rule("height_not_negative", F.col("height") >= 0)),
+            rules=(Rule("width_not_negative", lambda: F.col("width") >= 0),
+                   Rule("height_not_negative", lambda: F.col("height") >= 0)),
             limits=(Limit("media_url", "length", (500,)), Limit("media_type", "length", (20,)))),
         TableSpec("comment", _schema(
             ("comment_id", L), ("post_id", L), ("user_id", L), ("content", S),
@@ -76,7 +77,8 @@ def social_specs() -> dict[str, TableSpec]:
             references=(Reference(("post_id",), "post", ("post_id",)),
                         Reference(("user_id",), "user_account", ("user_id",)),
                         Reference(("parent_comment_id",), "comment", ("comment_id",))),
-            rules=(Rule("content_not_blank", F.length(F.trim(F.col("content"))) > 0), _from_2000())),
+            rules=(Rule("content_not_blank", lambda: F.length(F.trim(F.col("content"))) > 0),
+                   _from_2000())),
         TableSpec("post_reaction", _schema(
             ("post_id", L), ("user_id", L), ("reaction_type_id", SH), ("created_at", TS)),
             key=("post_id", "user_id"), required=("post_id", "user_id", "reaction_type_id", "created_at"),
@@ -84,7 +86,7 @@ def social_specs() -> dict[str, TableSpec]:
                         Reference(("user_id",), "user_account", ("user_id",)),
                         Reference(("reaction_type_id",), "reaction_type", ("reaction_type_id",),
                                   "restrict")),
-            rules=(Rule("reaction_type_positive", F.col("reaction_type_id") > 0),)),
+            rules=(Rule("reaction_type_positive", lambda: F.col("reaction_type_id") > 0),)),
         TableSpec("post_hashtag", _schema(("post_id", L), ("hashtag_id", L), ("created_at", TS)),
                   key=("post_id", "hashtag_id"), required=("post_id", "hashtag_id", "created_at"),
                   references=(Reference(("post_id",), "post", ("post_id",)),
@@ -95,7 +97,7 @@ def social_specs() -> dict[str, TableSpec]:
             required=("follower_user_id", "followed_user_id", "status", "created_at"),
             references=(Reference(("follower_user_id",), "user_account", ("user_id",)),
                         Reference(("followed_user_id",), "user_account", ("user_id",))),
-            rules=(Rule("status_allowed", F.col("status").isin(*FOLLOW_STATUS)), _from_2000()),
+            rules=(Rule("status_allowed", lambda: F.col("status").isin(*FOLLOW_STATUS)), _from_2000()),
             limits=(Limit("status", "length", (15,)),)),
         TableSpec("share", _schema(
             ("share_id", L), ("post_id", L), ("user_id", L), ("message", S), ("created_at", TS)),
