@@ -90,15 +90,17 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         .where(F.col("branch") <= branches)
         .select(F.col("node").alias("root"), "leaf", "branch", "length")
     )
-    path = ranked.withColumns({"node": F.col("leaf"), "depth": F.col("length")})
+    path = stage(ranked, "reply_branches").withColumns({"node": F.col("leaf"), "depth": F.col("length")})
     for k, level in reversed(list(enumerate(levels))):
         up = level.select(F.col("node").alias("_node"), "up")
-        higher = path.join(up, F.col("node") == F.col("_node")).select(
-            "root", "leaf", "branch", "length", F.col("up").alias("node"), (F.col("depth") - 2**k).alias("depth")
+        own = F.struct("node", "depth")
+        higher = F.struct(F.col("up").alias("node"), (F.col("depth") - 2**k).alias("depth"))
+        both = F.when(F.col("up").isNull(), F.array(own)).otherwise(F.array(own, higher))
+        path = path.join(up, F.col("node") == F.col("_node"), "left").select(
+            "root", "leaf", "branch", F.inline(both)
         )
-        path = path.unionByName(higher)
     rest = messages.drop("root", "leaf", "branch", "depth", "parent", "score")
-    return path.drop("length").join(rest.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node")).drop("_node")
+    return path.join(rest.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node")).drop("_node")
 
 
 def format_chats(path: DataFrame, *keys: str, order: str = "depth", learn: str = "assistant") -> DataFrame:
