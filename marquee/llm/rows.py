@@ -7,7 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.session import new_run_dir
@@ -50,3 +52,18 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One delivered table of ``root``."""
     return spark.read.parquet(f"{root}/{name}.parquet")
+
+
+def with_row_place(df: DataFrame) -> DataFrame:
+    """Add ``_file`` and ``_index``, which name each stored row for good.
+
+    They come from the files that ``df`` reads. Rows that do not come straight from files are stored
+    first. Reading the returned frame twice gives each row the same place.
+    """
+    try:
+        meta = df.metadataColumn("_metadata")
+        found = df.withColumns({"_file": F.xxhash64(meta["file_path"]), "_index": meta["row_index"]})
+        found.schema
+        return found
+    except AnalysisException:
+        return with_row_place(stage(df, "rows"))
