@@ -104,36 +104,39 @@ def cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(np.arange(WINDOW + 3) < used[:, None], windows, 0).astype(np.uint8), owner, used
 
 
-def labelled_sample(docs: DataFrame, label: Column, per_label: int, chars: int = 2 * WINDOW) -> list:
-    """About ``per_label`` labelled pieces of text per label, ``chars`` long, from anywhere in a text.
+def label_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows for each value of ``label``, never more than twice as many in all.
 
-    A row is picked by the hash of its id, so the same rows are picked each time. The result never
-    holds more than twice ``per_label`` rows per label.
+    A row is picked by the hash of its ``doc_id``, so the same rows are picked each time. Rows without
+    a label are left out.
     """
-    known = docs.where(label.isNotNull() & F.col("text").isNotNull()).withColumn("_label", label)
-    counts = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
-    if not counts:
-        return []
-    draw = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1_000_003)) / 1_000_003.0
+    known = rows.where(F.col(label).isNotNull())
+    counts = {r[label]: r["count"] for r in known.groupBy(label).count().collect()}
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
     share = F.lit(0.0)
     for value, count in counts.items():
-        share = F.when(F.col("_label") == value, min(1.0, 1.1 * per_label / count)).otherwise(share)
+        share = F.when(F.col(label) == value, min(1.0, 1.1 * per_label / count)).otherwise(share)
+    return known.where(draw < share).limit(2 * per_label * len(counts))
+
+
+def text_piece(chars: int) -> Column:
+    """``chars`` characters of ``text`` from a place that the hash of ``doc_id`` picks."""
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length("text") - chars)) + 1
-    piece = F.col("text").substr(start.cast("int"), F.lit(chars))
-    return known.where(draw < share).select(piece.alias("text"), "_label").limit(2 * per_label * len(counts)).collect()
+    return F.col("text").substr(start.cast("int"), F.lit(chars))
 
 
 def train_languages(docs: DataFrame, learn: Column, per_language: int = 1500) -> ByteNetwork | None:
     """Train on a bounded sample of the rows of ``docs`` that ``learn`` admits and ``lang`` labels."""
-    sample = sorted(labelled_sample(docs.where(learn), F.col("lang"), per_language))
+    rows = label_sample(docs.where(learn & F.col("text").isNotNull()), "lang", per_language)
+    sample = sorted(rows.select(text_piece(2 * WINDOW).alias("text"), "lang").collect())
     if not sample:
         return None
-    labels = sorted({r["_label"] for r in sample})
+    labels = sorted({r["lang"] for r in sample})
     # Short texts must be told apart too, so some pieces are cut down to a few words.
     texts = [r["text"] if i % 3 else r["text"][:20 + i % 100] for i, r in enumerate(sample)]
     windows, owner, _ = cut_windows(pa.array(texts))
     network = ByteNetwork(labels)
-    network.train(windows, np.array([labels.index(r["_label"]) for r in sample])[owner])
+    network.train(windows, np.array([labels.index(r["lang"]) for r in sample])[owner])
     return network
 
 
@@ -180,7 +183,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", fold(4, 2).alias("held_out"), "lang_pred", "score")
 
 
-def known_language_documents(docs: DataFrame, least: float = 0.5) -> DataFrame:
+def known_language_documents(docs: DataFrame, least: float = 0.4) -> DataFrame:
     """``docs`` without those in which no learnt language reaches ``least`` probability."""
     network = train_languages(docs, ~fold(4, 2) & F.col("doc_id").isNotNull())
     light = predict_languages(docs, network) if network else docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(1.0)})
