@@ -134,7 +134,9 @@ def fit_chain(texts: list[str], labels: np.ndarray) -> LineChain:
     At first every line has its document's label. Lines of bad documents that look like those of good
     ones then count as good, and the chain is trained on that. Both labels weigh the same.
     """
-    features, owner, length = line_features(pa.array(texts, pa.string()))
+    parts = [line_features(pa.array(texts[i:i + 128], pa.string())) for i in range(0, len(texts), 128)]
+    features, length = np.concatenate([p[0] for p in parts]), np.concatenate([p[2] for p in parts])
+    owner = np.concatenate([p[1] + 128 * i for i, p in enumerate(parts)])
     chain, label = LineChain(features.shape[1]), labels[owner].astype(float)
     per_text = 1 / np.bincount(owner)[owner]
     weight = per_text / np.where(label == 1, per_text[label == 1].sum() or 1, per_text[label == 0].sum() or 1)
