@@ -18,14 +18,17 @@ def letter_texts(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.fill_null(texts.cast(pa.string()), ""))
 
 
-def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as one byte array, each followed by a line end, and the ``n + 1`` start offsets."""
-    texts = pc.binary_join_element_wise(pc.fill_null(texts, ""), "\n", "")
-    lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-    starts = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts (null: empty) as one byte array and the ``n + 1`` offsets where they start."""
+    texts = pc.fill_null(texts.cast(pa.binary()), b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2], np.uint8) if texts.buffers()[2] else np.zeros(0, np.uint8)
-    return data[offsets[0]:offsets[-1]] if len(offsets) else data, starts
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    return data[offsets[0]:offsets[-1]], offsets.astype(np.int64) - offsets[0]
+
+
+def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``raw_bytes``, with a line end after each text."""
+    return raw_bytes(pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.string()), ""), "\n", ""))
 
 
 @functools.lru_cache(maxsize=1)
