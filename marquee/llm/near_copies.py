@@ -5,9 +5,9 @@ samples that two documents share with a probability equal to their weighted Jacc
 are banded into buckets, and documents that meet in a bucket are compared exactly.
 
 Equal documents are collapsed first. In a bucket everyone is compared with one leader, the document that
-meets most others. Buckets whose members are still not all connected go on with more leaders, until each
-member was compared with every member it is not connected to. So a group of thousands of copies costs
-about one comparison each, and no link is lost.
+meets most others. Buckets whose members are still not all connected go on with a few more leaders, for
+as long as a round finds links. So a group of thousands of copies costs a few comparisons each. Two
+documents of a large bucket whose only link is to each other can be missed if neither leads a bucket.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ COUNTERS = 1 << 17
 # Rare shingles weigh this much more than one in every document. A larger share would tear large
 # groups of copies apart, in which the common text is frequent and each copy's own edits are rare.
 RARITY = 0.2
-LATER_LEADERS = 48
+LATER_LEADERS = 4
 _POOL = 1 << 16
 
 
@@ -191,8 +191,8 @@ def near_copies(docs: DataFrame, least: float = SIMILARITY, text: str = "text")
     places = nodes.join(met, "node", "left_semi").select("node", F.col("first._file").alias("_at"), F.col("first._index").alias("_row"))
     same = (F.col("_file") == F.col("_at")) & (F.col("_index") == F.col("_row"))
     texts = stage(docs.select("_file", "_index", F.col(text).alias("text")).join(places, same).select("node", "text"), "met_documents")
-    edges, labels, leaders = None, None, 1
-    while not active.isEmpty():
+    edges, labels, leaders, linked = None, None, 1, True
+    while linked and not active.isEmpty():
         slot = F.pmod(F.xxhash64("node", F.lit(leaders)), F.lit(leaders))
         heads = active.groupBy("bucket", slot.alias("slot")).agg(
             F.max(F.struct("met", "node", "component")).alias("head")
@@ -202,6 +202,7 @@ def near_copies(docs: DataFrame, least: float = SIMILARITY, text: str = "text")
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")
         ).distinct()
         found = _similar(pairs, texts, weights, least)
+        linked = edges is None or not found.isEmpty()
         edges = found if edges is None else edges.unionByName(found)
         labels = components(edges)
         # Leaders have met everyone in their bucket, so only the others go on.

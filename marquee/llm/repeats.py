@@ -222,7 +222,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     cleaned = remove_repeats(with_row_place(docs))
     text = F.when(F.col("text").isNotNull(), F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
-        F.replace(F.decode(F.col("kept"), F.lit("UTF-8")), F.lit("�"), F.lit(""))
+        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     ))
     cleaned = cleaned.withColumn("text", text)
     if "n_chars" in docs.columns:
