@@ -103,7 +103,7 @@ def mix(docs: DataFrame, weights=WEIGHTS, text: str = "text", source: str = "sou
     rates = units.sparkSession.createDataFrame(
         [
             (t["source"], t["words"], targets[t["source"]],
-             min(MOST_REPEATS, targets[t["source"]] / t["words"]) if t["words"] else 0.0,
+             min(float(MOST_REPEATS), targets[t["source"]] / t["words"]) if t["words"] else 0.0,
              math.ceil(t["rows"] / BLOCK))
             for t in totals
         ],
