@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.changes import Change
 from marquee.operators.graph import walk_to_root
+from marquee.session import cut_lineage
 from marquee.sources.schemas import TableSpec
 
 
@@ -25,14 +26,17 @@ class RestrictViolation(RuntimeError):
         self.blocking = blocking
 
 
-def _flag_refs(df: DataFrame, hits: list[tuple[str, DataFrame, str]]) -> tuple[DataFrame, Column]:
-    """Left-join ``df`` to each doomed key set and return (tagged rows, any-hit flag)."""
+def _flag_refs(df: DataFrame, hits: list[tuple[str, DataFrame, str]], mark: str) -> tuple[DataFrame, Column]:
+    """Left-join ``df`` to each doomed key set and return (tagged rows, any-hit flag).
+
+    The hits of key set ``i`` stand in column ``_{mark}{i}``.
+    """
     tagged = df
     flag = F.lit(False)
     for i, (col, keys, pcol) in enumerate(hits):
-        k = keys.select(F.col(pcol).alias(f"_d{i}")).distinct().withColumn(f"_h{i}", F.lit(True))
+        k = keys.select(F.col(pcol).alias(f"_d{i}")).distinct().withColumn(f"_{mark}{i}", F.lit(True))
         tagged = tagged.join(k, tagged[col] == k[f"_d{i}"], "left").drop(f"_d{i}")
-        flag = flag | F.coalesce(F.col(f"_h{i}"), F.lit(False))
+        flag = flag | F.coalesce(F.col(f"_{mark}{i}"), F.lit(False))
     return tagged, flag
 
 
@@ -66,15 +70,9 @@ def cascade_delete(
                 hits.append((ref.columns[0], doomed[ref.parent], ref.parent_columns[0]))
             elif ref.on_delete == "set_null":
                 nulls.append((ref.columns[0], doomed[ref.parent], ref.parent_columns[0]))
-            else:
-                blocking = df.join(doomed[ref.parent].select(ref.parent_columns[0]).distinct(),
-                                   df[ref.columns[0]] == doomed[ref.parent][ref.parent_columns[0]],
-                                   "left_semi")
-                if blocking.limit(1).count() > 0:
-                    raise RestrictViolation(name, blocking)
         if name != table and not hits and not nulls:
             continue
-        tagged, flag = _flag_refs(df, hits)
+        tagged, flag = _flag_refs(df, hits, "gone")
         tagged = tagged.withColumn("_gone", start | flag)
         self_refs = [r for r in spec.references if r.parent == name and r.on_delete == "cascade"]
         if self_refs:
@@ -86,19 +84,34 @@ def cascade_delete(
                               F.col("reaches_marked").alias("_gone")),
                 ref.parent_columns[0])
         if nulls:
-            ntag, _ = _flag_refs(tagged, nulls)
+            ntag, _ = _flag_refs(tagged, nulls, "null")
             for i, (col, _k, _p) in enumerate(nulls):
-                ntag = ntag.withColumn(col, F.when(F.coalesce(F.col(f"_h{i}"), F.lit(False)),
+                ntag = ntag.withColumn(col, F.when(F.coalesce(F.col(f"_null{i}"), F.lit(False)),
                                                    F.lit(None).cast(df.schema[col].dataType))
                                        .otherwise(F.col(col)))
             tagged = ntag
         kept = tagged.where(~F.col("_gone")).select(*cols)
         gone = tagged.where(F.col("_gone")).select(*cols)
-        doomed[name] = gone
+        keys = {r.parent_columns[0] for s in specs.values() for r in s.references if r.parent == name}
+        if keys:
+            # Stored once, so that children do not repeat the deletes of their parents.
+            doomed[name] = cut_lineage(gone.select(*sorted(keys)))
         changes[name] = Change(kept, gone)
+    _refuse_restricted(tables, specs, doomed, changes)
     return changes
 
 
+def _refuse_restricted(tables, specs, doomed, changes) -> None:
+    """Raise if a remaining row refers to a deleted one under a restrict rule, in any table order."""
+    for name, df in tables.items():
+        left = changes[name].table if name in changes else df
+        for ref in specs[name].references:
+            if ref.parent in doomed and ref.on_delete not in ("cascade", "set_null"):
+                blocking = restrict_blockers(left, ref.columns[0], doomed[ref.parent], ref.parent_columns[0])
+                if not blocking.isEmpty():
+                    raise RestrictViolation(name, blocking)
+
+
 def set_null_on_delete(child: DataFrame, column: str, deleted_keys: DataFrame, key: str) -> DataFrame:
     """Keep every child row; blank ``column`` where it names a deleted key."""
     k = deleted_keys.select(F.col(key).alias("_dk")).distinct().withColumn("_hit", F.lit(True))

@@ -32,7 +32,6 @@ def walk_to_root(
     id_col: str,
     parent_col: str,
     marked: Column | None = None,
-    max_rounds: int | None = None,
 ) -> DataFrame:
     """For every node: the root its parent chain ends at, its depth, whether the chain (the node
     itself included) holds a ``marked`` node, and how the chain ends.
@@ -52,7 +51,7 @@ def walk_to_root(
                             F.lit(None).cast("int").alias("depth"),
                             F.col("hit").alias("reaches_marked"),
                             F.lit(None).cast("string").alias("status"))
-    rounds = max_rounds if max_rounds is not None else math.ceil(math.log2(max(n, 2))) + 1
+    rounds = math.ceil(math.log2(max(n, 2))) + 1
     ids = nodes.select(F.col("id").alias("pid"), F.lit(True).alias("exists"))
     start = nodes.join(ids, nodes["parent"] == ids["pid"], "left").select(
         "id",

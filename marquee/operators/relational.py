@@ -118,26 +118,6 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def left_fill(df: DataFrame, fills: dict[str, Column]) -> DataFrame:
-    """Replace NULLs left by an outer join with the given values."""
-    return df.withColumns({c: F.coalesce(F.col(c), v) for c, v in fills.items()})
-
-
-def semi(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "left_semi")
-
-
-def anti(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Rows of ``left`` with no match; a NULL key never matches, so its row stays."""
-    return left.join(right, on, "left_anti")
-
-
-def ci_equals(c: str | Column, value: str) -> Column:
-    """Case-insensitive equality with a literal."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.lower(c) == F.lit(value.lower())
-
-
 def pairs_in_list(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple]) -> DataFrame:
     """Rows whose ``cols`` tuple equals one of ``pairs`` exactly; NULL never matches.
 
@@ -149,7 +129,7 @@ def pairs_in_list(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple]) ->
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields])
     wanted = spark.createDataFrame([tuple(p) for p in pairs], schema)
     cond = [df[c] == wanted[c] for c in cols]
-    return df.join(F.broadcast(wanted), cond, "left_semi")
+    return df.join(wanted, cond, "left_semi")
 
 
 def scalar_value(df: DataFrame):

@@ -512,7 +512,7 @@ def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     category = read_table(spark, root, "category").select("category_id", F.col("name").alias("category"))
     return with_total.join(category, "category_id").select(
         "category", F.col("year").cast("int"), money(F.col("revenue")).alias("revenue"),
-        (F.col("revenue").cast("double") / F.col("_total").cast("double")).alias("share"))
+        F.try_divide(F.col("revenue").cast("double"), F.col("_total").cast("double")).alias("share"))
 
 
 STORE_RUNNING_REVENUE_SQL = """

@@ -198,7 +198,7 @@ def add_audit_column(spark: SparkSession, root: str, tables: Sequence[str] = AUD
     for name in tables:
         df = (inputs or {}).get(name)
         if df is None:
-            df = read_table(spark, root, name)
+            df = read_table(spark, root, name, declared=False)
         stored = write_table(_audit(df, column, ts_literal(as_of)), f"{folder}/{name}")
         parts.append(stored.agg(
             F.count(F.lit(1)).alias("row_count"),

@@ -48,8 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs, read from the session.
 
     It is the checkpoint folder the cluster names (``spark.checkpoint.dir`` or one set on the
-    context). When none is named, a ``_marquee_checkpoints`` folder under the session's warehouse
-    folder (also shared by the cluster) is set as the checkpoint folder and used.
+    context). A local session that names none uses ``_marquee_checkpoints`` under its warehouse folder;
+    on a cluster that is an error, as executors could not read each other's files.
     """
     found = None
     context = None
@@ -63,10 +63,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if found and context is not None:
             context.setCheckpointDir(found)
     if not found:
+        if context is None or not (context.master == "local" or context.master.startswith("local[")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         found = warehouse.rstrip("/") + "/_marquee_checkpoints"
-        if context is not None:
-            context.setCheckpointDir(found)
+        context.setCheckpointDir(found)
     return str(found).rstrip("/")
 
 

@@ -55,7 +55,7 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 
 def payments_dedup_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
-                          files_per_batch: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
+                          files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Append each newly arriving payment once to a Parquet table at ``sink_dir``."""
     stream = _source(spark, "payment", source_dir, files_per_batch).dropDuplicates(["payment_id"])
     writer = (stream.writeStream.format("parquet").outputMode("append")
@@ -70,7 +70,7 @@ def read_payments(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def comment_moderation_streams(spark: SparkSession, source_dir: str, passed_dir: str,
                                quarantine_dir: str, checkpoint: str,
-                               files_per_batch: int | None = 1,
+                               files_per_batch: int | None = None,
                                trigger: dict | None = None) -> list[StreamingQuery]:
     """Screen arriving comments against the declared rules: passing rows go unchanged to
     ``passed_dir``, failing rows to ``quarantine_dir`` with the rule they fail (one row per rule)."""
@@ -106,7 +106,7 @@ def _batch_writer(path: str, transform: Callable[[DataFrame], DataFrame]):
 
 
 def rental_upsert_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                         files_per_batch: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
+                         files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Keep the current version of every rental (greatest last_update) from arriving rows.
 
     The aggregation state holds the winning version per rental id; each batch appends the versions

@@ -2,20 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
+from data_paths import data_root
 
 from marquee.session import build_session
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data_root(scale: str) -> str:
-    """Folder of one scale of the delivered tables (e.g. ``sf0.01``) or of the ``odd`` copy."""
-    return os.path.join(DATA_DIR, scale)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")

@@ -60,7 +60,7 @@ def test_deep_chain_loops_and_dangling(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_thread_jobs_match_brute_force(spark, scale):
-    from conftest import data_root
+    from data_paths import data_root
 
     root = data_root(scale)
     table = pq.read_table(f"{root}/post_comment.parquet").to_pylist()
