@@ -5,9 +5,10 @@ samples that two documents share with a probability equal to their weighted Jacc
 are banded into buckets, and documents that meet in a bucket are compared exactly.
 
 Equal documents are collapsed first. In a bucket everyone is compared with one leader, the document that
-meets most others. Buckets whose members are still not all connected go on with a few more leaders, for
-as long as a round finds links. So a group of thousands of copies costs a few comparisons each. Two
-documents of a large bucket whose only link is to each other can be missed if neither leads a bucket.
+meets most others, and then with a few more for as long as that links many. So a group of thousands of
+copies costs a few comparisons each. Documents of a bucket that are still not connected are then all held
+against each other by sketches of their shingles. A sketch gives an upper bound of the similarity, so no
+link is lost, and only the few pairs that the bound lets through have their texts compared.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import functools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ COUNTERS = 1 << 17
 # groups of copies apart, in which the common text is frequent and each copy's own edits are rare.
 RARITY = 0.2
 LATER_LEADERS = 4
+# Further leaders are tried while one link is found for so many open places in buckets.
+WORTHWHILE = 20
+# Members of a bucket are held against each other in blocks of about this size.
+BLOCK = 512
+LARGEST_SKETCH = 4096
 _POOL = 1 << 16
 
 
@@ -137,6 +144,101 @@ def weighted_jaccard(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np
     return shared / np.maximum(total - shared, 1e-12)
 
 
+def weight_sketches(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Total shingle weight of each text, and the weights summed by hash into about as many cells.
+
+    The cells are half-precision numbers; their count is a power of two that follows the total weight.
+    """
+    owner, hashes, count, _ = shingles(texts)
+    value = count * weights[_counter(hashes)].astype(float)
+    total = np.bincount(owner, value, len(texts))
+    cells = 2 ** np.ceil(np.log2(np.clip(total, 64, LARGEST_SKETCH))).astype(np.int64)
+    ends = np.append(0, np.cumsum(cells))
+    at = ends[owner] + (hashes & (cells[owner] - 1).astype(np.uint64)).astype(np.int64)
+    with np.errstate(over="ignore"):
+        sums = np.bincount(at, value, ends[-1]).astype(np.float16)
+    buffers = [None, pa.py_buffer((ends * 2).astype(np.int32)), pa.py_buffer(sums)]
+    return total, pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+
+def may_be_similar(left: pa.Table, right: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of all pairs whose sketches allow a similarity of ``least``.
+
+    Both tables have the columns ``total`` and ``sketch``. Two texts share at most the smaller weight of
+    each cell. Similar texts have similar totals, so their sketches differ in size by a factor of two at
+    most, and the larger one is folded.
+    """
+    def by_size(table):
+        sketches = table.column("sketch").to_pylist()
+        sizes = np.array([len(s) // 2 for s in sketches], np.int64)
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            cells = np.frombuffer(b"".join(sketches[r] for r in rows), np.float16).astype(np.float32)
+            yield int(size), rows, cells.reshape(len(rows), size)
+
+    totals = [t.column("total").to_numpy() for t in (left, right)]
+    others = list(by_size(right))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for size, rows, cells in by_size(left):
+        for other_size, other_rows, other_cells in others:
+            width = min(size, other_size)
+            if max(size, other_size) > 2 * width:
+                continue
+            mine, theirs = (c.reshape(len(c), -1, width).sum(1) for c in (cells, other_cells))
+            for row, sketch in zip(rows, mine):
+                # The margin covers the rounding of the cells.
+                shared = np.minimum(theirs, sketch).sum(1) * 1.002
+                near = other_rows[shared * (1 + least) >= least * (totals[0][row] + totals[1][other_rows])]
+                found.append((np.full(len(near), row), near))
+    return tuple(np.concatenate(side) for side in zip(*found))
+
+
+def _unsettled(active: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """Pairs (a, b) of unconnected documents of a bucket that may be similar.
+
+    The largest component of a bucket needs no comparison within itself. The other members form the
+    left side and meet all members, block by block.
+    """
+    def sketch(batches):
+        for part in text_slices(batches, "text", 1 << 20):
+            total, cells = weight_sketches(part.column("text"), weights)
+            yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(total), cells], ["node", "total", "sketch"])
+
+    def meet(table: pa.Table) -> pa.Table:
+        is_left = table.column("is_left")
+        left, right = table.filter(is_left), table.filter(pc.invert(is_left))
+        i, j = may_be_similar(left, right, least)
+        a, b = left.column("node").to_numpy()[i], right.column("node").to_numpy()[j]
+        apart = left.column("component").to_numpy()[i] != right.column("component").to_numpy()[j]
+        a, b = a[apart], b[apart]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    sketches = texts.join(active.select("node").distinct(), "node", "left_semi").mapInArrow(
+        sketch, "node long, total double, sketch binary"
+    )
+    parts = active.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    parts = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).select(
+        "bucket", F.col("main.component").alias("main"),
+        F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("left_blocks"), F.ceil(F.col("n") / BLOCK).alias("right_blocks"),
+    ).where("left_blocks > 0")
+    members = stage(active.join(parts, "bucket").join(sketches, "node"), "bucket_sketches")
+    kept = ["node", "component", "total", "sketch"]
+
+    def own(blocks):
+        return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+    def every(blocks):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    left = members.where("component != main").select(
+        "bucket", own("left_blocks").alias("i"), every("right_blocks").alias("j"), F.lit(True).alias("is_left"), *kept
+    )
+    right = members.select(
+        "bucket", every("left_blocks").alias("i"), own("right_blocks").alias("j"), F.lit(False).alias("is_left"), *kept
+    )
+    return left.unionByName(right).groupBy("bucket", "i", "j").applyInArrow(meet, "a long, b long").distinct()
+
+
 def _signatures(docs: DataFrame, weights: np.ndarray, text: str) -> DataFrame:
     """Stored rows (doc_id, _file, _index, node, bands); equal word sequences share a node."""
     def sign(batches):
@@ -171,6 +273,13 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: flo
     return stage(both.mapInArrow(compare, "a long, b long"), "similar_documents")
 
 
+def _unconnected(active: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of those buckets that still hold several components, with their present component."""
+    active = active.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = active.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return active.join(apart.where("low != high").select("bucket"), "bucket", "left_semi")
+
+
 def near_copies(docs: DataFrame, least: float = SIMILARITY, text: str = "text") -> DataFrame:
     """``_file``, ``_index``, ``doc_id``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -191,8 +300,8 @@ def near_copies(docs: DataFrame, least: float = SIMILARITY, text: str = "text")
     places = nodes.join(met, "node", "left_semi").select("node", F.col("first._file").alias("_at"), F.col("first._index").alias("_row"))
     same = (F.col("_file") == F.col("_at")) & (F.col("_index") == F.col("_row"))
     texts = stage(docs.select("_file", "_index", F.col(text).alias("text")).join(places, same).select("node", "text"), "met_documents")
-    edges, labels, leaders, linked = None, None, 1, True
-    while linked and not active.isEmpty():
+    edges, labels, leaders = None, None, 1
+    while not active.isEmpty():
         slot = F.pmod(F.xxhash64("node", F.lit(leaders)), F.lit(leaders))
         heads = active.groupBy("bucket", slot.alias("slot")).agg(
             F.max(F.struct("met", "node", "component")).alias("head")
@@ -202,16 +311,18 @@ def near_copies(docs: DataFrame, least: float = SIMILARITY, text: str = "text")
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")
         ).distinct()
         found = _similar(pairs, texts, weights, least)
-        linked = edges is None or not found.isEmpty()
         edges = found if edges is None else edges.unionByName(found)
         labels = components(edges)
-        # Leaders have met everyone in their bucket, so only the others go on.
-        rest = active.drop("component").join(
-            heads.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti"
-        ).join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        apart = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        active = stage(rest.join(apart.where("low != high").select("bucket"), "bucket", "left_semi"), "document_buckets")
+        if leaders == 1:
+            # The first leaders have met everyone in their bucket, so only the others go on.
+            active = active.join(heads.select("bucket", F.col("leader").alias("node")), ["bucket", "node"], "left_anti")
+        active = stage(_unconnected(active, labels), "document_buckets")
         leaders = LATER_LEADERS
+        if found.count() * WORTHWHILE < active.count():
+            break
+    if not active.isEmpty():
+        found = _similar(_unsettled(active, texts, weights, least), texts, weights, least)
+        labels = components(edges.unionByName(found))
     named = nodes.select("node", "first")
     named = named.join(labels, "node", "left") if labels is not None else named.withColumn("component", F.col("node"))
     named = named.withColumn("component", F.coalesce("component", "node"))

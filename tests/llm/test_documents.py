@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,27 @@ def test_near_copies_are_grouped_and_others_left(spark, documents):
     assert sum(r["kept"] for r in found.values()) == 6
 
 
+def test_near_copies_within_a_crowd_match_brute_force(spark, documents):
+    # All share a long passage, which is too little to link them; every tenth has a twin.
+    passage = prose(20, 150)
+    texts = [f"{prose(100 + i, 20)} {passage} {prose(900 + i, 20)}" for i in range(600)]
+    texts += [t.rsplit(" ", 1)[0] + " changed" for t in texts[::10]]
+    docs = with_row_place(documents(list(enumerate(texts))))
+    weights = near_copies.shingle_weights(docs)
+    column = pa.array(texts)
+    similar = {
+        (i, i + int(j)) for i in range(len(texts))
+        for j in np.flatnonzero(near_copies.weighted_jaccard(
+            pa.array([texts[i]] * (len(texts) - i)), column.slice(i), weights) >= 0.8) if j
+    }
+    assert similar == {(10 * k, 600 + k) for k in range(60)}
+    total, sketch = near_copies.weight_sketches(column, weights)
+    table = pa.table({"total": total, "sketch": sketch})
+    assert similar <= set(zip(*(side.tolist() for side in near_copies.may_be_similar(table, table, 0.8))))
+    found = {r["doc_id"]: r["component_id"] for r in near_copies.near_copies(docs).collect()}
+    assert found == {i: 10 * (i - 600) if i >= 600 else i for i in range(len(texts))}
+
+
 def test_mix_meets_targets_and_repeats_no_more_than_three_times(spark, documents):
     rows = documents([(i, prose(i, 1 + i % 37)) for i in range(900)]).withColumn(
         "source", F.when(F.col("doc_id") < 300, "a").when(F.col("doc_id") < 880, "b")
