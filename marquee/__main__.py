@@ -2,7 +2,8 @@
 
 The job's result is written as Parquet to ``--out`` (a new folder) and/or its first rows printed.
 Jobs that change tables write those into a new folder under the session's checkpoint folder,
-which ``--checkpoint-dir`` sets when the cluster names none.
+which ``--checkpoint-dir`` sets when the cluster names none. The exit status is 1 when a job refuses
+its change because other rows still need what it would delete.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from marquee.jobs import registry
+from marquee.jobs import REFUSING_JOBS, registry
 from marquee.session import build_session
 
 
@@ -38,6 +39,9 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
+    if args.job in REFUSING_JOBS and not result.isEmpty():
+        print(f"{args.job}: refused, nothing was changed", file=sys.stderr)
+        return 1
     return 0
 
 

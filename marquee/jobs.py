@@ -19,6 +19,9 @@ from marquee.plans import (
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+# Jobs that change nothing when blocked and return what blocks them; any row means failure.
+REFUSING_JOBS = frozenset({"delete_restrict"})
+
 
 def registry() -> dict[str, Job]:
     """Job name -> function of (spark, root) using each job's default parameters."""

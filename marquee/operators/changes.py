@@ -63,13 +63,16 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return firsts.select(*[F.col("_p")[c].alias(c) for c in cols])
 
 
-def insert_on_conflict(target: DataFrame, rows: DataFrame, key: str, order: Sequence[str]) -> Change:
+def insert_on_conflict(target: DataFrame, rows: DataFrame, key: str, order: Sequence[str],
+                       row_id: str) -> Change:
     """Insert ``rows`` unless their ``key`` is in ``target`` or in an earlier row of the batch
-    (by ``order``). Rows with a NULL key never conflict and are all inserted."""
+    (by ``order``). Rows with a NULL key never conflict; all are inserted whose ``row_id`` an earlier
+    run has not put into ``target`` yet."""
     firsts = first_per_key(rows, key, order)
     existing = target.where(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct()
     fresh = firsts.join(existing, firsts[key] == existing["_k"], "left_anti")
-    new = fresh.unionByName(rows.where(F.col(key).isNull()))
+    keyless = target.where(F.col(key).isNull())
+    new = fresh.unionByName(absent_rows(keyless, rows.where(F.col(key).isNull()), [row_id]))
     return Change(target.unionByName(new.select(*target.columns)), new)
 
 

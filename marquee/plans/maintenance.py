@@ -243,7 +243,7 @@ def insert_renters_on_conflict(spark: SparkSession, target: DataFrame, batch: Da
     batch (by customer_id); NULL emails never conflict. Stores the new renter table (or appends
     the inserted rows to the owned renter folder ``append_to``, which ``target`` should be read
     from) and returns the inserted rows."""
-    change = _on_conflict(target, batch, "email", ["customer_id"])
+    change = _on_conflict(target, batch, "email", ["customer_id"], "customer_id")
     folder = None if append_to else job_dir(spark, "insert_on_conflict", out)
     return store_change(change, folder, "renter", append_to)
 

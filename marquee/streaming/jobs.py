@@ -73,7 +73,8 @@ def comment_moderation_streams(spark: SparkSession, source_dir: str, passed_dir:
                                files_per_batch: int | None = None,
                                trigger: dict | None = None) -> list[StreamingQuery]:
     """Screen arriving comments against the declared rules: passing rows go unchanged to
-    ``passed_dir``, failing rows to ``quarantine_dir`` with the rule they fail (one row per rule)."""
+    ``passed_dir``, failing rows to ``quarantine_dir``, once each, with the names of the rules they
+    fail in ``rule``."""
     rules = comment_rules()
     stream = _source(spark, "post_comment", source_dir, files_per_batch)
     cols = stream.columns
@@ -81,8 +82,8 @@ def comment_moderation_streams(spark: SparkSession, source_dir: str, passed_dir:
     for r in rules:
         bad = bad | failing(r)
     passed = stream.where(~bad)
-    flags = F.array_compact(F.array(*[F.when(failing(r), F.lit(r.name)) for r in rules]))
-    rejected = stream.where(bad).select(*cols, F.explode(flags).alias("rule"))
+    failed = F.concat_ws(", ", *[F.when(failing(r), F.lit(r.name)) for r in rules])
+    rejected = stream.where(bad).select(*cols, failed.alias("rule"))
     queries = []
     for df, path, name in ((passed, passed_dir, "passed"), (rejected, quarantine_dir, "quarantine")):
         writer = (df.writeStream.format("parquet").outputMode("append").option("path", path)

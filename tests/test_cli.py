@@ -21,3 +21,8 @@ def test_cli_runs_a_job_and_writes_its_result(spark, small, tmp_path, capsys):
     out = str(tmp_path / "top")
     assert main(["report_top_items", small, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 5
+
+
+def test_cli_reports_a_refused_delete(spark, small, capsys):
+    assert main(["delete_restrict", small]) == 1
+    assert "refused" in capsys.readouterr().err

@@ -81,9 +81,9 @@ def test_insert_on_conflict_drops_later_repeats_and_keeps_null_keys(spark):
     target = spark.createDataFrame([(1, "a@x")], "id long, email string")
     batch = spark.createDataFrame([(5, "b@x"), (3, "b@x"), (4, None), (6, None), (7, "a@x"), (8, "A@x")],
                                   "id long, email string")
-    change = insert_on_conflict(target, batch, "email", ["id"])
+    change = insert_on_conflict(target, batch, "email", ["id"], "id")
     assert sorted(r.id for r in change.affected.collect()) == [3, 4, 6, 8]
-    again = insert_on_conflict(change.table, batch.where(F.col("email").isNotNull()), "email", ["id"])
+    again = insert_on_conflict(change.table, batch, "email", ["id"], "id")
     assert again.affected.count() == 0
 
 

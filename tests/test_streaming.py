@@ -81,10 +81,21 @@ def test_daily_revenue_and_comment_screening(spark, odd, tmp_path):
     passed = jobs.read_comments(spark, str(tmp_path / "ok"))
     rejected = spark.read.parquet(str(tmp_path / "bad"))
     total = read_table(spark, odd, "post_comment").count()
-    assert passed.count() + rejected.select("comment_id").distinct().count() == total
+    assert passed.count() + rejected.count() == total
     assert passed.select("comment_id").distinct().count() == passed.count()
 
 
+def test_a_comment_failing_two_rules_is_quarantined_once(spark, tmp_path):
+    # A made-up comment that is blank and dated before 2000.
+    spark.sql("""SELECT 1L AS comment_id, 1L AS post_id, 1L AS user_id, CAST(NULL AS BIGINT) AS parent_comment_id,
+        ' ' AS content, TIMESTAMP_NTZ '1999-01-01 00:00:00' AS created_at""").write.parquet(str(tmp_path / "in"))
+    for q in jobs.comment_moderation_streams(spark, str(tmp_path / "in"), str(tmp_path / "ok"),
+                                             str(tmp_path / "bad"), str(tmp_path / "ck")):
+        jobs.run_to_end(q)
+    row, = spark.read.parquet(str(tmp_path / "bad")).collect()
+    assert len(row.rule.split(", ")) == 2
+
+
 def test_compacted_upserts_equal_the_merged_view(spark, odd, tmp_path):
     staged = _arrivals(spark, odd, "rental", str(tmp_path / "staged"), parts=3)
     src, table, ck = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ck")
