@@ -1,11 +1,14 @@
 """Remove long byte strings that occur more than once in a corpus.
 
-A string of ``LENGTH`` bytes counts as repeated if it also starts anywhere else. To find all of them
-without sorting every suffix, each window of that length is filed under its anchor, the substring of
-``ANCHOR`` bytes in it with the smallest hash. Equal windows have equal anchors at the same place. Successive
-windows mostly share their anchor and form a run, so about one row per sixty bytes is shuffled. A run
-that occurs twice as a whole is repeated throughout. Runs that only share their anchor are compared
-window by window.
+A string of ``LENGTH`` bytes counts as repeated if it also starts anywhere else. Each window of that length
+is filed under its anchor, the substring of ``ANCHOR`` bytes in it with the smallest hash. Equal windows have
+equal anchors at the same place. Successive windows mostly share their anchor and form a run, so about one row
+per sixty bytes is shuffled. Equal runs are repeated throughout, and one of them stands for all in what
+follows.
+
+The runs around an anchor come together as shards of strings. Each shard gets its Burrows-Wheeler transform,
+and merging the transforms shows which suffixes share their first ``LENGTH`` bytes, without sorting the
+suffixes of all shards again.
 """
 
 from __future__ import annotations
@@ -19,11 +22,14 @@ from pyspark.sql import types as T
 
 from marquee.llm.rows import read, stage, text_slices, with_fields, with_row_place
 from marquee.llm.text_bytes import prefix_hashes, raw_bytes, span_hashes
+from marquee.llm.transforms import repeated_strings, transform
 
 LENGTH = 200
 ANCHOR = 80
-# Groups of runs beyond this size are compared by shuffling their windows instead of in one task.
-CROWD = 50_000
+# Bytes of runs in a shard with a transform of its own.
+SHARD = 1 << 17
+# Runs around an anchor beyond this number do not fit one task. Their windows are shuffled by hash instead.
+CROWD = 20_000
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -106,10 +112,8 @@ def _compare(asked: DataFrame, crowd: int) -> DataFrame:
         return owner, at - starts[owner], span_hashes(prefix_hashes(data), at, at + LENGTH)
 
     def settle(table: pa.Table) -> pa.RecordBatch:
-        owner, offset, hashes = windows(table.column("piece").combine_chunks())
-        _, place, count = np.unique(hashes, return_inverse=True, return_counts=True)
-        again = count[place] > 1
-        owner, offset = owner[again], offset[again]
+        shards = [transform(part.column("piece")) for part in text_slices(table.to_batches(), "piece", SHARD)]
+        owner, offset = repeated_strings(shards, LENGTH) if shards else (np.zeros(0, int), np.zeros(0, int))
         # A new span begins at each window that does not follow directly on the one before.
         first = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)])) if len(owner) else owner
         last = np.append(first[1:], len(owner))[:len(first)] - 1
@@ -124,7 +128,7 @@ def _compare(asked: DataFrame, crowd: int) -> DataFrame:
     def groups(batches):
         """Settle sorted pieces in portions that end between anchors."""
         held: list[pa.RecordBatch] = []
-        for batch in text_slices(batches, "piece", 1 << 20):
+        for batch in text_slices(batches, "piece", 2 * SHARD):
             anchors = batch.column("anchor").to_numpy()
             # Everything before the last anchor of this batch is complete.
             cut = int(np.searchsorted(anchors, anchors[-1]))
@@ -159,7 +163,7 @@ def find_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> Dat
     """Spans (_file, _index, start, end), in bytes, that repeated strings cover; they may overlap.
 
     ``docs`` comes from ``with_row_place``. Null texts are empty; texts shorter than ``LENGTH`` bytes have
-    no repeats. Windows are compared by 64-bit hashes.
+    no repeats. Equal runs, and windows in a ``crowd``, are told by 64-bit hashes, all others byte by byte.
     """
     runs = _find_runs(docs, text)
 
