@@ -78,6 +78,17 @@ def check_foreign_key(
                           F.col("missing_value").cast("bigint"))
 
 
+def count_orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """``violations``: how many child rows ``check_foreign_key`` would return.
+
+    Rows are counted per value first, so the shuffle carries each value once and no value is hot.
+    """
+    values = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ref")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    missing = values.join(parent.select(F.col(parent_column).alias("_pk")), F.col("_ref") == F.col("_pk"), "left_anti")
+    return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violations"))
+
+
 def failing(rule: Rule) -> Column:
     """TRUE only where the rule is FALSE; an unknown (NULL) rule passes."""
     return ~F.coalesce(rule.expr, F.lit(True))
@@ -143,16 +154,13 @@ def validate_tables(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -
     parts: list[DataFrame] = []
     for name, df in tables.items():
         spec = specs[name]
-        first = spec.columns[0]
         pk = check_primary_key(df, name, spec.key).agg(F.count(F.lit(1)).alias("violations"))
         parts.append(pk.select(F.lit(name).alias("table_name"),
                                F.lit(primary_key_rule(spec)).alias("rule"), "violations"))
         for ref in spec.references:
             if ref.parent not in tables:
                 continue
-            orphans = check_foreign_key(df, name, first, ref.columns[0], tables[ref.parent],
-                                        ref.parent_columns[0])
-            parts.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+            parts.append(count_orphans(df, ref.columns[0], tables[ref.parent], ref.parent_columns[0]).select(
                 F.lit(name).alias("table_name"), F.lit(reference_rule(ref)).alias("rule"),
                 "violations"))
         if spec.rules:

@@ -24,20 +24,13 @@ def _cols(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def dedupe_copies(df: DataFrame, key: str | Sequence[str], cluster_by: str | None = None) -> DataFrame:
+def dedupe_copies(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Keep one row per ``key`` where repeated rows are identical copies.
 
-    By default copies collapse in a hash aggregate with a map-side partial step, so even a group
-    of copies holding a large share of all rows is reduced before the shuffle. With ``cluster_by``
-    (a column equal across copies, such as the next join key) the rows are hash-partitioned on it
-    first and deduplicated within that partitioning, which saves the next shuffle but has no
-    map-side step and fixes the partitioning against skew splitting; use it only where copies are
-    known to be few and spread.
+    Copies collapse in an aggregate with a map-side partial step, so even a group of copies holding
+    a large share of all rows is reduced before the shuffle.
     """
-    keys = _cols(key)
-    if cluster_by is None:
-        return df.dropDuplicates(keys)
-    return df.repartition(cluster_by).dropDuplicates([cluster_by] + [k for k in keys if k != cluster_by])
+    return df.dropDuplicates(_cols(key))
 
 
 def pick_per_key(

@@ -24,7 +24,7 @@ from marquee.operators.changes import (
     update_where,
 )
 from marquee.plans.common import DEFAULT_AS_OF, job_dir, unique_payments, unique_rentals
-from marquee.sources.tables import read_table, store_change, write_table
+from marquee.sources.tables import read_table, store_change, table_path, write_table
 
 FILM_FIELDS = ("title", "description", "release_year", "language_id", "rental_duration",
                "rental_rate", "length", "replacement_cost", "rating", "special_features")
@@ -195,7 +195,7 @@ def update_most_active_renter(spark: SparkSession, root: str, first_name: str, l
         "first_name": F.lit(first_name), "last_name": F.lit(last_name), "email": F.lit(email),
         "store_id": F.lit(lowest), "last_update": ts_literal(as_of)})
     folder = job_dir(spark, "update_most_active_renter", out)
-    write_table(change.table.select(*renter.columns), f"{folder}/renter")
+    write_table(change.table.select(*renter.columns), table_path(folder, "renter"))
     return change.affected.select("customer_id", "first_name", "last_name", "email", "store_id")
 
 
@@ -283,8 +283,8 @@ def rent_and_pay_new_films(spark: SparkSession, root: str, titles: Sequence[str]
         new_payment = _current(spark, root, "payment", payment_to)
     else:
         folder = job_dir(spark, "rent_and_pay_new_films", out)
-        new_rental = write_table(rchange.table, f"{folder}/rental")
-        new_payment = write_table(pchange.table, f"{folder}/payment")
+        new_rental = write_table(rchange.table, table_path(folder, "rental"))
+        new_payment = write_table(pchange.table, table_path(folder, "payment"))
     _, _, stored = rent_and_pay(film, inventory, new_rental, new_payment, titles, customer_id,
                                 staff_id, rented_at, as_of)
     return stored

@@ -13,28 +13,27 @@ from marquee.operators.relational import dedupe_copies
 DEFAULT_AS_OF = "2021-01-01 00:00:00"
 
 
-def unique_payments(payment: DataFrame, *cols: str, cluster_by: str | None = None) -> DataFrame:
+def unique_payments(payment: DataFrame, *cols: str) -> DataFrame:
     """Payments with delivered copies collapsed, narrowed to ``cols`` (payment_id always kept)."""
     keep = list(dict.fromkeys(["payment_id", *cols]))
-    return dedupe_copies(payment.select(*keep), "payment_id", cluster_by=cluster_by)
+    return dedupe_copies(payment.select(*keep), "payment_id")
 
 
-def unique_rentals(rental: DataFrame, *cols: str, cluster_by: str | None = None) -> DataFrame:
+def unique_rentals(rental: DataFrame, *cols: str) -> DataFrame:
     """Rentals with delivered copies collapsed, narrowed to ``cols`` (rental_id always kept)."""
     keep = list(dict.fromkeys(["rental_id", *cols]))
-    return dedupe_copies(rental.select(*keep), "rental_id", cluster_by=cluster_by)
+    return dedupe_copies(rental.select(*keep), "rental_id")
 
 
 def payments_to_inventory(payment: DataFrame, rental: DataFrame, *cols: str) -> DataFrame:
     """Unique payments joined to their rental's ``inventory_id``; broken chains drop out.
 
-    Copies collapse in a hash aggregate with a map-side partial step, so even one payment
-    delivered very many times is reduced before any shuffle; the join then has its own shuffle on
-    rental_id, which adaptive execution can split when one rental is hot.
+    Copies of a payment name the same rental, so they are dropped after the join, within its
+    partitioning by rental_id. Payments, the largest table, are thus shuffled once.
     """
-    pay = unique_payments(payment.where(F.col("rental_id").isNotNull()), "rental_id", *cols)
-    ren = unique_rentals(rental, "inventory_id")
-    return pay.join(ren, "rental_id")
+    keep = dict.fromkeys(["payment_id", "rental_id", *cols])
+    pay = payment.where(F.col("rental_id").isNotNull()).select(*keep)
+    return pay.join(unique_rentals(rental, "inventory_id"), "rental_id").dropDuplicates(["rental_id", "payment_id"])
 
 
 def revenue_by_inventory(pay_inv: DataFrame, *group: str) -> DataFrame:

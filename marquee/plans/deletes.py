@@ -17,7 +17,7 @@ from marquee.operators.cascade import cascade_delete, restrict_blockers, set_nul
 from marquee.operators.changes import delete_keys, delete_where
 from marquee.plans.common import job_dir
 from marquee.sources.schemas import table_specs
-from marquee.sources.tables import read_table, write_table
+from marquee.sources.tables import read_table, table_path, write_table
 
 DELETE_INACTIVE_RENTERS_SQL = """
 SELECT customer_id, active FROM renter c
@@ -39,7 +39,7 @@ def delete_inactive_renters(spark: SparkSession, root: str, cutoff="2019-01-01 0
     tagged = renter.join(recent, renter["customer_id"] == recent["_rc"], "left")
     change = delete_where(tagged, (F.col("active") == F.lit(False)) & F.col("_recent").isNull())
     folder = job_dir(spark, "delete_inactive_renters", out)
-    write_table(change.table.select(*renter.columns), f"{folder}/renter")
+    write_table(change.table.select(*renter.columns), table_path(folder, "renter"))
     return change.affected.select("customer_id", "active")
 
 
@@ -71,7 +71,7 @@ def delete_cascade(spark: SparkSession, root: str, store_id: int = 12,
     rows = []
     for name in names:
         before = tables[name].count()
-        stored = write_table(changes[name].table, f"{folder}/{name}")
+        stored = write_table(changes[name].table, table_path(folder, name))
         left = stored.count()
         rows.append((name, before - left, left))
     return spark.createDataFrame(rows, "table_name string, rows_deleted bigint, rows_left bigint")
@@ -91,8 +91,8 @@ def delete_set_null(spark: SparkSession, root: str, store_ids: Sequence[int] | N
     change = delete_keys(store, doomed, "store_id")
     renter = set_null_on_delete(read_table(spark, root, "renter"), "store_id", doomed, "store_id")
     folder = job_dir(spark, "delete_set_null", out)
-    write_table(change.table, f"{folder}/store")
-    stored = write_table(renter, f"{folder}/renter")
+    write_table(change.table, table_path(folder, "store"))
+    stored = write_table(renter, table_path(folder, "renter"))
     return stored.select("customer_id", "store_id")
 
 
@@ -111,7 +111,7 @@ def delete_restrict(spark: SparkSession, root: str, names: Sequence[str] = ("ani
     if blocking.limit(1).count() > 0:
         return blocking
     folder = job_dir(spark, "delete_restrict", out)
-    write_table(delete_keys(category, doomed, "category_id").table, f"{folder}/category")
+    write_table(delete_keys(category, doomed, "category_id").table, table_path(folder, "category"))
     return blocking
 
 
@@ -131,7 +131,7 @@ def remove_test_rentals(spark: SparkSession, root: str, customer_id: int, start,
     named = pay_change.affected.where(F.col("rental_id").isNotNull()).select("rental_id").distinct()
     rent_change = delete_keys(rental, named, "rental_id")
     folder = job_dir(spark, "remove_test_rentals", out)
-    new_pay = write_table(pay_change.table, f"{folder}/payment")
-    new_rent = write_table(rent_change.table, f"{folder}/rental")
+    new_pay = write_table(pay_change.table, table_path(folder, "payment"))
+    new_rent = write_table(rent_change.table, table_path(folder, "rental"))
     counts = [(payment.count() - new_pay.count(), rental.count() - new_rent.count())]
     return spark.createDataFrame(counts, "payments_deleted bigint, rentals_deleted bigint")

@@ -2,12 +2,14 @@
 invalid rows to a quarantine table with the reason, and write the clean table.
 
 Each run writes its clean and quarantine tables into one new folder, computed in full from the
-delivery, so a rerun or a restart after a failed run yields the same table with no row twice.
+delivery, so a rerun or a restart after a failed run yields the same table with no row twice. Runs into
+one folder ``out`` are listed there once complete, and ``current_run`` names the latest.
 ``validated_write`` checks a set of changed tables before writing any of them.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.integrity import check_foreign_key, check_primary_key, failing
 from marquee.plans.common import job_dir
+from marquee.session import new_run_dir
 from marquee.sources.schemas import MONEY, RATINGS, comment_rules, table_specs
 from marquee.sources.tables import read_table, table_path, write_table
 
@@ -48,15 +51,30 @@ def screen(df: DataFrame, checks: list[tuple[str, Column]], key: str) -> Screene
     return Screened(clean, quarantine)
 
 
+def _tagged_once(df: DataFrame, table: str) -> DataFrame:
+    """Store rows that joins have tagged, so that clean and quarantined ones do not repeat the joins."""
+    return write_table(df, new_run_dir(df.sparkSession, f"tagged_{table}"))
+
+
+def current_run(spark: SparkSession, out: str, table: str) -> str:
+    """The folder of the latest complete ingest of ``table`` into ``out``; it can be the root of other jobs."""
+    runs = spark.read.parquet(table_path(out, f"{table}_runs"))
+    return runs.agg(F.max(F.struct("finished", "folder"))["folder"]).first()[0]
+
+
 def _store(spark: SparkSession, name: str, table: str, screened: Screened, out: str | None) -> DataFrame:
-    folder = job_dir(spark, name, out)
-    write_table(screened.quarantine, f"{folder}/{table}_quarantine")
-    return write_table(screened.clean, f"{folder}/{table}")
+    folder = f"{out.rstrip('/')}/{uuid.uuid4().hex}" if out else new_run_dir(spark, name)
+    write_table(screened.quarantine, table_path(folder, f"{table}_quarantine"))
+    stored = write_table(screened.clean, table_path(folder, table))
+    if out:
+        done = spark.range(1).select(F.current_timestamp().alias("finished"), F.lit(folder).alias("folder"))
+        done.write.mode("append").parquet(table_path(out, f"{table}_runs"))
+    return stored
 
 
 def screen_rentals(rental: DataFrame, inventory: DataFrame) -> Screened:
     tagged = _known(rental, "inventory_id", inventory, "inventory_id", "_inv_ok")
-    return screen(tagged, [
+    return screen(_tagged_once(tagged, "rental"), [
         ("rental_date_missing", F.col("rental_date").isNull()),
         ("customer_missing", F.col("customer_id").isNull()),
         ("inventory_missing", F.col("inventory_id").isNull()),
@@ -82,7 +100,7 @@ WHERE r.rental_date IS NOT NULL AND r.customer_id IS NOT NULL AND r.inventory_id
 def screen_payments(payment: DataFrame, rental: DataFrame, renter: DataFrame) -> Screened:
     tagged = _known(payment, "customer_id", renter, "customer_id", "_cust_ok")
     tagged = _known(tagged, "rental_id", rental, "rental_id", "_rent_ok")
-    return screen(tagged, [
+    return screen(_tagged_once(tagged, "payment"), [
         ("amount_missing", F.col("amount").isNull()),
         ("payment_date_missing", F.col("payment_date").isNull()),
         ("unknown_renter", F.col("_cust_ok").isNull()),
@@ -194,5 +212,5 @@ def validated_write(spark: SparkSession, tables: dict[str, DataFrame],
         return False, 0, spark.createDataFrame(found, violations.schema)
     folder = job_dir(spark, f"validated_write/{label}", out)
     for name, df in tables.items():
-        write_table(df, f"{folder}/{name}")
+        write_table(df, table_path(folder, name))
     return True, len(tables), violations

@@ -52,7 +52,7 @@ def truncate_table(spark: SparkSession, root: str, table: str = "payment",
     df = read_table(spark, root, table)
     before = df.count()
     folder = job_dir(spark, "truncate_table", out)
-    stored = write_table(df.limit(0), f"{folder}/{table}")
+    stored = write_table(df.limit(0), table_path(folder, table))
     return _one_row(spark, (before, stored.count()), "rows_before bigint, rows_after bigint")
 
 
@@ -104,7 +104,7 @@ def dedupe_payments(spark: SparkSession, root: str, out: str | None = None,
     df = payment if payment is not None else read_table(spark, root, "payment")
     before = df.count()
     folder = job_dir(spark, "dedupe_payments", out)
-    stored = write_table(df.dropDuplicates(["payment_id"]), f"{folder}/payment")
+    stored = write_table(df.dropDuplicates(["payment_id"]), table_path(folder, "payment"))
     after = stored.count()
     return _one_row(spark, (before, after, before - after),
                     "rows_before bigint, rows_after bigint, removed bigint")
@@ -141,7 +141,7 @@ def compact_table(spark: SparkSession, root: str, table: str = "rental",
     target = max(1, min(files_before, math.ceil(bytes_before / file_size)))
     target = min(target, max(rows_before, 1))
     folder = job_dir(spark, "compact_table", out)
-    dest = f"{folder}/{table}"
+    dest = table_path(folder, table)
     if sort_by:
         laid_out = df.repartitionByRange(target, sort_by).sortWithinPartitions(sort_by)
     else:
@@ -181,7 +181,7 @@ def backfill_nulls(spark: SparkSession, root: str, table: str = "renter", column
     its first column with the filled column."""
     df = read_table(spark, root, table)
     folder = job_dir(spark, "backfill_nulls", out)
-    stored = write_table(_backfill(df, column, value), f"{folder}/{table}")
+    stored = write_table(_backfill(df, column, value), table_path(folder, table))
     return stored.select(df.columns[0], column)
 
 
@@ -199,7 +199,7 @@ def add_audit_column(spark: SparkSession, root: str, tables: Sequence[str] = AUD
         df = (inputs or {}).get(name)
         if df is None:
             df = read_table(spark, root, name, declared=False)
-        stored = write_table(_audit(df, column, ts_literal(as_of)), f"{folder}/{name}")
+        stored = write_table(_audit(df, column, ts_literal(as_of)), table_path(folder, name))
         parts.append(stored.agg(
             F.count(F.lit(1)).alias("row_count"),
             F.sum(F.when(F.col(column).isNull(), 1).otherwise(0)).alias("null_record_ts"),
@@ -256,7 +256,7 @@ def merge_rentals(spark: SparkSession, target: DataFrame, batch: DataFrame,
     """
     merged, actions = merge_by_key(target, batch, "rental_id", "last_update")
     folder = job_dir(spark, "merge_rental_corrections", out)
-    stored = write_table(merged, f"{folder}/rental")
+    stored = write_table(merged, table_path(folder, "rental"))
     counts = actions.groupBy("action").agg(F.count(F.lit(1)).alias("keys"))
     write_table(counts, f"{folder}/_merge_counts")
     return stored, counts
@@ -292,7 +292,7 @@ def load_rental_schema(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
         df = read_table(spark, root, name)
         if name in layout:
             df = df.repartitionByRange(parts, layout[name]).sortWithinPartitions(layout[name])
-        path = f"{folder}/{name}"
+        path = table_path(folder, name)
         stored = write_table(_audit(df, "record_ts", ts_literal(as_of)), path)
         register_table(spark, namespace, name, path)
         loaded[name] = stored.drop("record_ts")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import ts_literal
 from marquee.operators.graph import ROOT, walk_to_root
 from marquee.session import new_run_dir
-from marquee.sources.tables import read_table, write_table
+from marquee.sources.tables import read_table, table_path, write_table
 
 
 # Each comment walks up its parent chain; a chain ends at a root (NULL parent), stops at a
@@ -80,5 +80,5 @@ def delete_cascade_tree(spark: SparkSession, root: str, before="2016-01-01 00:00
     comments = read_table(spark, root, "post_comment")
     survivors, _ = delete_subtrees(comments, F.col("created_at") < ts_literal(before))
     out = out or new_run_dir(spark, "delete_cascade_tree")
-    stored = write_table(survivors, f"{out}/post_comment")
+    stored = write_table(survivors, table_path(out, "post_comment"))
     return stored.select("comment_id", "parent_comment_id", "created_at")

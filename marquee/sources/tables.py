@@ -1,7 +1,8 @@
 """Typed readers and run-scoped writers for Parquet tables.
 
 A table named ``name`` under a root folder lives at ``{root}/{name}.parquet`` (a file or a folder of
-part files). Readers apply the declared schema so every job sees the same types whatever the file
+part files). Jobs store their tables the same way, so the folder a job wrote can be the root of the next.
+Readers apply the declared schema so every job sees the same types whatever the file
 says; column pruning and filter pushdown still reach the Parquet scan.
 """
 
@@ -64,7 +65,7 @@ def register_table(spark: SparkSession, namespace: str, name: str, path: str) ->
 def store_change(change, folder: str | None, name: str, append_to: str | None = None) -> DataFrame:
     """Store the result of an insert and return the inserted rows.
 
-    Without ``append_to`` the whole new table is written to ``{folder}/{name}``. With it, only the
+    Without ``append_to`` the whole new table is written to ``{folder}/{name}.parquet``. With it, only the
     inserted rows are appended as new files to the existing table folder ``append_to`` (one the
     caller owns and reads the current table from): the write costs the size of the batch, not of
     the table, and removes nothing. The inserted rows are checkpointed before the append, so what
@@ -76,5 +77,5 @@ def store_change(change, folder: str | None, name: str, append_to: str | None =
         pinned = cut_lineage(change.affected)
         pinned.write.mode("append").parquet(append_to)
         return pinned
-    write_table(change.table, f"{folder}/{name}")
+    write_table(change.table, table_path(folder, name))
     return change.affected

@@ -19,7 +19,7 @@ def test_stock_new_films_is_repeatable(spark, odd, tmp_path):
     added = catalog.stock_new_films(spark, odd, out=str(tmp_path / "a"))
     n = added.count()
     assert n > 0
-    inventory = spark.read.parquet(str(tmp_path / "a" / "inventory"))
+    inventory = read_table(spark, str(tmp_path / "a"), "inventory")
     film = read_table(spark, odd, "film")
     again = catalog.stock_films(film, inventory, read_table(spark, odd, "store"), "2021-01-01")
     assert again.affected.count() == 0
@@ -44,7 +44,7 @@ def test_delete_inactive_renters_rerun_deletes_none(spark, odd, tmp_path):
     first = deletes.delete_inactive_renters(spark, odd, out=str(tmp_path / "one"))
     deleted = first.count()
     assert deleted > 0
-    renter = spark.read.parquet(str(tmp_path / "one" / "renter"))
+    renter = read_table(spark, str(tmp_path / "one"), "renter")
     assert renter.count() + deleted == read_table(spark, odd, "renter").count()
     assert renter.join(first.select("customer_id"), "customer_id", "left_semi").count() == 0
 

@@ -7,8 +7,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from marquee.plans import ingest, threads
 from marquee.plans.maintenance import add_audit_column
 from marquee.plans.reports import catalog_filter
+from marquee.sources.tables import read_table
 
 NOW = dt.datetime(2020, 1, 1)
 
@@ -41,5 +43,23 @@ def test_audit_column_keeps_stamps_that_exist(spark, tmp_path, small):
     )
     stamped.write.parquet(str(tmp_path / "next/category.parquet"))
     add_audit_column(spark, str(tmp_path / "next"), tables=["category"], out=str(tmp_path / "out")).collect()
-    found = {r["category_id"]: r["record_ts"] for r in spark.read.parquet(str(tmp_path / "out/category")).collect()}
+    found = {r["category_id"]: r["record_ts"] for r in spark.read.parquet(str(tmp_path / "out/category.parquet")).collect()}
     assert found[7] == old and found[8] is not None
+
+
+def test_ingest_can_be_repeated_into_one_folder_and_feeds_other_jobs(spark, odd, tmp_path):
+    out = str(tmp_path)
+    first = ingest.ingest_rental_feed(spark, odd, out)
+    again = ingest.ingest_rental_feed(spark, odd, out)
+    assert first.count() == again.count() == first.select("rental_id").distinct().count()
+    root = ingest.current_run(spark, out, "rental")
+    stored = read_table(spark, root, "rental")
+    assert stored.exceptAll(again).isEmpty() and again.exceptAll(stored).isEmpty()
+    assert set(stored.inputFiles()) == set(again.inputFiles())
+
+
+def test_cascade_on_its_own_output_deletes_nothing(spark, odd, tmp_path):
+    out = str(tmp_path / "threads")
+    first = threads.delete_cascade_tree(spark, odd, out=out)
+    again = threads.delete_cascade_tree(spark, out, out=str(tmp_path / "again"))
+    assert sorted(map(str, first.collect())) == sorted(map(str, again.collect()))

@@ -17,7 +17,7 @@ def test_compaction_keeps_rows_and_reduces_files(spark, medium, tmp_path):
     assert out.rows_before == out.rows_after == read_table(spark, medium, "rental").count()
     assert out.files_before == 24 and 1 <= out.files_after <= out.files_before
     before = read_table(spark, str(tmp_path), "rental").groupBy(*read_table(spark, medium, "rental").columns).count()
-    after = spark.read.parquet(str(tmp_path / "out" / "rental")).groupBy(*before.columns[:-1]).count()
+    after = spark.read.parquet(str(tmp_path / "out" / "rental.parquet")).groupBy(*before.columns[:-1]).count()
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
 
 
@@ -92,7 +92,7 @@ def test_sorted_compaction_gives_disjoint_file_ranges(spark, medium, tmp_path):
                                     out=str(tmp_path / "out"), sort_by="payment_date").first()
     assert out.rows_after == out.rows_before and 1 < out.files_after <= 12
     ranges = []
-    for f in sorted((tmp_path / "out" / "payment").glob("*.parquet")):
+    for f in sorted((tmp_path / "out" / "payment.parquet").glob("*.parquet")):
         md = pq.ParquetFile(f).metadata
         col = [md.schema.column(i).name for i in range(md.num_columns)].index("payment_date")
         stats = [md.row_group(g).column(col).statistics for g in range(md.num_row_groups)]
