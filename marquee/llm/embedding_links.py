@@ -1,10 +1,9 @@
-"""Near-duplicate vectors by cosine, found on a robust-pruned neighbour graph.
+"""Near-duplicate vectors by cosine, compared exactly within overlapping cluster shards.
 
-Vectors are dealt to overlapping cluster shards. Each shard links its members to near neighbours and
-prunes links that another neighbour already covers. The adjacency lists that a vector got in different
-shards are united. Then every vector searches its home shard: greedily from the shard's medoid, and from
-its own place, widening as long as it meets vectors in range. Recall is audited against brute force on
-a fixed number of vectors, and the shards overlap more if it falls short.
+Vectors are dealt to the shards of their nearest centres and of every centre so close that a tight shard
+around it can hold vectors in range. Each vector is then compared with all members of its home shard, in
+blocks. Recall is audited against brute force on a fixed number of vectors. If it falls short the shards
+overlap more, up to one shard in which all vectors are compared with each other.
 """
 
 from __future__ import annotations
@@ -23,132 +22,65 @@ from marquee.llm.vectors import is_usable, k_means, matrix, nearest_centres, nor
 SHARD_ROWS = 1_000
 CHUNK_ROWS = 4_096
 MOST_SHARDS = 1_024
-CANDIDATES = 48
-DEGREE = 16
-PRUNE = 1.2
+QUERY_ROWS = 512
 AUDITED = 128
 TARGET_RECALL = 0.99
 
 
-def pruned_graph(unit: np.ndarray) -> np.ndarray:
-    """Up to ``DEGREE`` neighbours of every row, filled up with the row itself.
-
-    The nearest candidate is linked first. It rules out those that are ``PRUNE`` times nearer to it
-    than to the row.
-    """
-    n = len(unit)
-    wide = min(CANDIDATES, n - 1)
-    graph = np.repeat(np.arange(n)[:, None], DEGREE, axis=1)
-    for at in range(0, n, 256) if wide > 0 else ():
-        rows = np.arange(at, min(at + 256, n))
-        near = unit[rows] @ unit.T
-        near[np.arange(len(rows)), rows] = -np.inf
-        picks = np.argpartition(-near, wide - 1, axis=1)[:, :wide]
-        picks = np.take_along_axis(picks, np.argsort(-np.take_along_axis(near, picks, 1), 1, kind="stable"), 1)
-        own = np.maximum(0, 2 - 2 * np.take_along_axis(near, picks, 1))
-        vectors = unit[picks]
-        between = np.maximum(0, 2 - 2 * vectors @ vectors.transpose(0, 2, 1))
-        open_ = np.ones(picks.shape, bool)
-        for k in range(DEGREE):
-            some = open_.any(axis=1)
-            best = open_.argmax(axis=1)
-            graph[rows[some], k] = picks[some, best[some]]
-            covered = PRUNE**2 * between[np.arange(len(rows)), best] <= own
-            open_ &= ~covered
-            open_[np.arange(len(rows)), best] = False
-    return graph
-
-
-def range_search(queries: np.ndarray, own: np.ndarray, unit: np.ndarray, lists: list[np.ndarray], least: float):
-    """Pairs (query, row) with cosine of at least ``least`` that the graph leads to.
-
-    ``lists`` has the linked rows of each row. ``own`` is a query's row in this graph or -1. Each query walks greedily from the medoid to a local
-    best; from there and from its own row it widens over every row in range.
-    """
-    degree = np.array([len(x) for x in lists])
-    ends, flat = np.cumsum(degree), np.concatenate(lists)
-    # The greedy walk looks at a fixed number of links, widening at all of them.
-    graph = np.repeat(np.arange(len(unit))[:, None], 2 * DEGREE, axis=1)
-    for i, links in enumerate(lists):
-        graph[i, :min(len(links), 2 * DEGREE)] = links[:2 * DEGREE]
-    medoid = int((unit @ unit.mean(0)).argmax())
-    at = np.full(len(queries), medoid)
-    best = queries @ unit[medoid]
-    moving = np.arange(len(queries))
-    while len(moving):
-        steps = graph[at[moving]]
-        near = np.einsum("qkd,qd->qk", unit[steps], queries[moving])
-        pick = near.argmax(axis=1)
-        better = near[np.arange(len(moving)), pick] > best[moving] + 1e-12
-        moving = moving[better]
-        at[moving] = steps[better, pick[better]]
-        best[moving] = near[better, pick[better]]
-    seen = np.zeros((len(queries), len(unit)), bool)
-    q = np.concatenate([np.arange(len(queries)), np.flatnonzero(own >= 0)])
-    r = np.concatenate([at, own[own >= 0]])
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    while len(q):
-        fresh = q * len(unit) + r
-        q, r = np.divmod(np.unique(fresh[~seen.ravel()[fresh]]), len(unit))
-        seen[q, r] = True
-        inside = np.concatenate([
-            np.einsum("pd,pd->p", queries[q[i:i + 65536]], unit[r[i:i + 65536]]) >= least
-            for i in range(0, len(q), 65536)
-        ] or [np.zeros(0, bool)])
-        q, r = q[inside], r[inside]
-        found.append((q, r))
-        count = degree[r]
-        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        q, r = np.repeat(q, count), flat[np.repeat(ends[r] - count, count) + step]
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+def joined_rows(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` rows the smallest row that the pairs (``a``, ``b``) connect it to."""
+    root = np.arange(n)
+    while len(a):
+        x, y = root[a], root[b]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while ((above := root[root]) != root).any():
+            root = above
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+    return root
 
 
-def _search_shard(members: pd.DataFrame, asked: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Links of each query within one shard, and one edge from every linked row to a row linked to it."""
-    empty = pd.DataFrame({"node": [], "links": [], "to": []})
+def _compare(members: pd.DataFrame, asked: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Number of links of each query to ``members``, and edges that connect all rows linked here."""
+    parts = [pd.DataFrame({"node": [], "links": [], "to": []})]
     if not len(members) or not len(asked):
-        return empty
-    nodes = members["node"].to_numpy()
-    order = np.argsort(nodes)
-    members, nodes = members.iloc[order], nodes[order]
+        return parts[0]
+    nodes, copies = members["node"].to_numpy(), members["copies"].to_numpy()
     unit = normalised(matrix(members["embedding"]))
-    copies = members["copies"].to_numpy()
-    lists = []
-    for names in members["neighbours"].to_numpy():
-        place = np.minimum(np.searchsorted(nodes, names), len(nodes) - 1)
-        lists.append(place[nodes[place] == names])
-    parts = []
-    for at in range(0, len(asked), 1024):
-        part = asked.iloc[at:at + 1024]
-        names = part["node"].to_numpy()
-        own = np.minimum(np.searchsorted(nodes, names), len(nodes) - 1)
-        own = np.where(nodes[own] == names, own, -1)
-        q, r = range_search(normalised(matrix(part["embedding"])), own, unit, lists, least)
-        other = own[q] != r
+    for at in range(0, len(asked), QUERY_ROWS):
+        part = asked.iloc[at:at + QUERY_ROWS]
+        names = np.concatenate([part["node"].to_numpy(), nodes])
+        q, r = np.nonzero(normalised(matrix(part["embedding"])) @ unit.T >= least)
+        other = names[q] != nodes[r]
         q, r = q[other], r[other]
-        links = np.bincount(q, copies[r], len(part)).astype(np.int64)
-        first = np.full(len(part), len(nodes))
-        np.minimum.at(first, q, r)
-        some = first < len(nodes)
-        parts.append(pd.DataFrame({"node": names[some], "links": links[some], "to": nodes[first[some]]}))
-        # Rows that this block links must end in one component even if none of them is asked here.
-        back = np.full(len(nodes), len(part))
-        np.minimum.at(back, r, q)
-        hit = back < len(part)
-        parts.append(pd.DataFrame({"node": nodes[hit], "links": 0, "to": names[back[hit]]}))
-    return pd.concat(parts)
+        links = np.zeros(len(names), np.int64)
+        links[:len(part)] = np.bincount(q, copies[r], len(part))
+        some = np.unique(np.concatenate([q, r + len(part)]))
+        to = names[joined_rows(q, r + len(part), len(names))[some]]
+        parts.append(pd.DataFrame({"node": names[some], "links": links[some], "to": to}))
+    return pd.concat(parts[1:])
 
 
 def _links(distinct: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
     """Stored rows (node, links, to): links found from a node, and an edge that joins it to another."""
     kind = distinct.schema["embedding"].dataType.simpleString()
 
+    if overlap >= len(centres):
+        centres = centres[:1]
+    directions = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    # If all members of a shard are in range of its centre, vectors in range of a member are within twice the angle.
+    close = 2 * least**2 - 1 if least > 0 else -1.0
+
     def deal(batches):
-        for frame in batches:
-            if len(frame):
-                near = nearest_centres(normalised(matrix(frame["embedding"])), centres, min(overlap, len(centres)))
-                for k in range(near.shape[1]):
-                    yield frame.assign(shard=near[:, k], home=k == 0)
+        for batch in batches:
+            for at in range(0, len(batch), 1024):
+                frame = batch.iloc[at:at + 1024]
+                unit = normalised(matrix(frame["embedding"]))
+                near = nearest_centres(unit, centres, min(overlap, len(centres)))
+                taken = unit @ directions.T >= close
+                np.put_along_axis(taken, near, True, axis=1)
+                rows, shards = np.nonzero(taken)
+                yield frame.iloc[rows].assign(shard=shards, home=shards == near[rows, 0])
 
     dealt = stage(distinct.mapInPandas(
         deal, f"node long, copies long, embedding {kind}, shard long, home boolean"
@@ -161,31 +93,16 @@ def _links(distinct: DataFrame, centres: np.ndarray, overlap: int, least: float)
     dealt = dealt.join(F.broadcast(plan), F.col("shard") == F.col("_shard")).drop("_shard")
     members = dealt.withColumn("chunk", F.pmod(F.xxhash64("node", F.lit(1)), "chunks"))
 
-    def build(frame: pd.DataFrame) -> pd.DataFrame:
-        graph = pruned_graph(normalised(matrix(frame["embedding"])))
-        nodes = frame["node"].to_numpy()
-        # Links count both ways: a row that is nobody's nearest neighbour can be found as well.
-        back = np.argsort(graph.ravel(), kind="stable")
-        stops = np.cumsum(np.bincount(graph.ravel(), minlength=len(nodes)))[:-1]
-        sources = np.split(nodes[back // DEGREE], stops)
-        return pd.DataFrame({"node": nodes, "neighbours": [np.concatenate(x) for x in zip(nodes[graph], sources)]})
-
-    lists = members.groupBy("shard", "chunk").applyInPandas(build, "node long, neighbours array<long>")
-    united = lists.groupBy(F.col("node").alias("_node")).agg(
-        F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")
-    )
     to_blocks = F.explode(F.sequence(F.lit(0).cast("long"), (F.col("blocks") - 1).cast("long")))
     to_chunks = F.explode(F.sequence(F.lit(0).cast("long"), (F.col("chunks") - 1).cast("long")))
-    left = members.join(united, F.col("node") == F.col("_node")).withColumn("block", to_blocks).select(
-        "shard", "chunk", "block", "node", "copies", "embedding", "neighbours"
-    )
+    left = members.withColumn("block", to_blocks).select("shard", "chunk", "block", "node", "copies", "embedding")
     right = dealt.where("home").withColumn("chunk", to_chunks).select(
         F.col("shard").alias("shard"), "chunk", F.pmod(F.xxhash64("node", F.lit(2)), "blocks").alias("block"),
         F.col("node").alias("node"), F.col("embedding").alias("embedding"),
     )
     keys = ["shard", "chunk", "block"]
     found = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(
-        lambda m, q: _search_shard(m, q, least), "node long, links long, to long"
+        lambda m, q: _compare(m, q, least), "node long, links long, to long"
     )
     return stage(found, "vector_links")
 

@@ -39,6 +39,34 @@ def test_vector_links(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(300, 304))
 
 
+def test_tight_groups_in_range_of_each_other_are_linked(spark):
+    random = np.random.default_rng(4)
+    groups = np.eye(16)[0] + 0.25 * np.eye(16)[1:5]
+    rows = np.repeat(groups, 70, axis=0) + random.normal(size=(280, 16)) * 0.001
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = embedding_links.link_vectors(table).collect()
+    assert {(r["n_links"], r["component_id"]) for r in found} == {(279, 0)}
+
+
+def test_chain_of_links_is_one_component(spark):
+    turns = np.radians(20 * np.random.default_rng(6).permutation(17))
+    table = spark.createDataFrame(
+        [(i, [float(np.cos(t)), float(np.sin(t))]) for i, t in enumerate(turns)], "vec_id long, embedding array<double>"
+    )
+    found = embedding_links.link_vectors(table).collect()
+    assert {r["component_id"] for r in found} == {0} and sum(r["n_links"] for r in found) == 32
+
+
+def test_full_overlap_compares_all_vectors(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "SHARD_ROWS", 20)
+    monkeypatch.setattr(embedding_links, "CHUNK_ROWS", 64)
+    rows = np.random.default_rng(8).normal(size=(400, 3))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in embedding_links.link_vectors(table, overlap=20).collect()}
+    assert [found[i] for i in range(400)] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
+
+
 def test_archives_store_equal_payloads_once(spark, tmp_path):
     pages = [(3, "http://a/ b", "x\r\n\r\nWARC/1.1"), (1, None, "x\r\n\r\nWARC/1.1"), (2, "u", None), (5, "v", ""), (4, "w", "ü")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
