@@ -50,6 +50,44 @@ def absent_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str],
     return rows.join(existing, cond, "left_anti")
 
 
+@dataclass
+class Lookup:
+    """How rows find an id: ``match`` maps their columns to columns of ``table``, whose column ``id``
+    becomes ``name``. Rows without a match get NULL if the lookup is ``optional`` and are dropped if not."""
+
+    table: DataFrame
+    match: dict[str, str]
+    id: str
+    name: str
+    optional: bool = False
+
+
+def insert_resolved_links(target: DataFrame, rows: DataFrame, lookups: Sequence[Lookup],
+                          keys: Sequence[str]) -> Change:
+    """Resolve natural keys to ids and insert the rows whose ``keys`` are not in ``target``.
+
+    Rows go in once per key. A NULL key equals a NULL here, so that rows with an unresolved optional
+    id are not inserted again by a later run. Columns of ``target`` that nothing gives are NULL.
+    """
+    for lookup in lookups:
+        found = lookup.table.select(F.col(lookup.id).alias("_id"), *[
+            F.col(c).alias(f"_m{i}") for i, c in enumerate(lookup.match.values())])
+        cond = F.lit(True)
+        for i, c in enumerate(lookup.match):
+            cond = cond & (F.col(c) == F.col(f"_m{i}"))
+        joined = rows.join(found, cond, "left" if lookup.optional else "inner")
+        rows = joined.withColumn(lookup.name, F.col("_id")).drop(*found.columns)
+    new = rows.select(*[
+        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in target.schema.fields]).dropDuplicates(list(keys))
+    existing = target.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    cond = F.lit(True)
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    new = new.join(existing, cond, "left_anti")
+    return Change(target.unionByName(new), new)
+
+
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The first row per non-NULL ``key`` by ``order`` (which should end with a unique column).
 

@@ -139,15 +139,19 @@ def primary_key_rule(spec: TableSpec) -> str:
     return "primary_key(" + ",".join(spec.key) + ")"
 
 
+def unique_rule(columns: Sequence[str]) -> str:
+    return "unique(" + ",".join(columns) + ")"
+
+
 def reference_rule(ref) -> str:
     return ("foreign_key(" + ",".join(ref.columns) + ")->" + ref.parent + "("
             + ",".join(ref.parent_columns) + ")")
 
 
 def validate_tables(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
-    """Violation counts per (table, rule) for every declared key, reference and row rule.
+    """Violation counts per (table, rule) for every declared key, unique key, reference and row rule.
 
-    Keys count offending key values (as ``check_primary_key`` reports them), references count
+    Keys count offending key values (as ``check_primary_key`` and ``check_unique`` report them), references count
     orphan child rows, rules count rows where the rule is FALSE. Rules without violations appear
     with 0. All row rules of a table are counted in one aggregate.
     """
@@ -157,6 +161,10 @@ def validate_tables(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -
         pk = check_primary_key(df, name, spec.key).agg(F.count(F.lit(1)).alias("violations"))
         parts.append(pk.select(F.lit(name).alias("table_name"),
                                F.lit(primary_key_rule(spec)).alias("rule"), "violations"))
+        for columns in spec.unique:
+            repeated = check_unique(df, columns).agg(F.count(F.lit(1)).alias("violations"))
+            parts.append(repeated.select(F.lit(name).alias("table_name"),
+                                         F.lit(unique_rule(columns)).alias("rule"), "violations"))
         for ref in spec.references:
             if ref.parent not in tables:
                 continue

@@ -57,6 +57,28 @@ def pick_per_key(
     return picked.select(*keys, *[F.col("_pick")[c].alias(c) for c in fields])
 
 
+def rows_at_max(df: DataFrame, keys: str | Sequence[str], column: str) -> DataFrame:
+    """All rows whose ``column`` equals the greatest one of their key; ties are kept.
+
+    NULL is a key like any other. Keys whose values are all NULL have no such row.
+    """
+    keys = _cols(keys)
+    top = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.max(column).alias("_top"))
+    cond = F.col(column) == F.col("_top")
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k{i}"))
+    return df.join(top, cond, "left_semi")
+
+
+def join_lookup(df: DataFrame, lookup: DataFrame, chosen: Column, how: str = "left") -> DataFrame:
+    """Join every row to the ``chosen`` rows of a small ``lookup`` table.
+
+    Several chosen rows multiply the rows of ``df``. Without any, ``left`` gives NULLs and ``inner``
+    no rows.
+    """
+    return df.join(F.broadcast(lookup.where(chosen)), F.lit(True), how)
+
+
 def max_step(
     df: DataFrame,
     keys: str | Sequence[str],

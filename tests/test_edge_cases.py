@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import address_label, audience_age, size_pretty
 from marquee.operators.changes import (
+    Lookup,
     apply_defaults,
     assign_keys,
     delete_where,
     insert_if_absent,
     insert_on_conflict,
+    insert_resolved_links,
     merge_by_key,
 )
-from marquee.operators.integrity import check_foreign_key, check_predicate
-from marquee.operators.relational import max_step, pick_per_key
-from marquee.sources.schemas import comment_rules
+from marquee.operators.integrity import check_foreign_key, check_predicate, validate_tables
+from marquee.operators.relational import join_lookup, max_step, pick_per_key, rows_at_max
+from marquee.sources.schemas import TableSpec, comment_rules
 
 T0 = dt.datetime(2017, 1, 1, 0, 0)
 
@@ -52,6 +54,43 @@ def test_latest_per_key_breaks_ties_by_higher_id(spark):
     assert (row["id"], row["v"]) == (11, "b")
 
 
+def test_rows_at_max_keeps_ties(spark):
+    df = spark.createDataFrame([(1, 5, "a"), (1, 5, "b"), (1, 4, "c"), (None, 2, "d"), (2, None, "e")],
+                               "k long, n long, v string")
+    assert sorted(r["v"] for r in rows_at_max(df, "k", "n").collect()) == ["a", "b", "d"]
+
+
+def test_lookup_without_a_chosen_row_gives_null(spark):
+    df = spark.range(2)
+    region = spark.createDataFrame([(7, "north"), (8, "south"), (9, "south")], "region_id long, name string")
+
+    def ids(name, how="left"):
+        return sorted((r["id"], r["region_id"]) for r in join_lookup(df, region, F.col("name") == name, how).collect())
+
+    assert ids("west") == [(0, None), (1, None)] and ids("west", "inner") == []
+    assert ids("south") == [(0, 8), (0, 9), (1, 8), (1, 9)]
+
+
+def test_unresolved_optional_name_is_inserted_as_null(spark):
+    target = spark.createDataFrame([(1, 10)], "film_id long, language_id long")
+    film = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "film_id long, title string")
+    language = spark.createDataFrame([(10, "en")], "language_id long, name string")
+    rows = spark.createDataFrame([("A", "en"), ("B", "xx"), ("C", None), ("D", "en")], "title string, lang string")
+    lookups = [Lookup(film, {"title": "title"}, "film_id", "film_id"),
+               Lookup(language, {"lang": "name"}, "language_id", "language_id", optional=True)]
+    keys = ["film_id", "language_id"]
+    change = insert_resolved_links(target, rows, lookups, keys)
+    assert sorted(tuple(r) for r in change.affected.collect()) == [(2, None), (3, None)]
+    assert insert_resolved_links(change.table, rows, lookups, keys).affected.count() == 0
+
+
+def test_validation_counts_repeated_unique_keys(spark):
+    df = spark.createDataFrame([(1, "x"), (2, "x"), (3, None), (4, None)], "id long, email string")
+    spec = TableSpec("person", df.schema, ("id",), unique=(("email",),))
+    found = {r["rule"]: r["violations"] for r in validate_tables({"person": df}, {"person": spec}).collect()}
+    assert found == {"primary_key(id)": 0, "unique(email)": 1}
+
+
 def test_address_label_null_and_empty_second_line(spark):
     df = spark.createDataFrame([("1 Main", None), ("2 Side", "")], "address string, address2 string")
     assert [r[0] for r in df.select(address_label()).collect()] == ["1 Main", "2 Side "]
