@@ -2,7 +2,8 @@
 
 Captures are grouped by payload digest, the capture with the smallest page id of each payload is
 written as a full response and every other one as a revisit record that names it. The archives are
-ordinary gzipped WARC files. Reading them back resolves each revisit to its original response.
+ordinary gzipped WARC files. Reading them back resolves each revisit to the content of its response, and
+archives that exist already can be deduplicated in the same way.
 """
 
 from __future__ import annotations
@@ -25,7 +26,14 @@ _RECORD_ID = "urn:page:"
 _DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _RFC4648 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _RECORDS_PER_FILE = 20_000
-_HEADERS = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string"
+# Bytes of payload after which a reader hands on its records.
+_BATCH_BYTES = 4 << 20
+_UNKNOWN = "urn:unknown"
+_FIELDS = {
+    "page_id": ("long", pa.int64()), "record_type": ("string", pa.string()), "refers_to": ("long", pa.int64()),
+    "payload_bytes": ("long", pa.int64()), "payload_digest": ("string", pa.string()), "url": ("string", pa.string()),
+    "date": ("string", pa.string()), "payload": ("binary", pa.binary()),
+}
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -43,7 +51,7 @@ def mark_revisits(pages: DataFrame, page_id: str = "page_id", payload: str = "ht
     too, as are captures whose payload only occurs without an id. Only digests that occur more than
     once take part in the join, and ids are reduced per digest before the shuffle.
     """
-    body = F.encode(F.coalesce(F.col(payload), F.lit("")), "UTF-8")
+    body = F.coalesce(F.col(payload).cast("binary"), F.lit("").cast("binary"))
     added = ["payload_digest", "payload_bytes", "refers_to"]
     captures = pages.drop(*added).withColumns(
         {"payload_digest": sha1_base32(body), "payload_bytes": F.length(body).cast("long")}
@@ -58,13 +66,13 @@ def mark_revisits(pages: DataFrame, page_id: str = "page_id", payload: str = "ht
     return joined.withColumn("refers_to", F.when(other, F.col("_original"))).drop(*originals.columns)
 
 
-def _record(page_id: Column, url: Column, payload: Column, date: str) -> Column:
+def _record(page_id: Column, url: Column, payload: Column, date: Column) -> Column:
     """Text of one WARC record without the two line ends that close it."""
-    target = F.regexp_replace(F.coalesce(url, F.lit("urn:unknown")), r"[\s\p{Cntrl}]", "%20")
+    target = F.regexp_replace(F.coalesce(url, F.lit(_UNKNOWN)), r"[\s\p{Cntrl}]", "%20")
     name = F.coalesce(page_id.cast("string"), F.lit("null"))
     revisit = F.col("refers_to").isNotNull()
     http = F.lit(f"HTTP/1.1 200 OK{_EOL}Content-Type: text/html; charset=utf-8{_EOL}{_EOL}")
-    block = F.when(revisit, http).otherwise(F.concat(http, F.coalesce(payload, F.lit(""))))
+    block = F.when(revisit, http).otherwise(F.concat(http, F.coalesce(payload.cast("string"), F.lit(""))))
     original = F.concat(
         F.lit(f"WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest{_EOL}"),
         F.lit(f"WARC-Refers-To: <{_RECORD_ID}"), F.col("refers_to").cast("string"), F.lit(f">{_EOL}"),
@@ -72,7 +80,7 @@ def _record(page_id: Column, url: Column, payload: Column, date: str) -> Column:
     return F.concat(
         F.lit(f"WARC/1.1{_EOL}WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit(f"{_EOL}WARC-Record-ID: <{_RECORD_ID}"), name,
-        F.lit(f">{_EOL}WARC-Date: {date}{_EOL}WARC-Target-URI: "), target,
+        F.lit(f">{_EOL}WARC-Date: "), date, F.lit(f"{_EOL}WARC-Target-URI: "), target,
         F.lit(f"{_EOL}WARC-Payload-Digest: sha1:"), F.col("payload_digest"), F.lit(_EOL),
         F.when(revisit, original).otherwise(""),
         F.lit(f"Content-Type: application/http;msgtype=response{_EOL}Content-Length: "),
@@ -82,13 +90,13 @@ def _record(page_id: Column, url: Column, payload: Column, date: str) -> Column:
 
 def write_archives(
     marked: DataFrame, path: str, page_id: str = "page_id", url: str = "url", payload: str = "html",
-    date: str = "1970-01-01T00:00:00Z",
+    date: str | Column = "1970-01-01T00:00:00Z",
 ) -> None:
     """Write marked captures (see ``mark_revisits``) as gzipped WARC files into the folder ``path``.
 
     A record ends with two line ends, which is the separator that the text writer puts after a row.
     """
-    record = _record(F.col(page_id), F.col(url), F.col(payload), date)
+    record = _record(F.col(page_id), F.col(url), F.col(payload), date if isinstance(date, Column) else F.lit(date))
     marked.select(record.alias("value")).write.option("lineSep", _EOL * 2).option(
         "maxRecordsPerFile", _RECORDS_PER_FILE
     ).option("compression", "gzip").text(path)
@@ -113,19 +121,23 @@ def _page_id(value: str | None) -> int | None:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Record headers of the archives in ``path``; size and digest come from the stored payloads.
+    """Records of the archives in ``path``; size and digest come from the stored payloads.
 
-    A revisit has no payload of its own: its size is null and its digest is the one it names.
+    A revisit has no payload of its own: payload and size are null and its digest is the one it names.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
 
     def run(batches):
         import gzip
 
+        def batch_of(rows):
+            arrays = [pa.array(column, kind) for column, (_, kind) in zip(zip(*rows), _FIELDS.values())]
+            return pa.RecordBatch.from_arrays(arrays, list(_FIELDS))
+
         for batch in batches:
             for content in batch.column("content"):
                 stream = io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content.as_py())))
-                rows = []
+                rows, held = [], 0
                 while record := _parse(stream):
                     headers, block = record
                     payload = block.partition(b"\r\n\r\n")[2]
@@ -136,29 +148,38 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     rows.append((
                         _page_id(headers["WARC-Record-ID"]), headers["WARC-Type"],
                         _page_id(headers.get("WARC-Refers-To")), None if revisit else len(payload), digest,
+                        None if headers["WARC-Target-URI"] == _UNKNOWN else headers["WARC-Target-URI"],
+                        headers["WARC-Date"], None if revisit else payload,
                     ))
+                    held += len(payload)
+                    if held > _BATCH_BYTES:
+                        yield batch_of(rows)
+                        rows, held = [], 0
                 if rows:
-                    names = ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest"]
-                    types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()]
-                    arrays = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
-                    yield pa.RecordBatch.from_arrays(arrays, names)
+                    yield batch_of(rows)
 
-    return files.mapInArrow(run, _HEADERS)
+    return files.mapInArrow(run, ", ".join(f"{name} {kind}" for name, (kind, _) in _FIELDS.items()))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give every revisit the payload size of the response that it refers to."""
-    sizes = (
+    """Give every revisit the payload, and its size, of the response that it refers to."""
+    contents = (
         records.where("record_type = 'response'")
         .groupBy(F.col("payload_digest").alias("_digest"))
-        .agg(F.max("payload_bytes").alias("_bytes"))
+        .agg(F.max("payload_bytes").alias("_bytes"), F.first("payload").alias("_payload"))
     )
-    revisits = records.where("record_type = 'revisit'").join(sizes, F.col("payload_digest") == F.col("_digest"))
+    revisits = records.where("record_type = 'revisit'").join(contents, F.col("payload_digest") == F.col("_digest"))
     return records.where("record_type = 'response'").unionByName(
-        revisits.withColumn("payload_bytes", F.col("_bytes")).drop("_digest", "_bytes")
+        revisits.withColumns({"payload_bytes": F.col("_bytes"), "payload": F.col("_payload")}).drop(*contents.columns)
     )
 
 
+def deduplicate_archives(spark: SparkSession, source: str, path: str) -> None:
+    """Write the captures of the archives in ``source`` into the folder ``path``, equal payloads once."""
+    captures = resolve_revisits(read_archives(spark, source)).drop("record_type")
+    write_archives(mark_revisits(captures, payload="payload"), path, payload="payload", date=F.col("date"))
+
+
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as deduplicated archives, read them back and report every record."""
     path = new_run_dir(spark, "archives")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from marquee.llm import chat, embedding_links, nearest, warc
 
@@ -77,6 +78,20 @@ def test_archives_store_equal_payloads_once(spark, tmp_path):
     assert rows[3]["payload_digest"] == rows[1]["payload_digest"]
 
 
+def test_existing_archives_are_deduplicated_and_give_back_content(spark, tmp_path):
+    pages = [(1, "http://a", "same ü"), (2, "http://b", "same ü"), (3, None, "other"), (4, "http://d", "same ü")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    full = warc.mark_revisits(table).withColumn("refers_to", F.when(F.col("page_id") == 4, F.lit(1)))
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    warc.write_archives(full, old, date="2020-02-03T04:05:06Z")
+    warc.deduplicate_archives(spark, old, new)
+    stored = warc.read_archives(spark, new)
+    assert {r["page_id"]: r["refers_to"] for r in stored.collect()} == {1: None, 2: 1, 3: None, 4: 1}
+    found = warc.resolve_revisits(stored).orderBy("page_id").collect()
+    assert [(r["page_id"], r["url"], bytes(r["payload"]).decode()) for r in found] == pages
+    assert {r["date"] for r in found} == {"2020-02-03T04:05:06Z"}
+
+
 def test_best_branch_becomes_a_transcript(spark):
     # Made-up messages; one holds the template's own control strings.
     told = [
