@@ -187,10 +187,19 @@ def find_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> Dat
     return whole.unionByName(_compare(pieces, crowd))
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> DataFrame:
+def _whole_characters(raw: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Mark all bytes of the UTF-8 characters of which ``gone`` marks a byte."""
+    character = np.cumsum((raw & 0xC0) != 0x80)
+    cut = np.zeros(len(raw) + 1, bool)
+    cut[character[gone]] = True
+    return cut[character]
+
+
+def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, whole: bool = False) -> DataFrame:
     """Add ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` to ``docs``.
 
-    ``docs`` comes from ``with_row_place``. Every copy of a repeated string goes.
+    ``docs`` comes from ``with_row_place``. Every copy of a repeated string goes, and
+    with ``whole`` also the rest of a character that its ends cut.
     """
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     docs = docs.drop(*added, "_spans")
@@ -208,7 +217,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> D
                 np.add.at(change, pc.struct_field(spans.values, "start").to_numpy() + 1, 1)
                 np.add.at(change, pc.struct_field(spans.values, "end").to_numpy() + 1, -1)
                 gone = np.cumsum(change) > 0
-                kept = np.frombuffer(raw, np.uint8)[~gone[1:-1]].tobytes()
+                data = np.frombuffer(raw, np.uint8)
+                if whole:
+                    gone[1:-1] = _whole_characters(data, gone[1:-1])
+                kept = data[~gone[1:-1]].tobytes()
                 rows.append((kept, len(raw), len(raw) - len(kept), int((gone[1:] & ~gone[:-1]).sum())))
             kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
@@ -224,10 +236,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A character that is cut in half goes as a whole. Null texts stay null.
     """
-    cleaned = remove_repeats(with_row_place(docs))
-    text = F.when(F.col("text").isNotNull(), F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    ))
+    cleaned = remove_repeats(with_row_place(docs), whole=True)
+    kept = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
+    text = F.when(F.col("text").isNotNull(), kept)
     cleaned = cleaned.withColumn("text", text)
     if "n_chars" in docs.columns:
         length = F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))

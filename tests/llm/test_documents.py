@@ -125,6 +125,14 @@ def test_quality_of_held_out_texts(spark, documents):
     assert np.mean([(r["score"] >= 0.5) == (r["doc_id"] % 2 == 0) for r in rows if r["doc_id"] < 300]) > 0.95
 
 
+def test_cutting_repeats_keeps_replacement_characters(spark, documents):
+    # Made-up text; U+FFFD stands in it as a genuine character. The repeat starts with the second byte of U+00E9 and U+0129.
+    common = "\u00e9" + "".join(chr(97 + i * i % 23) for i in range(300))
+    docs = documents([(1, "one \ufffd " + common + " end \ufffd"), (2, "two \u0129" + common[1:] + "!")])
+    found = {r["doc_id"]: r["text"] for r in repeats.without_repeats(docs).collect()}
+    assert found == {1: "one \ufffd  end \ufffd", 2: "two !"}
+
+
 @pytest.mark.parametrize("apply", [
     language.known_language_documents, near_copies.without_near_copies, repeats.without_repeats, mixing.mixed_documents,
 ])
