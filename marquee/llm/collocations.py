@@ -29,12 +29,12 @@ CONTAINED_PERCENT = 50
 SAMPLE = 0.1
 LEAST_IN_SAMPLE = 2
 BITS = 1 << 26
-SLICE = 8 << 20
+SLICE = 4 << 20
 
 # Pieces end at these characters; blanks and tabs part the words of a piece.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 PLAIN = bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ")
-COUNTS = "lang string, size int, phrase string, mark long, f long"
+COUNTS = "lang string, phrase string, f long"
 
 
 def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -42,6 +42,20 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def phrase_marks(langs: list[str], phrases: list[str]) -> np.ndarray:
+    """A number for each phrase of each language, made from its words one after the other."""
+    words = [p.encode().split(b" ") for p in phrases]
+    sizes = np.array([len(w) for w in words], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    hashes = pd.util.hash_array(np.array([w for phrase in words for w in phrase], object), categorize=False)
+    hashes = _mix(hashes, np.repeat(pd.util.hash_array(np.array(langs, object), categorize=False), sizes))
+    marks = hashes[starts]
+    for k in range(1, sizes.max(initial=0)):
+        longer = np.flatnonzero(sizes > k)
+        marks[longer] = _mix(marks[longer], hashes[starts[longer] + k])
+    return marks
+
+
 def _known(bits: np.ndarray | None, marks: np.ndarray) -> np.ndarray:
     """Which phrases have their bit set; all of them if there is no bit map."""
     if bits is None:
@@ -71,7 +85,7 @@ def count_phrases(words: pa.Array, skip: int, lang: str, longest: int, old: np.n
     """Count phrases that end after the first ``skip`` words, as rows of ``COUNTS``.
 
     A phrase counts if all its parts are in the bit map ``new``, but not if they all were in ``old``,
-    because an earlier pass has counted it then. A row of size 0 has the number of words.
+    because an earlier pass has counted it then. The row of the empty phrase has the number of words.
     """
     coded = words.dictionary_encode()
     ids, vocabulary = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
@@ -83,7 +97,7 @@ def count_phrases(words: pa.Array, skip: int, lang: str, longest: int, old: np.n
     there, phrase = real[ids], ids
     texts, marks, counted = vocabulary, word_marks, np.full(len(real), old is not None)
     if old is None:
-        yield _rows(lang, 0, pa.array([b""]), np.zeros(1, np.uint64), np.array([there[skip:].sum()]))
+        yield _rows(lang, pa.array([b""]), np.array([there[skip:].sum()]))
     for size in range(1, longest + 1):
         if size > 1:
             fit, was = _known(new, marks), counted & (_known(old, marks) if old is not None else False)
@@ -103,16 +117,12 @@ def count_phrases(words: pa.Array, skip: int, lang: str, longest: int, old: np.n
         late = phrase[skip:][there[skip:]]
         times = np.bincount(late, minlength=len(marks))
         out = np.flatnonzero((times > 0) & ~counted)
-        yield _rows(lang, size, texts.take(pa.array(out)), marks[out], times[out])
+        yield _rows(lang, texts.take(pa.array(out)), times[out])
 
 
-def _rows(lang: str, size: int, texts: pa.Array, marks: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-    n = len(times)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * n, pa.string()), pa.array(np.full(n, size, np.int32)), texts.cast(pa.string()),
-         pa.array(marks.view(np.int64)), pa.array(times.astype(np.int64))],
-        ["lang", "size", "phrase", "mark", "f"],
-    )
+def _rows(lang: str, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([lang] * len(times), pa.string()), phrases.cast(pa.string()), pa.array(times.astype(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f"])
 
 
 def _counted(docs: DataFrame, longest: int, old: np.ndarray | None, new: np.ndarray | None) -> DataFrame:
@@ -124,16 +134,20 @@ def _counted(docs: DataFrame, longest: int, old: np.ndarray | None, new: np.ndar
                 for words, skip in word_chunks(b"\n".join(texts.cast(pa.binary()).to_pylist()), longest):
                     yield from count_phrases(words, skip, lang, longest, old, new)
 
-    return docs.mapInArrow(count, COUNTS).groupBy("lang", "size", "phrase", "mark").agg(F.sum("f").alias("f"))
+    return docs.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
 
 
 def _bit_map(phrases: DataFrame) -> np.ndarray:
     """Set the bit of every phrase. At most ``BITS`` / 64 numbers reach the driver."""
-    words = phrases.select(F.pmod("mark", F.lit(BITS)).alias("at")).groupBy(F.shiftright("at", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(at & 63))")).alias("bits")
-    ).toPandas()
+    def places(batches):
+        for batch in batches:
+            marks = phrase_marks(*[batch.column(c).to_pylist() for c in ("lang", "phrase")])
+            yield pa.RecordBatch.from_arrays([pa.array((marks % np.uint64(BITS)).astype(np.int64))], ["at"])
+
+    words = phrases.select("lang", "phrase").mapInArrow(places, "at long").groupBy(F.shiftright("at", 6).alias("word"))
+    found = words.agg(F.bit_or(F.expr("shiftleft(1L, int(at & 63))")).alias("bits")).toArrow()
     bits = np.zeros(BITS // 64, np.uint64)
-    bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
 
 
@@ -145,13 +159,15 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     proposed = _counted(docs.sample(sample, 1), longest - 1, None, None)
-    old, new, found = None, _bit_map(proposed.where((F.col("f") >= LEAST_IN_SAMPLE) & (F.col("size") > 0))), None
+    old, new, found = None, _bit_map(proposed.where((F.col("f") >= LEAST_IN_SAMPLE) & (F.col("phrase") != ""))), None
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.regexp_count("phrase", F.lit(" ")) + 1)
     while True:
-        counts = stage(_counted(docs, longest, old, new).where((F.col("f") >= least) | (F.col("size") == 0)), "phrases")
+        counts = _counted(docs, longest, old, new).where((F.col("f") >= least) | (F.col("phrase") == ""))
+        counts = stage(counts.withColumn("size", size), "phrases")
         found = counts if found is None else found.unionByName(counts)
         wider = new | _bit_map(counts.where(F.col("size").between(1, longest - 1)))
         if (wider == new).all():
-            return found.drop("mark")
+            return found
         old, new = new, wider
 
 
