@@ -29,7 +29,7 @@ CONTAINED_PERCENT = 50
 SAMPLE = 0.1
 LEAST_IN_SAMPLE = 2
 BITS = 1 << 26
-SLICE = 4 << 20
+SLICE = 1 << 20
 
 # Pieces end at these characters; blanks and tabs part the words of a piece.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
