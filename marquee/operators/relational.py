@@ -70,13 +70,50 @@ def rows_at_max(df: DataFrame, keys: str | Sequence[str], column: str) -> DataFr
     return df.join(top, cond, "left_semi")
 
 
+def latest_match(df: DataFrame, other: DataFrame, key: str, at: str, found: Sequence[str],
+                 part: Callable[[Column], Column]) -> DataFrame:
+    """Add to each row of ``df`` the latest row of ``other`` with its ``key`` that is not after ``at``.
+
+    ``found`` names the columns of ``other`` to add: first its time, then columns that decide ties, the
+    greatest winning. They are NULL if nothing matches. Both tables are sorted together, once, within
+    parts of time (``part`` makes them from a time), so that a key with very many rows is spread over
+    tasks. What a part has found last is carried on to the later parts of its key.
+    """
+    rows = df.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct(*df.columns).alias("_row"))
+    matches = other.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(found[0]).alias("_at"), F.struct(*found).alias("_match"))
+    both = rows.unionByName(matches, allowMissingColumns=True).withColumn("_part", part(F.col("_at")))
+    inside = both.withColumn("_match", F.max("_match").over(Window.partitionBy("_key", "_part").orderBy("_at")))
+    before = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    last = matches.groupBy("_key", part(F.col("_at")).alias("_part")).agg(F.max("_match").alias("_match"))
+    parts = last.unionByName(rows.select("_key", part(F.col("_at")).alias("_part")), allowMissingColumns=True)
+    carried = parts.groupBy("_key", "_part").agg(F.max("_match").alias("_match")).select(
+        "_key", "_part", F.max("_match").over(before).alias("_carried"))
+    result = F.coalesce("_match", "_carried")
+    return inside.where(F.col("_row").isNotNull()).join(carried, ["_key", "_part"], "left").select(
+        "_row.*", *[result[c].alias(c) for c in found])
+
+
+def join_spread(df: DataFrame, other: DataFrame, key: str, rows: int = 100_000) -> DataFrame:
+    """Inner join on ``key`` in which keys with more than ``rows`` rows of ``df`` are cut into parts.
+
+    The rows that ``other`` has for such a key go to each of its parts, so ``other`` should have few per key.
+    """
+    counts = df.groupBy(F.col(key).alias("_key")).agg(F.ceil(F.count("*") / rows).cast("int").alias("_parts"))
+    large = counts.where("_parts > 1")
+    mine = df.join(large, F.col(key) == F.col("_key"), "left").drop("_key").withColumn(
+        "_part", F.coalesce(F.pmod(F.xxhash64(*df.columns), "_parts"), F.lit(0))).drop("_parts")
+    theirs = other.join(large, F.col(key) == F.col("_key"), "left").drop("_key").withColumn(
+        "_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))).drop("_parts")
+    return mine.join(theirs.withColumn("_part", F.col("_part").cast("long")), [key, "_part"]).drop("_part")
+
+
 def join_lookup(df: DataFrame, lookup: DataFrame, chosen: Column, how: str = "left") -> DataFrame:
     """Join every row to the ``chosen`` rows of a small ``lookup`` table.
 
     Several chosen rows multiply the rows of ``df``. Without any, ``left`` gives NULLs and ``inner``
     no rows.
     """
-    return df.join(F.broadcast(lookup.where(chosen)), F.lit(True), how)
+    return df.join(lookup.where(chosen), F.lit(True), how)
 
 
 def max_step(

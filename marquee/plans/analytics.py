@@ -508,9 +508,11 @@ def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     per_cat = per_film.join(flagged, "film_id").groupBy("category_id", "year").agg(
         F.sum("amount").alias("revenue"),
         F.sum(F.when(F.col("_first"), F.col("amount")).otherwise(F.lit(0))).alias("_once"))
-    with_total = per_cat.withColumn("_total", F.sum("_once").over(Window.partitionBy("year")))
     category = read_table(spark, root, "category").select("category_id", F.col("name").alias("category"))
-    return with_total.join(category, "category_id").select(
+    by_name = per_cat.join(category, "category_id").groupBy("category", "year").agg(
+        F.sum("revenue").alias("revenue"), F.sum("_once").alias("_once"))
+    with_total = by_name.withColumn("_total", F.sum("_once").over(Window.partitionBy("year")))
+    return with_total.select(
         "category", F.col("year").cast("int"), money(F.col("revenue")).alias("revenue"),
         F.try_divide(F.col("revenue").cast("double"), F.col("_total").cast("double")).alias("share"))
 

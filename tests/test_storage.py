@@ -32,7 +32,7 @@ def test_footprint_counts_files_rows_and_bytes(spark, medium):
 
 def test_truncate_keeps_schema(spark, small, tmp_path):
     out = maintenance.truncate_table(spark, small, "payment", out=str(tmp_path)).first()
-    stored = spark.read.parquet(str(tmp_path / "payment"))
+    stored = spark.read.parquet(str(tmp_path / "payment.parquet"))
     assert out.rows_after == 0 and stored.count() == 0
     assert stored.schema == read_table(spark, small, "payment").schema
 
