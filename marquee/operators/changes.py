@@ -62,13 +62,8 @@ class Lookup:
     optional: bool = False
 
 
-def insert_resolved_links(target: DataFrame, rows: DataFrame, lookups: Sequence[Lookup],
-                          keys: Sequence[str]) -> Change:
-    """Resolve natural keys to ids and insert the rows whose ``keys`` are not in ``target``.
-
-    Rows go in once per key. A NULL key equals a NULL here, so that rows with an unresolved optional
-    id are not inserted again by a later run. Columns of ``target`` that nothing gives are NULL.
-    """
+def resolve_names(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Add the ids that ``lookups`` find for ``rows``."""
     for lookup in lookups:
         found = lookup.table.select(F.col(lookup.id).alias("_id"), *[
             F.col(c).alias(f"_m{i}") for i, c in enumerate(lookup.match.values())])
@@ -77,6 +72,17 @@ def insert_resolved_links(target: DataFrame, rows: DataFrame, lookups: Sequence[
             cond = cond & (F.col(c) == F.col(f"_m{i}"))
         joined = rows.join(found, cond, "left" if lookup.optional else "inner")
         rows = joined.withColumn(lookup.name, F.col("_id")).drop(*found.columns)
+    return rows
+
+
+def insert_resolved_links(target: DataFrame, rows: DataFrame, lookups: Sequence[Lookup],
+                          keys: Sequence[str]) -> Change:
+    """Resolve natural keys to ids and insert the rows whose ``keys`` are not in ``target``.
+
+    Rows go in once per key. A NULL key equals a NULL here, so that rows with an unresolved optional
+    id are not inserted again by a later run. Columns of ``target`` that nothing gives are NULL.
+    """
+    rows = resolve_names(rows, lookups)
     new = rows.select(*[
         (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in target.schema.fields]).dropDuplicates(list(keys))

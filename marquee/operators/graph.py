@@ -25,6 +25,7 @@ ROOT = "root"
 DANGLING = "dangling"
 LOOP = "loop"
 ACTIVE = "active"
+STEPS = 8
 
 
 def walk_to_root(
@@ -117,3 +118,25 @@ def _jump(active: DataFrame, done_pieces: list[DataFrame]) -> DataFrame:
         F.when(y_final & (F.col("y_status") == ROOT), F.col("dist") + F.col("y_depth"))
         .alias("depth"),
     )
+
+
+def descendants(df: DataFrame, id_col: str, parent_col: str, start: DataFrame) -> DataFrame:
+    """The ids in the one column of ``start`` and all below them, each once, as ``id``.
+
+    Walks downwards from ``start`` only, ``STEPS`` levels per round, so what is joined and stored follows
+    the rows found and not the size of the tree. Loops end where they meet rows found before.
+    """
+    links = df.where(F.col(parent_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
+    found = cut_lineage(start.toDF("id").distinct())
+    last = found
+    while not last.isEmpty():
+        level, below = last, []
+        for _ in range(STEPS):
+            level = links.join(level.withColumnRenamed("id", "above"), F.col("parent") == F.col("above"), "left_semi").select("id")
+            below.append(level)
+        reached = below[0]
+        for level in below[1:]:
+            reached = reached.unionByName(level)
+        last = cut_lineage(reached.distinct().join(found, "id", "left_anti"))
+        found = found.unionByName(last)
+    return found
