@@ -10,10 +10,12 @@ from marquee.plans import (
     analytics,
     catalog,
     deletes,
+    facts,
     ingest,
     integrity_jobs,
     maintenance,
     reports,
+    social,
     threads,
 )
 
@@ -61,5 +63,10 @@ def registry() -> dict[str, Job]:
     for name in ("ingest_rental_feed", "ingest_payment_feed", "load_film_catalog",
                  "ingest_comment_export"):
         jobs[name] = getattr(ingest, name)
+    for name in ("build_rental_facts", "store_peak_days", "staff_store_mismatch", "film_demand_by_category_month",
+                 "copy_idle_periods", "reconcile_unlinked_payments"):
+        jobs[name] = getattr(facts, name)
+    for name in ("home_timelines", "follow_suggestions", "load_social_schema", "social_delete_user"):
+        jobs[name] = getattr(social, name)
     jobs["stock_new_films"] = catalog.stock_new_films
     return jobs

@@ -8,6 +8,7 @@ continue above the table's current maximum, numbered by a total order.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -199,61 +200,76 @@ def update_most_active_renter(spark: SparkSession, root: str, first_name: str, l
     return change.affected.select("customer_id", "first_name", "last_name", "email", "store_id")
 
 
+def first_copies(films: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Each film's lowest-id copy: film_id, rental_duration, rental_rate, inventory_id."""
+    films = films.select("film_id", "rental_duration", "rental_rate")
+    copies = inventory.join(films.select("film_id"), "film_id", "left_semi").groupBy("film_id").agg(
+        F.min("inventory_id").alias("inventory_id"))
+    return films.join(copies, "film_id")
+
+
+def _rented(rental: DataFrame, customer_id: int, rented_at) -> DataFrame:
+    """A renter's rentals of one moment, the first one per copy. They are few enough to broadcast."""
+    same = rental.where((F.col("customer_id") == F.lit(customer_id)) & (F.col("rental_date") == ts_literal(rented_at)))
+    return F.broadcast(same.groupBy("inventory_id").agg(
+        F.min("rental_id").alias("rental_id"), F.min_by("return_date", "rental_id").alias("return_date")))
+
+
+def rent_copies(picked: DataFrame, rental: DataFrame, customer_id: int, staff_id: int, rented_at, as_of) -> Change:
+    """Rent the ``picked`` copies (see ``first_copies``), due after the film's rental duration, unless the
+    renter has done so at that moment already."""
+    at = ts_literal(rented_at)
+    to_add = picked.join(_rented(rental, customer_id, rented_at), "inventory_id", "left_anti").select(
+        at.alias("rental_date"), "inventory_id", F.lit(customer_id).cast("bigint").alias("customer_id"),
+        add_days(at, "rental_duration").alias("return_date"), F.lit(staff_id).cast("int").alias("staff_id"),
+        ts_literal(as_of).alias("last_update"), "film_id")
+    new = assign_keys(to_add, "rental_id", ["film_id"], start=next_id(rental, "rental_id")).select(*rental.columns)
+    return Change(rental.unionByName(new), new)
+
+
+def pay_rentals(picked: DataFrame, rental: DataFrame, payment: DataFrame, customer_id: int, staff_id: int,
+                rented_at, paid_at) -> Change:
+    """Pay the rental rate for each rental that ``rent_copies`` made and nobody has paid for."""
+    made = picked.join(_rented(rental, customer_id, rented_at), "inventory_id")
+    paid = payment.join(F.broadcast(made.select("rental_id")), "rental_id", "left_semi").select("rental_id")
+    rows = made.join(paid, "rental_id", "left_anti").select(
+        F.lit(customer_id).cast("bigint").alias("customer_id"), F.lit(staff_id).cast("int").alias("staff_id"),
+        "rental_id", F.col("rental_rate").alias("amount"), ts_literal(paid_at).alias("payment_date"))
+    new = assign_keys(rows, "payment_id", ["rental_id"], start=next_id(payment, "payment_id")).select(*payment.columns)
+    return Change(payment.unionByName(new), new)
+
+
+def paid_rentals(picked: DataFrame, rental: DataFrame, payment: DataFrame, customer_id: int, rented_at) -> DataFrame:
+    """One row per rental of the ``picked`` copies at that moment, with its first payment."""
+    made = picked.join(_rented(rental, customer_id, rented_at), "inventory_id")
+    firsts = payment.join(F.broadcast(made.select("rental_id")), "rental_id", "left_semi").groupBy("rental_id").agg(
+        F.min("payment_id").alias("payment_id"), F.min_by("amount", "payment_id").alias("amount"))
+    return made.join(firsts, "rental_id", "left").select(
+        "film_id", "inventory_id", "rental_id", "return_date", "payment_id", "amount")
+
+
+def _titled(film: DataFrame, titles: Sequence[str]) -> DataFrame:
+    return film.where(F.lower("title").isin(*[t.lower() for t in titles]))
+
+
 def rent_and_pay(
     film: DataFrame, inventory: DataFrame, rental: DataFrame, payment: DataFrame,
     titles: Sequence[str], customer_id: int, staff_id: int, rented_at, as_of,
 ) -> tuple[Change, Change, DataFrame]:
-    """Record one rental (from the film's lowest-id copy) and one payment for each film titled in
-    ``titles`` (ignoring case), unless already recorded.
+    """Record one rental (from the film's lowest-id copy) and one payment, five minutes later, for each
+    film titled in ``titles`` (ignoring case), unless already recorded.
 
     Returns the rental change, the payment change and one row per matched film with its copy,
     rental, due date, payment and amount (the same rows on a rerun).
     """
-    at = ts_literal(rented_at)
-    wanted = [t.lower() for t in titles]
-    films = film.where(F.lower("title").isin(*wanted)).select("film_id", "rental_duration",
-                                                             "rental_rate")
-    copies = inventory.join(films.select("film_id"), "film_id", "left_semi").groupBy("film_id").agg(
-        F.min("inventory_id").alias("inventory_id"))
-    picked = films.join(copies, "film_id")
-    same = rental.where((F.col("customer_id") == F.lit(customer_id)) & (F.col("rental_date") == at))
-    existing = same.groupBy("inventory_id").agg(F.min("rental_id").alias("rental_id"))
-    to_add = picked.join(existing, "inventory_id", "left_anti").select(
-        F.lit(None).cast("bigint").alias("rental_id"), at.alias("rental_date"), "inventory_id",
-        F.lit(customer_id).cast("bigint").alias("customer_id"),
-        add_days(at, "rental_duration").alias("return_date"),
-        F.lit(staff_id).cast("int").alias("staff_id"), ts_literal(as_of).alias("last_update"),
-        "film_id")
-    numbered = assign_keys(to_add.drop("rental_id"), "rental_id", ["film_id"],
-                           start=next_id(rental, "rental_id"))
-    new_rentals = numbered.select(*rental.columns)
-    rentals_after = rental.unionByName(new_rentals)
-    rental_change = Change(rentals_after, new_rentals)
-
-    matched = picked.join(
-        rentals_after.where((F.col("customer_id") == F.lit(customer_id))
-                            & (F.col("rental_date") == at))
-        .groupBy("inventory_id").agg(F.min("rental_id").alias("rental_id")), "inventory_id")
-    unpaid = matched.join(payment.where(F.col("rental_id").isNotNull()).select("rental_id"),
-                          "rental_id", "left_anti")
-    pay_rows = unpaid.select(
-        F.lit(customer_id).cast("bigint").alias("customer_id"),
-        F.lit(staff_id).cast("int").alias("staff_id"), "rental_id",
-        F.col("rental_rate").alias("amount"),
-        (at + F.expr("INTERVAL 5 MINUTES")).alias("payment_date"))
-    pay_numbered = assign_keys(pay_rows, "payment_id", ["rental_id"],
-                               start=next_id(payment, "payment_id"))
-    new_payments = pay_numbered.select(*payment.columns)
-    payments_after = payment.unionByName(new_payments)
-    payment_change = Change(payments_after, new_payments)
-
-    firsts = payments_after.groupBy("rental_id").agg(F.min("payment_id").alias("payment_id"),
-                                                    F.min_by("amount", "payment_id").alias("amount"))
-    returns = rentals_after.select("rental_id", "return_date").dropDuplicates(["rental_id"])
-    summary = (matched.join(returns, "rental_id").join(firsts, "rental_id", "left")
-               .select("film_id", "inventory_id", "rental_id", "return_date", "payment_id",
-                       "amount"))
-    return rental_change, payment_change, summary
+    picked = first_copies(_titled(film, titles), inventory)
+    rents = rent_copies(picked, rental, customer_id, staff_id, rented_at, as_of)
+    pays = pay_rentals(picked, rents.table, payment, customer_id, staff_id, rented_at, _five_minutes_after(rented_at))
+    return rents, pays, paid_rentals(picked, rents.table, pays.table, customer_id, rented_at)
+
+
+def _five_minutes_after(rented_at) -> str:
+    return str(dt.datetime.fromisoformat(str(rented_at)) + dt.timedelta(minutes=5))
 
 
 def rent_and_pay_new_films(spark: SparkSession, root: str, titles: Sequence[str], customer_id: int,
@@ -272,19 +288,12 @@ def rent_and_pay_new_films(spark: SparkSession, root: str, titles: Sequence[str]
     """
     film = film if film is not None else read_table(spark, root, "film")
     inventory = inventory if inventory is not None else read_table(spark, root, "inventory")
-    rchange, pchange, _ = rent_and_pay(
-        film, inventory, _current(spark, root, "rental", rental_to),
-        _current(spark, root, "payment", payment_to),
-        titles, customer_id, staff_id, rented_at, as_of)
-    if rental_to and payment_to:
-        store_change(rchange, None, "rental", rental_to)
-        store_change(pchange, None, "payment", payment_to)
-        new_rental = _current(spark, root, "rental", rental_to)
-        new_payment = _current(spark, root, "payment", payment_to)
-    else:
-        folder = job_dir(spark, "rent_and_pay_new_films", out)
-        new_rental = write_table(rchange.table, table_path(folder, "rental"))
-        new_payment = write_table(pchange.table, table_path(folder, "payment"))
-    _, _, stored = rent_and_pay(film, inventory, new_rental, new_payment, titles, customer_id,
-                                staff_id, rented_at, as_of)
-    return stored
+    rental, payment = _current(spark, root, "rental", rental_to), _current(spark, root, "payment", payment_to)
+    folder = None if rental_to and payment_to else job_dir(spark, "rent_and_pay_new_films", out)
+    stored = lambda name, to: _current(spark, root, name, to) if to else read_table(spark, folder, name)
+    picked = first_copies(_titled(film, titles), inventory)
+    store_change(rent_copies(picked, rental, customer_id, staff_id, rented_at, as_of), folder, "rental", rental_to)
+    new_rental = stored("rental", rental_to)
+    paid_at = _five_minutes_after(rented_at)
+    store_change(pay_rentals(picked, new_rental, payment, customer_id, staff_id, rented_at, paid_at), folder, "payment", payment_to)
+    return paid_rentals(picked, new_rental, stored("payment", payment_to), customer_id, rented_at)

@@ -115,23 +115,19 @@ def delete_restrict(spark: SparkSession, root: str, names: Sequence[str] = ("ani
     return blocking
 
 
-def remove_test_rentals(spark: SparkSession, root: str, customer_id: int, start, end,
-                        out: str | None = None) -> DataFrame:
-    """Delete a renter's payments dated in [start, end) and the rentals those payments name.
+def remove_test_rentals(spark: SparkSession, rental: DataFrame, payment: DataFrame, rented_at="2017-03-15 10:00:00",
+                        paid_at="2017-03-15 10:05:00", out: str | None = None) -> DataFrame:
+    """Delete all rentals made at the moment ``rented_at`` and the payments made for them at ``paid_at``.
 
-    Both sets are decided on the starting tables; rentals of other payments are untouched. Writes
-    the new payment and rental tables; returns payments_deleted and rentals_deleted.
+    Both sets are decided on the given tables; payments of other times stay, even if their rental goes.
+    Writes the new payment and rental tables; returns payments_deleted and rentals_deleted.
     """
-    payment = read_table(spark, root, "payment")
-    rental = read_table(spark, root, "rental")
-    pay_pred = ((F.col("customer_id") == F.lit(customer_id))
-                & (F.col("payment_date") >= ts_literal(start))
-                & (F.col("payment_date") < ts_literal(end)))
-    pay_change = delete_where(payment, pay_pred)
-    named = pay_change.affected.where(F.col("rental_id").isNotNull()).select("rental_id").distinct()
-    rent_change = delete_keys(rental, named, "rental_id")
+    trial = F.col("rental_date") == ts_literal(rented_at)
+    ids = rental.where(trial).select(F.col("rental_id").alias("_trial")).distinct()
+    made = payment.join(ids, F.col("rental_id") == F.col("_trial"), "left")
+    kept = delete_where(made, F.col("_trial").isNotNull() & (F.col("payment_date") == ts_literal(paid_at))).table
     folder = job_dir(spark, "remove_test_rentals", out)
-    new_pay = write_table(pay_change.table, table_path(folder, "payment"))
-    new_rent = write_table(rent_change.table, table_path(folder, "rental"))
+    new_pay = write_table(kept.drop("_trial"), table_path(folder, "payment"))
+    new_rent = write_table(delete_where(rental, trial).table, table_path(folder, "rental"))
     counts = [(payment.count() - new_pay.count(), rental.count() - new_rent.count())]
     return spark.createDataFrame(counts, "payments_deleted bigint, rentals_deleted bigint")
