@@ -25,6 +25,7 @@ from marquee.operators.changes import (
     update_where,
 )
 from marquee.plans.common import DEFAULT_AS_OF, job_dir, unique_payments, unique_rentals
+from marquee.session import cut_lineage
 from marquee.sources.tables import read_table, store_change, table_path, write_table
 
 FILM_FIELDS = ("title", "description", "release_year", "language_id", "rental_duration",
@@ -201,11 +202,11 @@ def update_most_active_renter(spark: SparkSession, root: str, first_name: str, l
 
 
 def first_copies(films: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Each film's lowest-id copy: film_id, rental_duration, rental_rate, inventory_id."""
+    """Each film's lowest-id copy: film_id, rental_duration, rental_rate, inventory_id; found once and stored."""
     films = films.select("film_id", "rental_duration", "rental_rate")
     copies = inventory.join(films.select("film_id"), "film_id", "left_semi").groupBy("film_id").agg(
         F.min("inventory_id").alias("inventory_id"))
-    return films.join(copies, "film_id")
+    return cut_lineage(films.join(copies, "film_id"))
 
 
 def _rented(rental: DataFrame, customer_id: int, rented_at) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.operators.integrity import check_foreign_key, check_primary_key, failing
 from marquee.plans.common import job_dir
@@ -21,6 +22,8 @@ from marquee.session import new_run_dir
 from marquee.sources.schemas import MONEY, RATINGS, comment_rules, table_specs
 from marquee.sources.tables import read_table, table_path, write_table
 
+WIDE_MONEY = T.DecimalType(38, 10)
+
 
 @dataclass
 class Screened:
@@ -127,8 +130,10 @@ WHERE p.amount IS NOT NULL AND p.payment_date IS NOT NULL
 def load_film_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Films with an allowed rating (exactly), a title, and money columns fitting decimal(18,2);
     other rows quarantined with the failing rule. Titles are kept as delivered."""
-    raw = spark.read.parquet(table_path(root, "film"))
     spec = table_specs()["film"]
+    # Money is read wider than declared, so that a value too large for its column is seen and not cut.
+    wide = T.StructType([T.StructField(f.name, WIDE_MONEY if f.dataType == MONEY else f.dataType) for f in spec.schema.fields])
+    raw = spark.read.schema(wide).parquet(table_path(root, "film"))
     money_ok = {c: F.col(c).try_cast(MONEY) for c in ("rental_rate", "replacement_cost")}
     screened = screen(raw, [
         ("rating_not_allowed", ~F.coalesce(F.col("rating").isin(*RATINGS), F.lit(False))),
