@@ -61,33 +61,42 @@ class KMeansTree:
             pending += [(c, rows[own == i]) for i, c in enumerate(children) if (own == i).any()]
         return at
 
-    def visit(self, queries: np.ndarray, count: int) -> np.ndarray:
-        """The first ``count`` leaves that each query reaches, best bin first."""
-        gains = -(queries @ self.centres.T)
-        out = np.zeros((len(queries), count), np.int64)
-        for i, gain in enumerate(gains.tolist()):
-            queue, found = [(0.0, 0)], 0
-            while found < count:
+    def visit(self, queries: np.ndarray, count: int, sizes: np.ndarray, least: int) -> list[list[int]]:
+        """Leaves that each query reaches, best bin first: ``count`` of them, and more until they hold
+        ``least`` rows or none is left. ``sizes`` has the rows of every leaf."""
+        out = []
+        for gain in (-(queries @ self.centres.T)).tolist():
+            queue, found, rows = [(0.0, 0)], [], 0
+            while queue and (len(found) < count or rows < least):
                 _, node = heapq.heappop(queue)
                 if self.below[node]:
                     for child in self.below[node]:
                         heapq.heappush(queue, (gain[child], child))
                 else:
-                    out[i, found] = self.leaf[node]
-                    found += 1
+                    found.append(self.leaf[node])
+                    rows += sizes[found[-1]]
+            out.append(found)
         return out
 
     def calibrate(self, points: np.ndarray, top: int, target: float = TARGET_RECALL, queries: int = 256) -> int:
         """Fewest leaves with which sample queries find ``target`` of their ``top`` best in the sample."""
-        asked = points[:: max(1, len(points) // queries)]
-        truth = np.argsort(-(asked @ points.T), axis=1)[:, :top]
-        order = self.visit(asked, len(self.leaves))
-        rank = np.argsort(order, axis=1)
+        own = np.arange(0, len(points), max(1, len(points) // queries))
+        scores = points[own] @ points.T
+        scores[np.arange(len(own)), own] = -np.inf
+        truth = np.argsort(-scores, axis=1)[:, :min(top, len(points) - 1)]
+        if not truth.size:
+            return 1
+        rank = np.argsort(self.visit(points[own], len(self.leaves), np.ones(len(self.leaves)), 0), axis=1)
         needed = np.take_along_axis(rank, self.place(points)[truth], axis=1)
         reached = np.cumsum(np.bincount(needed.ravel(), minlength=len(self.leaves))) / needed.size
         return int(np.searchsorted(reached, target)) + 1
 
 
+def _pairs(leaves: list) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's position with each of its leaves."""
+    return np.repeat(np.arange(len(leaves)), [len(found) for found in leaves]), np.concatenate(leaves).astype(np.int64)
+
+
 def best_matches(queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray, top: int, allowed):
     """Up to ``top`` best rows per query as (query, row, score) arrays; ties go to smaller ids.
 
@@ -114,7 +123,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20) -> DataFrame:
 
     Both have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank``, ``vec_id`` and ``score``.
     Rows whose vector is null, zero or not finite, or that have no id, take no part; a row never
-    matches its own id. Leaves are packed into bins of bounded size, larger leaves are split over
+    matches its own id. A query visits as many leaves as calibrated, and more until they hold ``top`` other
+    rows, so it gets fewer only if there are no more. Leaves are packed into bins of bounded size, larger leaves are split over
     several, and queries meet a bin in blocks.
     """
     usable = F.col("vec_id").isNotNull() & is_usable("embedding")
@@ -137,11 +147,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20) -> DataFrame:
 
     kind = rows.schema["embedding"].dataType.simpleString()
     indexed = stage(rows.mapInPandas(index, f"vec_id long, embedding {kind}, leaf long"), "vector_index")
-    sizes = {r["leaf"]: r["count"] for r in indexed.groupBy("leaf").count().collect()}
+    sizes = np.zeros(len(tree.leaves), np.int64)
+    for r in indexed.groupBy("leaf").count().collect():
+        sizes[r["leaf"]] = r["count"]
     first, bins, filled = np.zeros(len(tree.leaves), int), np.ones(len(tree.leaves), int), 0
     last = 0
     for leaf in range(len(tree.leaves)):
-        size = sizes.get(leaf, 0)
+        size = int(sizes[leaf])
         if filled and filled + size > BIN_ROWS:
             last, filled = last + 1, 0
         first[leaf], bins[leaf] = last, max(1, math.ceil(size / BIN_ROWS))
@@ -159,10 +171,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20) -> DataFrame:
         for frame in batches:
             for at in range(0, len(frame), 1024):
                 part = frame.iloc[at:at + 1024]
-                leaves = tree.visit(matrix(part["embedding"]), visits)
+                leaves = tree.visit(matrix(part["embedding"]), visits, sizes, top + 1)
                 goes = np.zeros((len(part), last + 1), bool)
+                at_query, leaf = _pairs(leaves)
                 for more in range(bins.max()):
-                    goes[np.arange(len(part))[:, None], first[leaves] + np.minimum(more, bins[leaves] - 1)] = True
+                    goes[at_query, first[leaf] + np.minimum(more, bins[leaf] - 1)] = True
                 q, to = np.nonzero(goes)
                 out = part.iloc[q].assign(leaves=[leaves[i] for i in q], bin=to)
                 yield out.assign(block=out["vec_id"].to_numpy() // 20 % blocks)
@@ -171,7 +184,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20) -> DataFrame:
         if not len(asked) or not len(rows):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         seen = np.zeros((len(asked), len(tree.leaves)), bool)
-        seen[np.arange(len(asked))[:, None], np.stack(asked["leaves"].to_numpy())] = True
+        seen[_pairs(asked["leaves"].to_list())] = True
         leaf, ids, row_ids = rows["leaf"].to_numpy(), asked["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
         q, r, score = best_matches(
             matrix(asked["embedding"]), ids, matrix(rows["embedding"]), row_ids, top, lambda i, j: seen[i:j][:, leaf]

@@ -30,6 +30,20 @@ def test_nearest_vectors(spark):
     assert len(found) == 15 and hits / 75 >= 0.9
 
 
+def test_small_tight_clusters_still_give_every_neighbour(spark):
+    """Some clusters hold fewer vectors than a query is owed, so it must look into others."""
+    rows = np.repeat(20 * np.eye(8)[:6], [104, 104, 104, 104, 1, 1], axis=0)
+    rows += np.random.default_rng(2).normal(size=rows.shape) * 0.3
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found: dict[int, list] = {}
+    for r in nearest.nearest(table, table, top=20).collect():
+        found.setdefault(r["query_id"], []).append((r["rank"], -r["score"], r["vec_id"]))
+    assert len(found) == 418 and all(sorted(x[0] for x in f) == list(range(1, 21)) for f in found.values())
+    assert all([x[1:] for x in sorted(f)] == sorted(x[1:] for x in f) for f in found.values())
+    few = table.where("vec_id < 9")
+    assert nearest.nearest(few, few, top=20).count() == 72
+
+
 def test_vector_links(spark):
     rows, table = _vectors(spark)
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
