@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.llm.rows import read, text_slices, with_fields
+from marquee.llm.rows import apart_from, read, text_slices, with_fields
 from marquee.llm.text_bytes import joined, letter_texts
 
 WINDOW = 256
@@ -183,6 +183,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return scored.select("doc_id", fold(4, 2).alias("held_out"), "lang_pred", "score")
 
 
+@apart_from("doc_id", "text", "lang")
 def known_language_documents(docs: DataFrame, least: float = 0.4) -> DataFrame:
     """``docs`` without those in which no learnt language reaches ``least`` probability."""
     network = train_languages(docs, ~fold(4, 2) & F.col("doc_id").isNotNull())

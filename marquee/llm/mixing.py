@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.rows import read, stage, with_row_place
+from marquee.llm.rows import apart_from, read, stage, with_row_place
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK = 2048
@@ -147,6 +147,7 @@ def _fly(level: DataFrame) -> DataFrame:
     )
 
 
+@apart_from("doc_id", "text", "source")
 def mixed_documents(docs: DataFrame, weights=WEIGHTS) -> DataFrame:
     """``docs`` with every document repeated, or left out, as the mix says."""
     placed = with_row_place(docs)

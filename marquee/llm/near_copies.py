@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
-from marquee.llm.rows import read, stage, text_slices, with_row_place
+from marquee.llm.rows import apart_from, read, stage, text_slices, with_row_place
 from marquee.llm.text_bytes import joined, letter_texts, mixed, words
 
 SHINGLE = 5
@@ -336,6 +336,7 @@ def near_copies(docs: DataFrame, least: float = SIMILARITY, text: str = "text")
     )
 
 
+@apart_from("doc_id", "text")
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies."""
     placed = with_row_place(docs)

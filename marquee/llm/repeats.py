@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.llm.rows import read, stage, text_slices, with_fields, with_row_place
+from marquee.llm.rows import apart_from, read, stage, text_slices, with_fields, with_row_place
 from marquee.llm.text_bytes import prefix_hashes, raw_bytes, span_hashes
 from marquee.llm.transforms import repeated_strings, transform
 
@@ -231,6 +231,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, whol
     return listed.mapInArrow(remove, with_fields(listed, *fields)).drop("_spans")
 
 
+@apart_from("text", "n_chars")
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated strings cut from ``text``; ``n_chars`` follows if there is one.
 

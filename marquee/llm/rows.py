@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +40,24 @@ def with_fields(df: DataFrame, *fields: T.StructField) -> T.StructType:
     return T.StructType([*df.schema.fields, *fields])
 
 
+def apart_from(*used: str):
+    """Let a function of documents name its working columns freely.
+
+    It sees only the columns ``used`` under their names. All of the caller's columns, whatever they are
+    called, come back as they were but for what the function does to those it uses.
+    """
+    def wrap(work):
+        @functools.wraps(work)
+        def run(docs: DataFrame, *args, **options) -> DataFrame:
+            names = {c: c if c in used else f"_own{i}" for i, c in enumerate(docs.columns)}
+            done = work(docs.withColumnsRenamed(names), *args, **options)
+            return done.select(*[F.col(now).alias(c) for c, now in names.items()])
+
+        return run
+
+    return wrap
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet into the session's shared run folder and return the stored rows.
 
