@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import month_start
 from marquee.operators.files import add_rows, read_files, rewrite_matching
 from marquee.operators.relational import join_spread, latest_match
-from marquee.plans import catalog, deletes, facts, ingest, reports
+from marquee.plans import analytics, catalog, deletes, facts, ingest, reports
 from marquee.sources.schemas import table_specs
 from marquee.sources.tables import read_table, table_path
 
@@ -120,3 +120,13 @@ def test_rejected_rentals_and_payments_keep_their_reasons(spark, tables, tmp_pat
         assert {r[f"{table}_id"] for r in job(spark, root, out).collect()} == kept
         quarantine = spark.read.parquet(table_path(ingest.current_run(spark, out, table), f"{table}_quarantine"))
         assert {r[f"{table}_id"]: r["reason"] for r in quarantine.collect()} == reasons
+
+
+def test_categories_of_one_name_share_a_revenue_row(spark, tables):
+    root = tables(
+        category=[{"category_id": i, "name": "Drama"} for i in (1, 2)],
+        film_category=[{"film_id": f, "category_id": c} for f, c in ((1, 1), (2, 2), (2, 1))],
+        inventory=[{"inventory_id": i, "film_id": i} for i in (1, 2)],
+        rental=[{"rental_id": i, "inventory_id": i} for i in (1, 2)],
+        payment=[{"payment_id": i, "rental_id": i, "amount": Decimal(i), "payment_date": NOON} for i in (1, 2)])
+    assert [tuple(r) for r in analytics.category_revenue(spark, root).collect()] == [("Drama", 2017, Decimal(5), 5 / 3)]
