@@ -15,6 +15,7 @@ from marquee.plans import (
     integrity_jobs,
     maintenance,
     reports,
+    search,
     social,
     threads,
 )
@@ -64,9 +65,11 @@ def registry() -> dict[str, Job]:
                  "ingest_comment_export"):
         jobs[name] = getattr(ingest, name)
     for name in ("build_rental_facts", "store_peak_days", "staff_store_mismatch", "film_demand_by_category_month",
-                 "copy_idle_periods", "reconcile_unlinked_payments"):
+                 "copy_idle_periods", "reconcile_unlinked_payments", "store_copies_out_daily"):
         jobs[name] = getattr(facts, name)
-    for name in ("home_timelines", "follow_suggestions", "load_social_schema", "social_delete_user"):
+    for name in ("home_timelines", "follow_suggestions", "load_social_schema", "social_delete_user",
+                 "merge_duplicate_accounts", "account_influence"):
         jobs[name] = getattr(social, name)
+    jobs["build_film_documents"] = search.build_film_documents
     jobs["stock_new_films"] = catalog.stock_new_films
     return jobs

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.columns import add_days, fractional_days_between, month_start, whole_days_between
 from marquee.operators.relational import latest_match, rows_at_max
@@ -198,3 +199,92 @@ def reconcile_unlinked_payments(spark: SparkSession, root: str) -> DataFrame:
     matched = latest_match(stray, unpaid, "customer_id", "payment_date", ["rental_date", "rental_id"],
                            month_start)
     return matched.select("payment_id", "customer_id", "payment_date", "rental_id", "rental_date")
+
+
+STORE_COPIES_OUT_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT r.rental_id, r.inventory_id, i.store_id, r.rental_date, r.return_date
+           FROM rental r JOIN inventory i ON i.inventory_id = r.inventory_id
+           WHERE r.return_date IS NULL OR r.return_date >= r.rental_date),
+     held AS (SELECT *, coalesce(return_date, (SELECT min(n.rental_date) FROM r n WHERE n.inventory_id = r.inventory_id
+                     AND n.rental_date > r.rental_date), TIMESTAMP '9999-01-01') AS until FROM r),
+     days AS (SELECT store_id, CAST(unnest(generate_series(min(CAST(rental_date AS DATE)), max(CAST(rental_date AS DATE)),
+                     INTERVAL 1 DAY)) AS DATE) AS day FROM r GROUP BY store_id),
+     away AS (SELECT d.store_id, d.day, count(DISTINCT h.inventory_id) AS copies_out FROM days d JOIN held h
+              ON h.store_id = d.store_id AND h.rental_date < d.day + INTERVAL 1 DAY AND h.until >= d.day + INTERVAL 1 DAY
+              GROUP BY 1, 2)
+SELECT d.store_id, d.day, (SELECT count(*) FROM inventory i WHERE i.store_id = d.store_id) AS copies_held,
+       coalesce(a.copies_out, 0) AS copies_out
+FROM days d LEFT JOIN away a ON a.store_id = d.store_id AND a.day = d.day
+"""
+
+
+def store_copies_out_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Copies that each store holds and has out with renters at the end of every day.
+
+    A rental covers the midnights from its start up to its return, one without a return up to the copy's next
+    rental. Of each rental only the days count that no earlier rental of the copy covers; they are added up
+    as one copy leaving and one coming back, so that no rental is spread out into days.
+    """
+    rentals = unique_rentals(read_table(spark, root, "rental"), "inventory_id", "rental_date", "return_date")
+    copies = read_table(spark, root, "inventory").select("inventory_id", "store_id")
+    starts = rentals.where(F.coalesce(F.col("return_date") >= F.col("rental_date"), F.lit(True))).groupBy(
+        "inventory_id", "rental_date").agg(F.max("return_date").alias("back"), F.bool_or(F.isnull("return_date")).alias("open"))
+    order = Window.partitionBy("inventory_id").orderBy("rental_date")
+    following = F.coalesce(F.lead("rental_date").over(order), F.lit("9999-01-01").cast("timestamp_ntz"))
+    spans = starts.select(
+        "inventory_id", "rental_date", F.to_date("rental_date").alias("day"),
+        F.to_date(F.greatest("back", F.when(F.col("open"), following))).alias("until"))
+    covered = F.max("until").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("leaves", F.greatest("day", covered)).join(copies, "inventory_id")
+    moves = F.when(F.col("leaves") < F.col("until"), F.array(
+        F.struct(F.col("leaves").alias("day"), F.lit(1).alias("n")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("n"))))
+    moved = spans.select("store_id", F.explode(moves).alias("move")).groupBy("store_id", "move.day").agg(F.sum("move.n").alias("n"))
+    held = copies.groupBy("store_id").agg(F.count("*").alias("copies_held"))
+    days = spans.groupBy("store_id").agg(F.min("day").alias("first"), F.max("day").alias("last")).join(held, "store_id").select(
+        "store_id", "copies_held", F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.partitionBy("store_id").orderBy("day")
+    return days.join(moved, ["store_id", "day"], "left").select(
+        "store_id", "day", "copies_held", F.sum(F.coalesce("n", F.lit(0))).over(so_far).alias("copies_out"))
+
+
+def store_facts_by_month(facts: DataFrame, path: str) -> DataFrame:
+    """Write rental facts into one folder per month of rental; returns these as rows (``month``, ``path``)."""
+    by_month = facts.withColumn("month", month_start("rental_date"))
+    by_month.hint("rebalance", "month").write.partitionBy("month").parquet(path)
+    months = facts.sparkSession.read.parquet(path).select(F.col("month").cast("date").alias("month")).distinct()
+    return months.withColumn("path", F.concat(F.lit(f"{path}/month="), F.col("month").cast("string")))
+
+
+def read_facts(spark: SparkSession, months: DataFrame, schema: T.StructType) -> DataFrame:
+    """The rental facts stored in the folders that ``months`` lists."""
+    paths = [m["path"] for m in months.collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def refresh_rental_facts(spark: SparkSession, root: str, months: DataFrame, out: str | None = None) -> DataFrame:
+    """Bring stored facts up to date with the tables in ``root``, writing only months that differ.
+
+    ``months`` lists the stored folders as ``store_facts_by_month`` returns them. The new list, in which the
+    folders of all other months stay, is written to ``fact_months`` in the output folder. Returns the facts
+    of each month and how many of them are new or have changed.
+    """
+    folder = job_dir(spark, "refresh_rental_facts", out)
+    tables = [read_table(spark, root, n) for n in ("rental", "payment", "inventory", "film")]
+    fresh = rental_facts(*tables)
+    old = read_facts(spark, months, fresh.schema)
+    by_month = lambda facts, name: facts.select(
+        "rental_id", month_start("rental_date").alias("month"), F.struct(*fresh.columns).alias(name))
+    both = by_month(fresh, "now").join(by_month(old, "before"), ["rental_id", "month"], "full")
+    new, gone = F.isnull("before"), F.isnull("now")
+    counts = write_table(both.groupBy("month").agg(
+        F.count_if(~gone).alias("facts"), F.count_if(new).alias("added"),
+        F.count_if(~new & ~gone & (F.col("now") != F.col("before"))).alias("changed"), F.count_if(gone).alias("gone"),
+    ), table_path(folder, "month_counts"))
+    touched = [r["month"] for r in counts.where("added + changed + gone > 0").collect()]
+    kept = months.where(~F.col("month").isin(touched))
+    if touched:
+        rentals = tables[0].where(
+            (F.col("rental_date") >= F.lit(min(touched)).cast("timestamp_ntz")) & month_start("rental_date").isin(touched))
+        kept = kept.unionByName(store_facts_by_month(rental_facts(rentals, *tables[1:]), table_path(folder, "rental_facts")))
+    write_table(kept, table_path(folder, "fact_months"))
+    return counts.where("facts > 0").select("month", "facts", "added", "changed")

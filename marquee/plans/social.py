@@ -10,6 +10,7 @@ from marquee.operators.graph import descendants
 from marquee.operators.loading import screen_rows
 from marquee.operators.relational import join_spread
 from marquee.plans.common import job_dir
+from marquee.session import cut_lineage
 from marquee.sources.social import social_specs
 from marquee.sources.tables import table_path, write_table
 
@@ -192,3 +193,107 @@ def social_delete_user(spark: SparkSession, root: str, user_id: int | None = Non
         kept = write_table(rows, table_path(folder, name)).count()
         counts.append((name, tables[name].count() - kept, kept))
     return spark.createDataFrame(counts, "table_name string, rows_deleted bigint, rows_left bigint")
+
+
+MERGE_DUPLICATE_ACCOUNTS_SQL = """
+WITH m AS (SELECT user_id, min(user_id) OVER (PARTITION BY email) AS keep FROM user_account),
+ gone AS (SELECT user_id, keep FROM m WHERE user_id <> keep),
+ f AS (SELECT coalesce(a.keep, follower_user_id) AS a, coalesce(b.keep, followed_user_id) AS b,
+              a.keep IS NOT NULL OR b.keep IS NOT NULL AS moved
+       FROM follow LEFT JOIN gone a ON a.user_id = follower_user_id LEFT JOIN gone b ON b.user_id = followed_user_id),
+ moved AS (SELECT DISTINCT a, b FROM f WHERE moved AND a <> b
+           AND NOT EXISTS (SELECT 1 FROM f o WHERE NOT o.moved AND o.a = f.a AND o.b = f.b)),
+ n AS (
+  SELECT 'user_account' AS table_name, 0 AS changed, (SELECT count(*) FROM gone) AS removed, (SELECT count(*) FROM m) AS total
+  UNION ALL SELECT 'post', (SELECT count(*) FROM post WHERE user_id IN (SELECT user_id FROM gone)), 0, (SELECT count(*) FROM post)
+  UNION ALL SELECT 'post_comment', (SELECT count(*) FROM post_comment WHERE user_id IN (SELECT user_id FROM gone)), 0,
+                   (SELECT count(*) FROM post_comment)
+  UNION ALL SELECT 'follow', (SELECT count(*) FROM moved),
+                   (SELECT count(*) FROM f WHERE moved) - (SELECT count(*) FROM moved), (SELECT count(*) FROM f))
+SELECT table_name, changed AS rows_changed, removed AS rows_removed, total - removed AS rows_left FROM n
+"""
+
+
+def _renamed(table: DataFrame, merges: DataFrame, *references: str) -> DataFrame:
+    """Let ``references`` name the surviving accounts; ``_moved`` marks the rows in which one did not."""
+    renamed = table.withColumn("_moved", F.lit(False))
+    for c in references:
+        survivors = merges.select(F.col("user_id").alias("_old"), F.col("survivor_id").alias("_new"))
+        renamed = renamed.join(survivors, F.col(c) == F.col("_old"), "left").withColumns(
+            {"_moved": F.col("_moved") | F.col("_new").isNotNull(), c: F.coalesce("_new", c)}).drop("_old", "_new")
+    return renamed
+
+
+def merge_duplicate_accounts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge accounts with exactly the same email into the one with the lowest id.
+
+    Posts, comments and follows move to it. A follow that has moved is dropped if it now follows itself or
+    repeats another; the latest of several moved ones stays. Accounts without an email stay apart. Writes the
+    four tables and ``account_merges``, which says where each removed account went.
+    """
+    folder = job_dir(spark, "merge_duplicate_accounts", out)
+    tables = {n: read_social(spark, root, n) for n in ("user_account", "post", "post_comment", "follow")}
+    accounts = tables["user_account"]
+    first = accounts.groupBy("email").agg(F.min("user_id").alias("survivor_id"))
+    merges = write_table(accounts.join(first, "email").where("user_id != survivor_id").select("user_id", "survivor_id").distinct(),
+                         table_path(folder, "account_merges"))
+    kept = {"user_account": accounts.join(merges, "user_id", "left_anti").withColumn("_moved", F.lit(False))}
+    for name in ("post", "post_comment"):
+        kept[name] = _renamed(tables[name], merges, "user_id")
+    pair = ["follower_user_id", "followed_user_id"]
+    follows = _renamed(tables["follow"], merges, *pair)
+    as_before = follows.where("NOT _moved")
+    latest = F.max(F.struct("created_at", *[c for c in follows.columns if c not in ("created_at", *pair)]))
+    moved = follows.where(f"_moved AND {pair[0]} != {pair[1]}").groupBy(*pair).agg(latest.alias("row")).select(*pair, "row.*")
+    kept["follow"] = as_before.unionByName(moved.join(as_before, pair, "left_anti"))
+    counts = []
+    for name, rows in kept.items():
+        changed = write_table(rows.where("_moved").drop("_moved"), table_path(folder, f"{name}_moved"))
+        rest = rows.where("NOT _moved").drop("_moved")
+        left = write_table(rest.unionByName(changed), table_path(folder, name)).count()
+        counts.append((name, changed.count(), tables[name].count() - left, left))
+    return spark.createDataFrame(counts, "table_name string, rows_changed bigint, rows_removed bigint, rows_left bigint")
+
+
+def influence(accounts: DataFrame, follows: DataFrame, keep: float = 0.85, within: float = 0.005) -> DataFrame:
+    """PageRank of every ``user_id`` over ``follows`` (``reader``, ``author``), each value to ``within`` of itself.
+
+    Every account starts with an equal share of ``1 - keep`` and hands on ``keep`` of what came in last, in equal
+    parts to those it follows or, if there are none, to all. Values are the sum of all that ever comes in.
+    If what comes in shrinks between ``low`` and ``high`` times in a round at every account, all that is
+    still to come lies between the sums of these two series. The middle is added as soon as they are close.
+    """
+    ids = accounts.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    known = follows.join(ids.withColumnRenamed("user_id", "reader"), "reader", "left_semi").join(
+        ids.withColumnRenamed("user_id", "author"), "author", "left_semi")
+    links = cut_lineage(known.select("reader", "author"))
+    n = ids.count()
+    share = (1 - keep) / max(n, 1)
+    state = cut_lineage(ids.join(links.groupBy(F.col("reader").alias("user_id")).agg(F.count("*").alias("follows")), "user_id", "left")
+                        .withColumns({"last": F.lit(share), "total": F.lit(share)}))
+    idle = F.sum(F.when(F.isnull("follows"), F.col("last")))
+    left_over = state.agg(idle).first()[0] or 0.0
+    rounds = 1
+    while n:
+        given = state.where("follows > 0").select(F.col("user_id").alias("reader"), (F.col("last") / F.col("follows")).alias("part"))
+        received = links.join(given, "reader").groupBy(F.col("author").alias("user_id")).agg(F.sum("part").alias("got"))
+        now = keep * (F.coalesce("got", F.lit(0.0)) + F.lit(left_over / n))
+        state = cut_lineage(state.join(received, "user_id", "left").select(
+            "user_id", "follows", now.alias("last"), (F.col("total") + now).alias("total"),
+            F.when(F.col("last") > 0, now / F.col("last")).alias("shrinks")))
+        rounds += 1
+        left_over, low, high, most = state.agg(
+            idle, F.min("shrinks"), F.max("shrinks"), F.max(F.col("last") / F.col("total"))).first()
+        left_over = left_over or 0.0
+        if high < 1 and (high / (1 - high) - low / (1 - low)) / 2 * most <= within:
+            to_come = (high / (1 - high) + low / (1 - low)) / 2
+            return state.select("user_id", (F.col("total") + to_come * F.col("last")).alias("influence"))
+        # All later rounds together add at most this share, however unevenly things shrink.
+        if most * rounds <= within:
+            break
+    return state.select("user_id", F.col("total").alias("influence"))
+
+
+def account_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Score every account by its followers and by how influential these are themselves."""
+    return influence(read_social(spark, root, "user_account"), accepted_follows(read_social(spark, root, "follow")))

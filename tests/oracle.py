@@ -28,6 +28,8 @@ def _norm(v):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.01")) if v == v else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
