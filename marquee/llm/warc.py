@@ -2,8 +2,8 @@
 
 Captures are grouped by payload digest, the capture with the smallest page id of each payload is
 written as a full response and every other one as a revisit record that names it. The archives are
-ordinary gzipped WARC files. Reading them back resolves each revisit to the content of its response, and
-archives that exist already can be deduplicated in the same way.
+ordinary gzipped WARC files. Reading them back resolves each revisit to the content of its response.
+Archives that exist already, whoever wrote them, can be deduplicated in the same way.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.rows import read
+from marquee.llm.rows import read, stage
 from marquee.session import new_run_dir
 
 _EOL = "\r\n"
@@ -30,6 +30,7 @@ _RECORDS_PER_FILE = 20_000
 _BATCH_BYTES = 4 << 20
 _UNKNOWN = "urn:unknown"
 _FIELDS = {
+    "record_id": ("string", pa.string()), "original_id": ("string", pa.string()),
     "page_id": ("long", pa.int64()), "record_type": ("string", pa.string()), "refers_to": ("long", pa.int64()),
     "payload_bytes": ("long", pa.int64()), "payload_digest": ("string", pa.string()), "url": ("string", pa.string()),
     "date": ("string", pa.string()), "payload": ("binary", pa.binary()),
@@ -66,8 +67,8 @@ def mark_revisits(pages: DataFrame, page_id: str = "page_id", payload: str = "ht
     return joined.withColumn("refers_to", F.when(other, F.col("_original"))).drop(*originals.columns)
 
 
-def _record(page_id: Column, url: Column, payload: Column, date: Column) -> Column:
-    """Text of one WARC record without the two line ends that close it."""
+def _record(page_id: Column, url: Column, payload: Column, date: Column, scheme: str) -> Column:
+    """Text of one WARC record without the two line ends that close it; ``scheme`` precedes every id."""
     target = F.regexp_replace(F.coalesce(url, F.lit(_UNKNOWN)), r"[\s\p{Cntrl}]", "%20")
     name = F.coalesce(page_id.cast("string"), F.lit("null"))
     revisit = F.col("refers_to").isNotNull()
@@ -75,13 +76,13 @@ def _record(page_id: Column, url: Column, payload: Column, date: Column) -> Colu
     block = F.when(revisit, http).otherwise(F.concat(http, F.coalesce(payload.cast("string"), F.lit(""))))
     original = F.concat(
         F.lit(f"WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest{_EOL}"),
-        F.lit(f"WARC-Refers-To: <{_RECORD_ID}"), F.col("refers_to").cast("string"), F.lit(f">{_EOL}"),
+        F.lit(f"WARC-Refers-To: <{scheme}"), F.col("refers_to").cast("string"), F.lit(f">{_EOL}"),
     )
     return F.concat(
         F.lit(f"WARC/1.1{_EOL}WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit(f"{_EOL}WARC-Record-ID: <{_RECORD_ID}"), name,
+        F.lit(f"{_EOL}WARC-Record-ID: <{scheme}"), name,
         F.lit(f">{_EOL}WARC-Date: "), date, F.lit(f"{_EOL}WARC-Target-URI: "), target,
-        F.lit(f"{_EOL}WARC-Payload-Digest: sha1:"), F.col("payload_digest"), F.lit(_EOL),
+        F.coalesce(F.concat(F.lit(f"{_EOL}WARC-Payload-Digest: sha1:"), "payload_digest"), F.lit("")), F.lit(_EOL),
         F.when(revisit, original).otherwise(""),
         F.lit(f"Content-Type: application/http;msgtype=response{_EOL}Content-Length: "),
         F.octet_length(block).cast("string"), F.lit(_EOL + _EOL), block,
@@ -94,36 +95,40 @@ def write_archives(
 ) -> None:
     """Write marked captures (see ``mark_revisits``) as gzipped WARC files into the folder ``path``.
 
-    A record ends with two line ends, which is the separator that the text writer puts after a row.
+    Ids that are strings are complete record ids. A record ends with two line ends, which is the separator
+    that the text writer puts after a row.
     """
-    record = _record(F.col(page_id), F.col(url), F.col(payload), date if isinstance(date, Column) else F.lit(date))
+    scheme = "" if marked.schema[page_id].dataType.typeName() == "string" else _RECORD_ID
+    record = _record(F.col(page_id), F.col(url), F.col(payload), date if isinstance(date, Column) else F.lit(date), scheme)
     marked.select(record.alias("value")).write.option("lineSep", _EOL * 2).option(
         "maxRecordsPerFile", _RECORDS_PER_FILE
     ).option("compression", "gzip").text(path)
 
 
 def _parse(stream) -> tuple[dict[str, str], bytes] | None:
-    """Headers and block of the next record of a binary stream."""
-    if not (line := stream.readline()):
+    """Headers (names in lower case) and block of the next record of a binary stream."""
+    if not stream.readline():
         return None
     headers = {}
     while (line := stream.readline().rstrip(b"\r\n")):
-        key, _, value = line.decode().partition(": ")
-        headers[key] = value
-    block = stream.read(int(headers["Content-Length"]))
+        key, _, value = line.decode(errors="replace").partition(":")
+        headers[key.lower()] = value.strip()
+    block = stream.read(int(headers["content-length"]))
     stream.read(4)
     return headers, block
 
 
-def _page_id(value: str | None) -> int | None:
-    found = re.fullmatch(rf"<{_RECORD_ID}(-?\d+)>", value or "")
+def _page_id(record_id: str | None) -> int | None:
+    found = re.fullmatch(rf"{_RECORD_ID}(-?\d+)", record_id or "")
     return int(found[1]) if found else None
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the archives in ``path``; size and digest come from the stored payloads.
+    """Responses and revisits of the archives in ``path``; size and digest come from the stored payloads.
 
-    A revisit has no payload of its own: payload and size are null and its digest is the one it names.
+    A revisit has no payload of its own: payload and size are null and its digest is the one it names, or
+    null. ``record_id`` and ``original_id`` are the ids as stored; ``page_id`` and ``refers_to`` are null where
+    these are not ids of pages. Records that hold no capture, such as ``warcinfo``, are passed over.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
 
@@ -140,16 +145,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 rows, held = [], 0
                 while record := _parse(stream):
                     headers, block = record
+                    kind = headers["warc-type"]
+                    if kind not in ("response", "revisit"):
+                        continue
                     payload = block.partition(b"\r\n\r\n")[2]
-                    revisit = headers["WARC-Type"] == "revisit"
-                    digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
+                    revisit = kind == "revisit"
+                    digest = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
                     if not revisit:
                         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                    own, original, url = (
+                        None if value == _UNKNOWN else value for value in (
+                            (headers.get(name) or _UNKNOWN).strip("<>")
+                            for name in ("warc-record-id", "warc-refers-to", "warc-target-uri")))
                     rows.append((
-                        _page_id(headers["WARC-Record-ID"]), headers["WARC-Type"],
-                        _page_id(headers.get("WARC-Refers-To")), None if revisit else len(payload), digest,
-                        None if headers["WARC-Target-URI"] == _UNKNOWN else headers["WARC-Target-URI"],
-                        headers["WARC-Date"], None if revisit else payload,
+                        own, original, _page_id(own), kind, _page_id(original), None if revisit else len(payload), digest,
+                        url, headers.get("warc-date"), None if revisit else payload,
                     ))
                     held += len(payload)
                     if held > _BATCH_BYTES:
@@ -162,28 +172,37 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give every revisit the payload, and its size, of the response that it refers to."""
-    contents = (
-        records.where("record_type = 'response'")
-        .groupBy(F.col("payload_digest").alias("_digest"))
-        .agg(F.max("payload_bytes").alias("_bytes"), F.first("payload").alias("_payload"))
-    )
-    revisits = records.where("record_type = 'revisit'").join(contents, F.col("payload_digest") == F.col("_digest"))
-    return records.where("record_type = 'response'").unionByName(
-        revisits.withColumns({"payload_bytes": F.col("_bytes"), "payload": F.col("_payload")}).drop(*contents.columns)
-    )
+    """Give every revisit the payload, and its size, of a response with the digest that it names.
+
+    Both stay null where ``records`` have no such response. ``payload`` may be left out of ``records``.
+    """
+    given = [c for c in ("payload_bytes", "payload") if c in records.columns]
+    responses = F.col("record_type") == "response"
+    contents = records.where(responses).groupBy(F.col("payload_digest").alias("_digest")).agg(
+        *[F.first(c).alias(f"_{c}") for c in given])
+    revisits = records.where(~responses).join(contents, F.col("payload_digest") == F.col("_digest"), "left")
+    return records.where(responses).unionByName(
+        revisits.withColumns({c: F.col(f"_{c}") for c in given}).drop(*contents.columns))
 
 
 def deduplicate_archives(spark: SparkSession, source: str, path: str) -> None:
-    """Write the captures of the archives in ``source`` into the folder ``path``, equal payloads once."""
-    captures = resolve_revisits(read_archives(spark, source)).drop("record_type")
-    write_archives(mark_revisits(captures, payload="payload"), path, payload="payload", date=F.col("date"))
+    """Write the captures of the archives in ``source`` into the folder ``path``, equal payloads once.
+
+    Of captures with equal payloads the one with the smallest record id keeps it. Revisits of responses that
+    are in none of the archives stay revisits of these. Headers are written anew, with the captures' own ids,
+    addresses and dates; captures without an id or a date get a placeholder.
+    """
+    captures = stage(resolve_revisits(read_archives(spark, source)), "captures").drop("refers_to")
+    here = F.col("payload").isNotNull()
+    marked = mark_revisits(captures.where(here), "record_id", "payload")
+    elsewhere = captures.where(~here).withColumn("refers_to", F.coalesce("original_id", F.lit(_UNKNOWN)))
+    date = F.coalesce("date", F.lit("1970-01-01T00:00:00Z"))
+    write_archives(marked.unionByName(elsewhere), path, "record_id", payload="payload", date=date)
 
 
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as deduplicated archives, read them back and report every record."""
     path = new_run_dir(spark, "archives")
     write_archives(mark_revisits(read(spark, root, "pages").select("page_id", "url", "html")), path)
-    return resolve_revisits(read_archives(spark, path)).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
-    )
+    records = stage(read_archives(spark, path).drop("payload"), "archive_records")
+    return resolve_revisits(records).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

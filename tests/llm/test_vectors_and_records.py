@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
+import hashlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -119,3 +123,47 @@ def test_best_branch_becomes_a_transcript(spark):
     assert row["learnt"] == "high <|im_start|>"
     span = row["loss"][0]
     assert row["formatted"][span["start"]:span["start"] + span["length"]] == "high <\\|im_start|>"
+
+
+def _foreign_record(kind: str, name: str, body: str, *more: str) -> bytes:
+    """A record as other writers store it; made up for the test."""
+    block = body.encode()
+    lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID: <urn:uuid:{name}>", *more, f"Content-Length: {len(block)}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers_keep_every_capture(spark, tmp_path):
+    http = "HTTP/1.1 200 OK\r\n\r\n"
+    lost = "A" * 32
+    records = [
+        _foreign_record("warcinfo", "info", "software: made up"),
+        _foreign_record("response", "b", http + "same", "WARC-Target-URI: http://b", "WARC-Date: 2021-01-01T00:00:00Z"),
+        _foreign_record("response", "a", http + "same", "WARC-Target-URI:http://a"),
+        _foreign_record("request", "r", "GET / HTTP/1.1\r\n\r\n"),
+        _foreign_record("revisit", "c", http, f"WARC-Payload-Digest: sha1:{lost}", "WARC-Refers-To: <urn:uuid:gone>"),
+        _foreign_record("revisit", "d", http, "WARC-Target-URI: http://d"),
+    ]
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "x.warc.gz").write_bytes(b"".join(gzip.compress(r) for r in records))
+    warc.deduplicate_archives(spark, str(tmp_path / "old"), str(tmp_path / "new"))
+    rows = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "new"))).collect()
+    found = {r["record_id"].removeprefix("urn:uuid:"): r for r in rows}
+    assert {i: (r["record_type"], r["original_id"]) for i, r in found.items()} == {
+        "a": ("response", None), "b": ("revisit", "urn:uuid:a"), "c": ("revisit", "urn:uuid:gone"), "d": ("revisit", None)}
+    assert bytes(found["b"]["payload"]) == b"same" and found["b"]["date"] == "2021-01-01T00:00:00Z"
+    assert found["c"]["payload"] is None and found["c"]["payload_digest"] == lost and found["d"]["payload_digest"] is None
+
+
+def test_page_records_match_a_plain_computation(spark, tmp_path):
+    texts = {4: "x", 2: "x", 9: None, 7: "", 5: "ü" * 3000, 6: "alone", 11: "x"}
+    table = spark.createDataFrame([(i, "u", t) for i, t in texts.items()], "page_id long, url string, html string")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+    expected = set()
+    for i, text in texts.items():
+        body = (text or "").encode()
+        first = min(j for j, other in texts.items() if (other or "").encode() == body)
+        digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+        expected.add((i, len(body), digest, "response" if first == i else "revisit", None if first == i else first))
+    assert {tuple(r) for r in warc.archive_pages(spark, str(tmp_path)).collect()} == expected
+    table.limit(0).write.parquet(str(tmp_path / "none" / "pages.parquet"))
+    assert warc.archive_pages(spark, str(tmp_path / "none")).isEmpty()
