@@ -12,16 +12,15 @@ Design notes for large inputs:
 * Payment deduplication keeps one state entry per payment id (no watermark, because late rows must
   be kept and a copy may arrive at any time); use the RocksDB state store provider at scale.
 * The rental upsert keeps the current version per rental id as aggregation state and writes only
-  the keys a batch changed; the table is the latest version per key over those writes.
-* Daily store revenue enriches deduplicated payments by joining a rental -> store lookup that is
-  stored once, bucketed on rental_id (so a batch shuffles only its own payments), and writes one
-  partial sum per (store, day) per batch; the result table sums the partials, so late payments land
-  in their own day without state or watermarks.
+  the keys a batch changed. ``compact_rentals`` merges them into a table with one row per rental, and
+  readers then merge only the batches after it.
+* Daily store revenue joins the stream of payments with the stream of rentals. Whichever of the two
+  comes first waits in state, so a payment counts as soon as both are there, in its own day. Each batch
+  writes one partial sum per (copy, day); stores are looked up when the totals are read.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.integrity import failing
-from marquee.operators.relational import dedupe_copies
-from marquee.session import new_run_dir
 from marquee.sources.schemas import comment_rules, table_specs
 
 
@@ -126,75 +123,71 @@ def rental_upsert_stream(spark: SparkSession, source_dir: str, table_dir: str, c
     return _start(writer, trigger)
 
 
-def read_rentals(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current rental table: the latest version per rental id over all batch writes."""
+def _latest_versions(rows: DataFrame) -> DataFrame:
     cols = table_specs()["rental"].columns
-    rows = spark.read.parquet(table_dir).drop("_batch")
     packed = F.struct(*[F.col(c) for c in ["last_update"] + [c for c in cols if c != "last_update"]])
-    return rows.groupBy("rental_id").agg(F.max(packed).alias("_v")).select(
-        *[F.col("_v")[c].alias(c) for c in cols])
+    return rows.groupBy("rental_id").agg(F.max(packed).alias("_v")).select(*[F.col("_v")[c].alias(c) for c in cols])
 
 
-def rental_store_lookup(spark: SparkSession, rental: DataFrame, inventory: DataFrame,
-                        buckets: int | None = None) -> DataFrame:
-    """rental_id -> store_id for rentals whose copy is known, stored once for this run as a table
-    bucketed and sorted on rental_id.
+def _versions(spark: SparkSession, table_dir: str, base: str | None) -> DataFrame:
+    """The rows of ``base``, if given, and of all batches written after it."""
+    changes = spark.read.parquet(table_dir)
+    if base is None:
+        return changes
+    merged = spark.read.parquet(base)
+    through = merged.agg(F.max("_batch")).first()[0]
+    return merged.unionByName(changes if through is None else changes.where(F.col("_batch") > through))
 
-    A stream-static join would otherwise deduplicate rentals, join inventory and shuffle the
-    result again for every micro-batch; against the bucketed table each batch shuffles only its
-    own new payments. The lookup is a snapshot taken when the stream starts.
+
+def read_rentals(spark: SparkSession, table_dir: str, base: str | None = None) -> DataFrame:
+    """The current rental table: the latest version per rental id.
+
+    With ``base``, a folder written by ``compact_rentals``, only later batches are merged into it.
+    """
+    return _latest_versions(_versions(spark, table_dir, base))
+
+
+def compact_rentals(spark: SparkSession, table_dir: str, out: str, base: str | None = None) -> DataFrame:
+    """Write the current rental table, one row per rental, to the new folder ``out`` and return it.
+
+    Run it now and then, each time with the folder of the last run as ``base``, so that nobody merges the
+    whole history. The stream goes on appending to ``table_dir`` meanwhile; its later batches are left out.
     """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"marquee_rental_store_{uuid.uuid4().hex[:12]}"
-    path = new_run_dir(spark, "rental_store_lookup")
-    rentals = dedupe_copies(rental.select("rental_id", "inventory_id"), "rental_id")
-    lookup = rentals.join(inventory.select("inventory_id", "store_id"), "inventory_id").select(
-        "rental_id", "store_id")
-    lookup.write.bucketBy(n, "rental_id").sortBy("rental_id").option("path", path).saveAsTable(name)
-    return spark.table(name)
-
-
-def compact_rentals(spark: SparkSession, table_dir: str, out: str) -> DataFrame:
-    """Write the current rental table (latest version per rental id) as a plain Parquet table at
-    the new folder ``out`` and return it; run it now and then so readers stop merging the whole
-    change history. The stream keeps appending to ``table_dir`` meanwhile."""
-    current = read_rentals(spark, table_dir)
-    current.write.mode("errorifexists").parquet(out)
+    versions = _versions(spark, table_dir, base)
+    through = versions.agg(F.max("_batch")).first()[0]
+    current = _latest_versions(versions.where(F.col("_batch") <= F.lit(through)))
+    current.withColumn("_batch", F.lit(through).cast("bigint")).write.mode("errorifexists").parquet(out)
     return spark.read.schema(current.schema).parquet(out)
 
 
-def daily_store_revenue_stream(spark: SparkSession, payments_dir: str, rental: DataFrame,
-                               inventory: DataFrame, totals_dir: str, checkpoint: str,
-                               files_per_batch: int | None = None,
+def daily_store_revenue_stream(spark: SparkSession, payments_dir: str, rentals_dir: str, totals_dir: str,
+                               checkpoint: str, files_per_batch: int | None = None,
                                trigger: dict | None = None) -> StreamingQuery:
-    """Per-batch revenue per (store, day) from the deduplicated payment table at ``payments_dir``.
+    """Revenue per (copy, day) of each batch, appended to ``totals_dir``.
 
-    Reads the payment table as a stream (only committed files), joins each batch to the bucketed
-    rental -> store lookup, and appends one partial (store_id, day, revenue, payments) per batch
-    to ``totals_dir``.
+    ``payments_dir`` is the deduplicated payment table, ``rentals_dir`` the folder in which rentals arrive.
+    A payment counts in the batch in which both it and its rental have arrived. Both wait in state for good,
+    as either may come late.
     """
-    reader = spark.readStream.schema(table_specs()["payment"].schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    payments = reader.parquet(payments_dir)
-    lookup = rental_store_lookup(spark, rental, inventory)
-    enriched = (payments.where(F.col("rental_id").isNotNull())
-                .join(lookup, "rental_id")
-                .select("store_id", F.to_date("payment_date").alias("day"), "payment_id", "amount"))
+    payments = _source(spark, "payment", payments_dir, files_per_batch).where(F.col("rental_id").isNotNull())
+    rentals = _source(spark, "rental", rentals_dir, files_per_batch).select("rental_id", "inventory_id")
+    paid = payments.select("rental_id", "payment_date", "amount").join(rentals.dropDuplicates(["rental_id"]), "rental_id")
 
     def partial(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("store_id", "day").agg(
+        return batch.groupBy("inventory_id", F.to_date("payment_date").alias("day")).agg(
             F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments"))
 
-    writer = (enriched.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = (paid.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(_batch_writer(totals_dir, partial)))
     return _start(writer, trigger)
 
 
-def read_daily_store_revenue(spark: SparkSession, totals_dir: str) -> DataFrame:
-    """Revenue and payments per (store, day): the sum of the per-batch partials (a replayed batch
-    counts once)."""
-    partials = spark.read.parquet(totals_dir).dropDuplicates(["_batch", "store_id", "day"])
-    return partials.groupBy("store_id", "day").agg(
+def read_daily_store_revenue(spark: SparkSession, totals_dir: str, inventory: DataFrame) -> DataFrame:
+    """Revenue and payments per (store, day): the sum of the batches' partial sums.
+
+    A batch that was written twice counts once. Copies missing from ``inventory`` count as soon as it has them.
+    """
+    partials = spark.read.parquet(totals_dir).dropDuplicates(["_batch", "inventory_id", "day"])
+    return partials.join(inventory.select("inventory_id", "store_id"), "inventory_id").groupBy("store_id", "day").agg(
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
         F.sum("payments").cast("bigint").alias("payments"))

@@ -55,15 +55,16 @@ def test_rental_upsert_keeps_latest_version_across_restarts(spark, odd, tmp_path
 
 def test_daily_revenue_and_comment_screening(spark, odd, tmp_path):
     staged = _arrivals(spark, odd, "payment", str(tmp_path / "staged"), parts=3)
-    src = str(tmp_path / "in")
+    rentals = _arrivals(spark, odd, "rental", str(tmp_path / "rstaged"), parts=3)
+    src, rsrc = str(tmp_path / "in"), str(tmp_path / "rin")
     for p in range(3):
         _deliver(staged, src, p)
+        _deliver(rentals, rsrc, 2 - p)
         jobs.run_to_end(jobs.payments_dedup_stream(spark, src, str(tmp_path / "pay"), str(tmp_path / "ck1")))
         jobs.run_to_end(jobs.daily_store_revenue_stream(
-            spark, str(tmp_path / "pay"), read_table(spark, odd, "rental"),
-            read_table(spark, odd, "inventory"), str(tmp_path / "tot"), str(tmp_path / "ck2")))
-    got = {(r.store_id, r.day): (r.revenue, r.payments)
-           for r in jobs.read_daily_store_revenue(spark, str(tmp_path / "tot")).collect()}
+            spark, str(tmp_path / "pay"), rsrc, str(tmp_path / "tot"), str(tmp_path / "ck2")))
+    got = {(r.store_id, r.day): (r.revenue, r.payments) for r in jobs.read_daily_store_revenue(
+        spark, str(tmp_path / "tot"), read_table(spark, odd, "inventory")).collect()}
     from marquee.plans.analytics import daily_store_revenue
 
     want = {(r.store_id, r.day): (r.revenue, r.payments) for r in daily_store_revenue(
@@ -106,3 +107,38 @@ def test_compacted_upserts_equal_the_merged_view(spark, odd, tmp_path):
     compacted = jobs.compact_rentals(spark, table, str(tmp_path / "compacted"))
     assert compacted.count() == merged.count() == compacted.select("rental_id").distinct().count()
     assert compacted.exceptAll(merged).count() == 0
+    _deliver(staged.withColumn("last_update", F.col("last_update") + F.expr("INTERVAL 900 DAYS")), src, 1)
+    jobs.run_to_end(jobs.rental_upsert_stream(spark, src, table, ck))
+    onto = jobs.read_rentals(spark, table, str(tmp_path / "compacted"))
+    assert sorted(onto.collect(), key=str) == sorted(jobs.read_rentals(spark, table).collect(), key=str)
+    again = jobs.compact_rentals(spark, table, str(tmp_path / "again"), str(tmp_path / "compacted"))
+    assert sorted(again.collect(), key=str) == sorted(onto.collect(), key=str)
+
+
+def test_a_payment_counts_once_its_rental_arrives(spark, tmp_path):
+    pay, rent, totals, ck = (str(tmp_path / n) for n in ("pay", "rent", "totals", "ck"))
+    row = "CAST({} AS BIGINT) AS {}"
+    moment = "TIMESTAMP_NTZ '2020-05-01 10:00:00'"
+
+    def arrive(rental_id: int, copy: int) -> None:
+        spark.sql(f"""SELECT {row.format(rental_id, 'rental_id')}, {moment} AS rental_date, {row.format(copy, 'inventory_id')},
+            1L AS customer_id, CAST(NULL AS TIMESTAMP_NTZ) AS return_date, 1 AS staff_id, {moment} AS last_update
+            """).write.mode("append").parquet(rent)
+
+    def revenue() -> list[tuple]:
+        jobs.run_to_end(jobs.daily_store_revenue_stream(spark, pay, rent, totals, ck))
+        copies = spark.createDataFrame([(7, 3), (8, 4)], "inventory_id long, store_id int")
+        return sorted((r.store_id, float(r.revenue), r.payments) for r in jobs.read_daily_store_revenue(spark, totals, copies).collect())
+
+    spark.sql(f"""SELECT id + 1 AS payment_id, 1L AS customer_id, 1 AS staff_id, id + 1 AS rental_id,
+        CAST(5 AS DECIMAL(18,2)) AS amount, {moment} AS payment_date FROM range(2)""").write.parquet(pay)
+    arrive(1, 7)
+    assert revenue() == [(3, 5.0, 1)]
+    arrive(2, 8)
+    assert revenue() == [(3, 5.0, 1), (4, 5.0, 1)]
+    arrive(2, 8)
+    assert revenue() == [(3, 5.0, 1), (4, 5.0, 1)]
+    spark.read.parquet(totals).write.mode("append").parquet(str(tmp_path / "twice"))
+    spark.read.parquet(totals).write.mode("append").parquet(str(tmp_path / "twice"))
+    copies = spark.createDataFrame([(7, 3), (8, 4)], "inventory_id long, store_id int")
+    assert jobs.read_daily_store_revenue(spark, str(tmp_path / "twice"), copies).agg(F.sum("payments")).first()[0] == 2
