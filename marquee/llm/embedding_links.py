@@ -1,8 +1,9 @@
 """Near-duplicate vectors by cosine, compared exactly within overlapping cluster shards.
 
-Vectors are dealt to the shards of their nearest centres and of every centre so close that a tight shard
-around it can hold vectors in range. Each vector is then compared with all members of its home shard, in
-blocks. Recall is audited against brute force on a fixed number of vectors. If it falls short the shards
+Vectors are dealt to the shards of their nearest centres. Shards whose members all lie in range of the centre
+also get every vector that can be in range of a member, as several such groups may surround a vector. In loose
+shards links are rare, and the nearest few are enough. Each vector is then compared with all members of its
+home shard, in blocks. Recall is audited against brute force on a fixed number of vectors. If it falls short the shards
 overlap more, up to one shard in which all vectors are compared with each other.
 """
 
@@ -61,15 +62,26 @@ def _compare(members: pd.DataFrame, asked: pd.DataFrame, least: float) -> pd.Dat
     return pd.concat(parts[1:])
 
 
-def _links(distinct: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
+def reaches(centres: np.ndarray, sample: np.ndarray, least: float) -> np.ndarray:
+    """Least cosine with each centre from which on a vector goes to its shard; over 1 for loose shards.
+
+    The spread of a shard is the angle that holds nine tenths of its part of ``sample``.
+    """
+    own = nearest_centres(sample, centres, 1)[:, 0]
+    towards = normalised(centres + 1e-12)[own]
+    angles = np.arccos(np.clip((sample * towards).sum(1), -1, 1))
+    spread = np.array([np.quantile(angles[own == i], 0.9) if (own == i).any() else np.pi for i in range(len(centres))])
+    in_range = np.arccos(least)
+    return np.where(spread <= in_range, np.cos(np.minimum(spread + in_range, np.pi)) - 1e-9, 2.0)
+
+
+def _links(distinct: DataFrame, centres: np.ndarray, close: np.ndarray, overlap: int, least: float) -> DataFrame:
     """Stored rows (node, links, to): links found from a node, and an edge that joins it to another."""
     kind = distinct.schema["embedding"].dataType.simpleString()
 
     if overlap >= len(centres):
-        centres = centres[:1]
-    directions = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-    # If all members of a shard are in range of its centre, vectors in range of a member are within twice the angle.
-    close = 2 * least**2 - 1 if least > 0 else -1.0
+        centres, close = centres[:1], close[:1]
+    directions = normalised(centres + 1e-12)
 
     def deal(batches):
         for batch in batches:
@@ -152,8 +164,9 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, overlap: int = 3) -> Da
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), alone, F.col("vec_id").isNotNull().alias("kept"))
     sample = normalised(sample_vectors(light, "node", "embedding", count))
     centres = k_means(sample, min(MOST_SHARDS, math.ceil(count / SHARD_ROWS)))
+    close = reaches(centres, sample, least)
     while True:
-        found = _links(light, centres, overlap, least)
+        found = _links(light, centres, close, overlap, least)
         if overlap >= len(centres) or _audit(light, found, count, least) >= TARGET_RECALL:
             break
         overlap *= 2

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marquee.llm import chat, embedding_links, nearest, warc
+from marquee.llm.vectors import k_means, normalised
 
 
 def _vectors(spark):
@@ -167,3 +168,15 @@ def test_page_records_match_a_plain_computation(spark, tmp_path):
     assert {tuple(r) for r in warc.archive_pages(spark, str(tmp_path)).collect()} == expected
     table.limit(0).write.parquet(str(tmp_path / "none" / "pages.parquet"))
     assert warc.archive_pages(spark, str(tmp_path / "none")).isEmpty()
+
+
+def test_only_tight_shards_take_vectors_from_afar():
+    random = np.random.default_rng(11)
+    alike = normalised(random.normal(size=(4000, 64)) / 8 + 1.2 * np.eye(64)[0])
+    assert 0.5 < (alike[:500] @ alike[500:1000].T).mean() < 0.7
+    centres = k_means(alike, 40)
+    taken = alike @ normalised(centres).T >= embedding_links.reaches(centres, alike, 0.9)
+    assert taken.sum(1).mean() < 0.1
+    tight = normalised(np.repeat(np.eye(64)[:10], 50, axis=0) + random.normal(size=(500, 64)) * 0.001)
+    close = embedding_links.reaches(np.eye(64)[:10], tight, 0.9)
+    assert (close < 0.9).all() and (close > 0.88).all()
