@@ -65,12 +65,15 @@ def _compare(members: pd.DataFrame, asked: pd.DataFrame, least: float) -> pd.Dat
 def reaches(centres: np.ndarray, sample: np.ndarray, least: float) -> np.ndarray:
     """Least cosine with each centre from which on a vector goes to its shard; over 1 for loose shards.
 
-    The spread of a shard is the angle that holds nine tenths of its part of ``sample``.
+    The spread of a shard is the angle that holds nine tenths of its part of ``sample``. It is corrected for
+    centres being fitted to that part, since few vectors always lie close to their own mean.
     """
     own = nearest_centres(sample, centres, 1)[:, 0]
     towards = normalised(centres + 1e-12)[own]
     angles = np.arccos(np.clip((sample * towards).sum(1), -1, 1))
-    spread = np.array([np.quantile(angles[own == i], 0.9) if (own == i).any() else np.pi for i in range(len(centres))])
+    count = np.bincount(own, minlength=len(centres))
+    spread = np.array([
+        np.quantile(angles[own == i], 0.9) / np.sqrt(1 - 1 / n) if n > 1 else np.pi for i, n in enumerate(count)])
     in_range = np.arccos(least)
     return np.where(spread <= in_range, np.cos(np.minimum(spread + in_range, np.pi)) - 1e-9, 2.0)
 

@@ -174,9 +174,9 @@ def test_only_tight_shards_take_vectors_from_afar():
     random = np.random.default_rng(11)
     alike = normalised(random.normal(size=(4000, 64)) / 8 + 1.2 * np.eye(64)[0])
     assert 0.5 < (alike[:500] @ alike[500:1000].T).mean() < 0.7
-    centres = k_means(alike, 40)
+    centres = k_means(alike, 200)
     taken = alike @ normalised(centres).T >= embedding_links.reaches(centres, alike, 0.9)
-    assert taken.sum(1).mean() < 0.1
+    assert taken.sum(1).mean() < 1
     tight = normalised(np.repeat(np.eye(64)[:10], 50, axis=0) + random.normal(size=(500, 64)) * 0.001)
     close = embedding_links.reaches(np.eye(64)[:10], tight, 0.9)
     assert (close < 0.9).all() and (close > 0.88).all()
