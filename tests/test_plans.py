@@ -4,6 +4,7 @@ and the hot-key operators aggregate partially before their shuffle."""
 from __future__ import annotations
 
 from marquee.plans import analytics, reports
+from marquee.plans.common import payments_to_inventory
 
 
 def _plan(df) -> str:
@@ -32,3 +33,14 @@ def test_copies_collapse_map_side_and_joins_stay_splittable(spark, small):
     plan = _plan(reports.revenue_by_location(spark, small))
     assert "partial_first" in plan
     assert "REPARTITION_BY_COL" not in plan
+
+
+def test_copies_of_payments_go_without_a_hash_table_of_payments(spark):
+    # Made-up payments: one delivered three times, two for one rental, one without and one with an unknown rental.
+    payment = spark.createDataFrame([(1, 10, 5), (1, 10, 5), (1, 10, 5), (2, 10, 5), (3, None, 5), (4, 99, 5), (5, 11, 6)],
+                                    "payment_id long, rental_id long, amount int")
+    rental = spark.createDataFrame([(10, 7), (10, 7), (11, 8)], "rental_id long, inventory_id long")
+    paid = payments_to_inventory(payment, rental, "amount")
+    assert sorted((r.payment_id, r.inventory_id, r.amount) for r in paid.collect()) == [(1, 7, 5), (2, 7, 5), (5, 8, 6)]
+    aggregates = [line for line in _plan(payments_to_inventory(payment, rental, "amount")).splitlines() if "Aggregate" in line]
+    assert aggregates and not any("payment_id" in line for line in aggregates)
