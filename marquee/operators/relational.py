@@ -93,10 +93,11 @@ def latest_match(df: DataFrame, other: DataFrame, key: str, at: str, found: Sequ
         "_row.*", *[result[c].alias(c) for c in found])
 
 
-def join_spread(df: DataFrame, other: DataFrame, key: str, rows: int = 100_000) -> DataFrame:
+def join_spread(df: DataFrame, other: DataFrame, key: str, rows: int = 100_000, tasks: int | None = None) -> DataFrame:
     """Inner join on ``key`` in which keys with more than ``rows`` rows of ``df`` are cut into parts.
 
     The rows that ``other`` has for such a key go to each of its parts, so ``other`` should have few per key.
+    ``tasks`` sets the number of tasks of a join whose result is far larger than its two tables.
     """
     counts = df.groupBy(F.col(key).alias("_key")).agg(F.ceil(F.count("*") / rows).cast("int").alias("_parts"))
     large = counts.where("_parts > 1")
@@ -104,7 +105,10 @@ def join_spread(df: DataFrame, other: DataFrame, key: str, rows: int = 100_000)
         "_part", F.coalesce(F.pmod(F.xxhash64(*df.columns), "_parts"), F.lit(0))).drop("_parts")
     theirs = other.join(large, F.col(key) == F.col("_key"), "left").drop("_key").withColumn(
         "_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))).drop("_parts")
-    return mine.join(theirs.withColumn("_part", F.col("_part").cast("long")), [key, "_part"]).drop("_part")
+    theirs = theirs.withColumn("_part", F.col("_part").cast("long"))
+    if tasks:
+        mine, theirs = (side.repartition(tasks, key, "_part") for side in (mine, theirs))
+    return mine.join(theirs, [key, "_part"]).drop("_part")
 
 
 def join_lookup(df: DataFrame, lookup: DataFrame, chosen: Column, how: str = "left") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,20 +71,30 @@ FROM (SELECT *, row_number() OVER (PARTITION BY a ORDER BY shared DESC, c) AS po
 """
 
 
-def follow_suggestions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def follow_suggestions(spark: SparkSession, root: str, k: int = 10, paths_per_task: int = 1_000_000) -> DataFrame:
     """The ``k`` accounts most followed by those an account follows, and not known to it yet.
 
     Two steps along the follow table meet at the account between them. One with very many followers is
-    joined in parts, and paths are counted on every mapper before they are shuffled.
+    joined in parts. There are far more such paths than follows, so they are counted in as many tasks as
+    their number asks for, ``paths_per_task`` in each. The paths of an account stay together, unless it
+    has more than that.
     """
     follow = read_social(spark, root, "follow")
     follows = accepted_follows(follow)
     onward = follows.select(F.col("reader").alias("author"), F.col("author").alias("suggested_user_id"))
-    shared = join_spread(follows, onward, "author", 10_000).where("suggested_user_id != reader").groupBy(
-        F.col("reader").alias("user_id"), "suggested_user_id").agg(F.count("*").alias("shared"))
-    known = follow.select(F.col("follower_user_id").alias("user_id"), F.col("followed_user_id").alias("suggested_user_id"))
+    steps = onward.groupBy("author").agg(F.count("*").alias("steps"))
+    paths = follows.join(steps, "author").groupBy("reader").agg(F.sum("steps").alias("paths"))
+    tasks = math.ceil((paths.agg(F.sum("paths")).first()[0] or 1) / paths_per_task)
+    parts = paths.select("reader", F.ceil(F.col("paths") / paths_per_task).alias("parts"))
+    found = join_spread(follows.join(parts, "reader"), onward, "author", 10_000, math.ceil(tasks / 4)).where("suggested_user_id != reader").select(
+        "reader", "parts", "suggested_user_id", F.lit(True).alias("path"))
+    known = follow.select(F.col("follower_user_id").alias("reader"), F.col("followed_user_id").alias("suggested_user_id")).join(parts, "reader")
+    together = found.unionByName(known, allowMissingColumns=True).select(
+        F.col("reader").alias("user_id"), F.pmod(F.xxhash64("suggested_user_id"), "parts").alias("part"), "suggested_user_id", "path")
+    shared = together.repartition(tasks, "user_id", "part").groupBy("user_id", "part", "suggested_user_id").agg(
+        F.count("path").alias("shared"), F.count("*").alias("rows")).where("shared = rows")
     best = Window.partitionBy("user_id").orderBy(F.desc("shared"), "suggested_user_id")
-    ranked = shared.join(known, ["user_id", "suggested_user_id"], "left_anti").withColumn("position", F.row_number().over(best))
+    ranked = shared.withColumn("position", F.row_number().over(best))
     return ranked.where(F.col("position") <= k).select("user_id", "position", "suggested_user_id", "shared")
 
 

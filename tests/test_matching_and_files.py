@@ -6,13 +6,15 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import duckdb
 import pytest
+from oracle import assert_matches
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import month_start
 from marquee.operators.files import add_rows, read_files, rewrite_matching
 from marquee.operators.relational import join_spread, latest_match
-from marquee.plans import analytics, catalog, deletes, facts, ingest, reports
+from marquee.plans import analytics, catalog, deletes, facts, ingest, reports, social
 from marquee.sources.schemas import table_specs
 from marquee.sources.tables import read_table, table_path
 
@@ -130,3 +132,16 @@ def test_categories_of_one_name_share_a_revenue_row(spark, tables):
         rental=[{"rental_id": i, "inventory_id": i} for i in (1, 2)],
         payment=[{"payment_id": i, "rental_id": i, "amount": Decimal(i), "payment_date": NOON} for i in (1, 2)])
     assert [tuple(r) for r in analytics.category_revenue(spark, root).collect()] == [("Drama", 2017, Decimal(5), 5 / 3)]
+
+
+def test_suggestions_are_counted_in_as_many_tasks_as_there_are_paths(spark, tmp_path):
+    # Made-up follows among 60 accounts, some repeated or pending; account 0 follows nearly everybody.
+    duckdb.sql(f"""COPY (
+        SELECT CASE WHEN i % 9 = 0 THEN 0 ELSE i * i % 59 END AS follower_user_id, i * 13 % 61 AS followed_user_id,
+               CASE WHEN i % 5 = 0 THEN 'pending' ELSE 'accepted' END AS status, TIMESTAMP '2020-01-01' AS created_at
+        FROM range(300) r(i)) TO '{tmp_path}/follow.parquet' (FORMAT parquet)""")
+    for paths_per_task in (20, 1_000_000):
+        found = social.follow_suggestions(spark, str(tmp_path), paths_per_task=paths_per_task)
+        assert_matches(found, social.FOLLOW_SUGGESTIONS_SQL, str(tmp_path))
+    plan = social.follow_suggestions(spark, str(tmp_path), paths_per_task=20)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
