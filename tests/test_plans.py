@@ -44,3 +44,8 @@ def test_copies_of_payments_go_without_a_hash_table_of_payments(spark):
     assert sorted((r.payment_id, r.inventory_id, r.amount) for r in paid.collect()) == [(1, 7, 5), (2, 7, 5), (5, 8, 6)]
     aggregates = [line for line in _plan(payments_to_inventory(payment, rental, "amount")).splitlines() if "Aggregate" in line]
     assert aggregates and not any("payment_id" in line for line in aggregates)
+
+
+def test_refund_summary_keeps_no_hash_table_of_payments(spark, small):
+    aggregates = [line for line in _plan(analytics.payment_refund_summary(spark, small)).splitlines() if "Aggregate" in line]
+    assert aggregates and not any("payment_id" in line for line in aggregates)
