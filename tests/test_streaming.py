@@ -142,3 +142,22 @@ def test_a_payment_counts_once_its_rental_arrives(spark, tmp_path):
     spark.read.parquet(totals).write.mode("append").parquet(str(tmp_path / "twice"))
     copies = spark.createDataFrame([(7, 3), (8, 4)], "inventory_id long, store_id int")
     assert jobs.read_daily_store_revenue(spark, str(tmp_path / "twice"), copies).agg(F.sum("payments")).first()[0] == 2
+
+
+def test_a_backlog_becomes_more_batches_and_state_stays_on_disk(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 1)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    _arrivals(spark, odd, "payment", str(tmp_path), parts=3)
+    spark.conf.set(provider, in_memory)
+    try:
+        query = jobs.run_to_end(jobs.payments_dedup_stream(spark, str(tmp_path / "all"), str(tmp_path / "out"), str(tmp_path / "ck")))
+        assert spark.conf.get(provider) == in_memory
+    finally:
+        spark.conf.set(provider, before)
+    batches = [p for p in query.recentProgress if p.numInputRows]
+    assert len(batches) == 3
+    assert all("rocksdbPutCount" in p.stateOperators[0].customMetrics for p in batches)
+    got = jobs.read_payments(spark, str(tmp_path / "out"))
+    assert got.count() == read_table(spark, odd, "payment").select("payment_id").distinct().count()
