@@ -33,6 +33,17 @@ def dedupe_copies(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return df.dropDuplicates(_cols(key))
 
 
+def dedupe_in_join_order(df: DataFrame, on: str, key: str) -> DataFrame:
+    """Keep one row per ``key`` of a large table that is then joined on ``on``, where repeated rows are identical copies.
+
+    Copies agree in ``on``, so they stand next to each other in rows sorted by ``on`` and ``key``. The join uses
+    the same shuffle and order. No task keeps a hash table of the rows, which few copies would hardly shrink.
+    """
+    order = Window.partitionBy(on).orderBy(key)
+    seen = df.withColumn("_nth", F.row_number().over(order)).withColumn("_before", F.lag(key).over(order))
+    return seen.where((F.col("_nth") == 1) | ~F.col(key).eqNullSafe(F.col("_before"))).drop("_nth", "_before")
+
+
 def pick_per_key(
     df: DataFrame,
     keys: str | Sequence[str],

@@ -434,18 +434,18 @@ FROM store s LEFT JOIN m ON m.store_id = s.store_id GROUP BY s.store_id
 def monthly_revenue_by_store(spark: SparkSession, root: str, year: int = 2018) -> DataFrame:
     """Revenue per store for each calendar month of ``year`` as columns m01..m12 (0.00 if none).
 
-    Payments are summed per (copy, month) before the join to inventory; the twelve columns are a
-    conditional aggregate per store, so the wide shape costs no extra pass.
+    Payments are summed per store and month on every mapper; the twelve columns are a conditional
+    aggregate over those few sums, so the wide shape costs no extra pass.
     """
     lo, hi = year_bounds(year)
     payment = read_table(spark, root, "payment").where(
         (F.col("payment_date") >= lo) & (F.col("payment_date") < hi))
     pay_inv = payments_to_inventory(payment, read_table(spark, root, "rental"), "amount",
                                     "payment_date")
-    per_copy = pay_inv.groupBy("inventory_id", F.month("payment_date").alias("m")).agg(
-        F.sum("amount").alias("amount"))
     inventory = read_table(spark, root, "inventory").select("inventory_id", "store_id")
-    per_store = per_copy.join(inventory, "inventory_id").groupBy("store_id").agg(*[
+    per_month = pay_inv.select("inventory_id", "amount", F.month("payment_date").alias("m")).join(
+        inventory, "inventory_id").groupBy("store_id", "m").agg(F.sum("amount").alias("amount"))
+    per_store = per_month.groupBy("store_id").agg(*[
         F.sum(F.when(F.col("m") == i, F.col("amount"))).alias(f"m{i:02d}") for i in range(1, 13)
     ])
     store = read_table(spark, root, "store").select("store_id")
@@ -490,18 +490,15 @@ def category_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per category and payment year, with the category's share of that year's revenue
     from payments reaching any category. A film in two categories credits each in full.
 
-    Payments are summed per (copy, year) and then per (film, year) before meeting the category
-    links. One aggregate per (category, year) gives both the category's revenue and, through each
+    Payments are summed per (film, year) before meeting the category links. One aggregate per (category, year) gives both the category's revenue and, through each
     film's lowest category, every film-year's amount exactly once for the year's total; the share
     is a window over that small result.
     """
     pay_inv = payments_to_inventory(read_table(spark, root, "payment"),
                                     read_table(spark, root, "rental"), "amount", "payment_date")
-    per_copy = pay_inv.groupBy("inventory_id", F.year("payment_date").alias("year")).agg(
-        F.sum("amount").alias("amount"))
     inventory = read_table(spark, root, "inventory").select("inventory_id", "film_id")
-    per_film = per_copy.join(inventory, "inventory_id").groupBy("film_id", "year").agg(
-        F.sum("amount").alias("amount"))
+    per_film = pay_inv.select("inventory_id", "amount", F.year("payment_date").alias("year")).join(
+        inventory, "inventory_id").groupBy("film_id", "year").agg(F.sum("amount").alias("amount"))
     links = read_table(spark, root, "film_category").select("film_id", "category_id")
     first = F.row_number().over(Window.partitionBy("film_id").orderBy("category_id")) == 1
     flagged = links.withColumn("_first", first)
@@ -532,13 +529,11 @@ FROM d
 
 def daily_store_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """Revenue and distinct payments per (store_id, day) over unique payments whose chain
-    payment -> rental -> inventory resolves; summed per copy first."""
-    pay_inv = payments_to_inventory(payment, rental, "amount", "payment_date")
-    per_copy = pay_inv.groupBy("inventory_id", F.to_date("payment_date").alias("day")).agg(
-        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("payments"))
-    return per_copy.join(inventory.select("inventory_id", "store_id"), "inventory_id").groupBy(
-        "store_id", "day").agg(F.sum("amount").alias("revenue"),
-                               F.sum("payments").cast("bigint").alias("payments"))
+    payment -> rental -> inventory resolves."""
+    pay_inv = payments_to_inventory(payment, rental, "amount", "payment_date").select(
+        "inventory_id", "amount", F.to_date("payment_date").alias("day"))
+    return pay_inv.join(inventory.select("inventory_id", "store_id"), "inventory_id").groupBy(
+        "store_id", "day").agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("payments"))
 
 
 def store_running_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -766,23 +761,22 @@ FROM s GROUP BY 1, 2
 
 def payment_refund_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per store and month of payment: payments, refunds (negative amounts) and their total,
-    zero-amount payments, and net revenue. Copies count once; broken chains are left out."""
-    pay_inv = payments_to_inventory(read_table(spark, root, "payment"),
-                                    read_table(spark, root, "rental"), "amount", "payment_date")
+    zero-amount payments, and net revenue. Copies count once; broken chains are left out.
+
+    Payments are summed per store on every mapper. A sum per rented copy and month before that would keep
+    nearly as many rows in memory as there are payments.
+    """
+    paid = payments_to_inventory(read_table(spark, root, "payment"), read_table(spark, root, "rental"),
+                                 "amount", "payment_date").select(
+        "inventory_id", "amount", month_start("payment_date").alias("month"))
+    inventory = read_table(spark, root, "inventory").select("inventory_id", "store_id")
     neg = F.col("amount") < 0
-    per_copy = pay_inv.groupBy("inventory_id", month_start("payment_date").alias("month")).agg(
+    return paid.join(inventory, "inventory_id").groupBy("store_id", "month").agg(
         F.count(F.lit(1)).alias("payments"),
-        F.sum(F.when(neg, 1).otherwise(0)).alias("refunds"),
-        F.sum(F.when(neg, F.col("amount")).otherwise(F.lit(0))).alias("refunded"),
-        F.sum(F.when(F.col("amount") == 0, 1).otherwise(0)).alias("zero_payments"),
-        F.sum("amount").alias("net"))
-    inventory = read_table(spark, root, "inventory").select("inventory_id", "store_id")
-    return per_copy.join(inventory, "inventory_id").groupBy("store_id", "month").agg(
-        F.sum("payments").cast("bigint").alias("payments"),
-        F.sum("refunds").cast("bigint").alias("refunds"),
-        money(F.sum("refunded")).alias("refunded"),
-        F.sum("zero_payments").cast("bigint").alias("zero_payments"),
-        money(F.sum("net")).alias("net_revenue"))
+        F.count(F.when(neg, 1)).alias("refunds"),
+        money(F.sum(F.when(neg, F.col("amount")).otherwise(F.lit(0)))).alias("refunded"),
+        F.count(F.when(F.col("amount") == 0, 1)).alias("zero_payments"),
+        money(F.sum("amount")).alias("net_revenue"))
 
 
 COMMENT_ACTIVITY_BY_POST_SQL = """

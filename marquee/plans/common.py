@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.relational import dedupe_copies
+from marquee.operators.relational import dedupe_copies, dedupe_in_join_order
 
 # Fixed reference time for parameters that default to "now": the first instant after the
 # business's recorded activity. Passing an explicit value is always possible; a fixed default keeps
@@ -28,15 +28,13 @@ def unique_rentals(rental: DataFrame, *cols: str) -> DataFrame:
 def payments_to_inventory(payment: DataFrame, rental: DataFrame, *cols: str) -> DataFrame:
     """Unique payments joined to their rental's ``inventory_id``; broken chains drop out.
 
-    Copies of a payment name the same rental, so they stand next to each other once payments are sorted by
-    rental and payment. The join uses the same shuffle and order. Payments, the largest table, are thus
-    shuffled and sorted once, and no task keeps a hash table of them.
+    Payments and rentals, the largest tables, are each shuffled and sorted once, for the join and to find their
+    copies. Copies of a payment name the same rental.
     """
     keep = dict.fromkeys(["payment_id", "rental_id", *cols])
-    by_rental = Window.partitionBy("rental_id").orderBy("payment_id")
-    pay = payment.where(F.col("rental_id").isNotNull()).select(*keep, F.struct("payment_id").alias("_id"))
-    first = pay.withColumn("_before", F.lag("_id").over(by_rental)).where(~F.col("_id").eqNullSafe(F.col("_before")))
-    return first.drop("_id", "_before").join(unique_rentals(rental, "inventory_id"), "rental_id")
+    paid = dedupe_in_join_order(payment.where(F.col("rental_id").isNotNull()).select(*keep), "rental_id", "payment_id")
+    rented = dedupe_in_join_order(rental.select("rental_id", "inventory_id"), "rental_id", "rental_id")
+    return paid.join(rented, "rental_id")
 
 
 def revenue_by_inventory(pay_inv: DataFrame, *group: str) -> DataFrame:

@@ -105,14 +105,13 @@ WHERE s.store_id <> i.store_id GROUP BY 1, 2, 3
 def staff_store_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Payments taken by staff of another store than the rented copy's, per pair of stores and month."""
     paid = payments_to_inventory(read_table(spark, root, "payment"), read_table(spark, root, "rental"),
-                                 "staff_id", "amount", "payment_date")
-    per_copy = paid.groupBy("inventory_id", "staff_id", month_start("payment_date").alias("month")).agg(
-        F.count("*").alias("payments"), F.sum("amount").alias("amount"))
+                                 "staff_id", "amount", "payment_date").select(
+        "inventory_id", "staff_id", "amount", month_start("payment_date").alias("month"))
     copies = read_table(spark, root, "inventory").select("inventory_id", F.col("store_id").alias("copy_store_id"))
     staff = read_table(spark, root, "staff").select("staff_id", F.col("store_id").alias("staff_store_id"))
-    apart = per_copy.join(copies, "inventory_id").join(staff, "staff_id").where("staff_store_id != copy_store_id")
+    apart = paid.join(copies, "inventory_id").join(staff, "staff_id").where("staff_store_id != copy_store_id")
     return apart.groupBy("staff_store_id", "copy_store_id", "month").agg(
-        F.sum("payments").alias("payments"), money(F.sum("amount")).alias("amount"))
+        F.count("*").alias("payments"), money(F.sum("amount")).alias("amount"))
 
 
 FILM_DEMAND_BY_CATEGORY_MONTH_SQL = """
